@@ -98,7 +98,7 @@ def review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against actual review counts per id; writes the report."""
     out = run_folder(spark, "review_reconciliation")
     return pipelines.review_reconciliation(
-        stored_business(spark, data_dir), stored_review(spark, data_dir), f"{out}/report"
+        stored_business(spark, data_dir), stored_review(spark, data_dir), f"{out}/report", rows_folder=f"{out}/rows"
     ).rows
 
 
@@ -251,7 +251,7 @@ def ingest_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         table_name("review", stamp),
         f"{out}/review_rejects",
     )
-    result = pipelines.review_reconciliation(b.table, r.table, f"{out}/report")
+    result = pipelines.review_reconciliation(b.table, r.table, f"{out}/report", rows_folder=f"{out}/rows")
     result.audit.write.mode("errorifexists").parquet(f"{out}/audit")
     return result.rows
 

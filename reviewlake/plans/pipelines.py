@@ -17,7 +17,7 @@ from reviewlake.functions.records import BUSINESS, OK, REVIEW, RecordKind, class
 from reviewlake.functions.text import parsed_count_line, require
 from reviewlake.operators import ranking, reconcile, words
 from reviewlake.operators.upsert import merge_businesses
-from reviewlake.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS, REVIEW_SCHEMA
+from reviewlake.schemas import BUSINESS_COLUMNS, RECONCILIATION_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewlake.sources import reports, tables
 from reviewlake.sources.lines import read_table
 from reviewlake.sources.workspace import path_exists
@@ -121,36 +121,47 @@ def ingest_reviews(lines: DataFrame, table_path: str, table: str, buckets: int =
 
 
 def word_count(lines: DataFrame, report_folder: str | None, text_col: str = "value") -> DataFrame:
-    """Word counts of every line; optionally writes the ``word<TAB>n`` report
-    ordered by word (binary order) to a new folder."""
+    """Word counts of every line.  With a ``report_folder`` the ``word<TAB>n``
+    report is written there, ordered by word (binary order), and the counts are
+    returned from the written report rather than computed a second time."""
     counts = words.word_counts(lines, text_col)
-    if report_folder is not None:
-        reports.write_ordered_report(counts, "word", "n", report_folder, [F.col("word").asc()])
-    return counts
+    if report_folder is None:
+        return counts
+    reports.write_ordered_report(counts, "word", "n", report_folder, [F.col("word").asc()])
+    return reports.read_report(lines.sparkSession, report_folder, "word", "n")
 
 
 def review_ranking(business: DataFrame, report_folder: str | None) -> RankingResult:
     """Names ranked by summed declared counts, the ``name<TAB>total`` report in
-    ranking order, and the name class counts of the ranked names."""
-    ranked = ranking.rank_names(business)
+    ranking order, and the name class counts of the ranked names.  With a
+    report, the ranking and the classes are read back from it instead of
+    summing the business table again."""
+    order = [F.col("total_reviews").desc(), F.col("name").asc()]
+    totals = ranking.positive_name_totals(business)
     if report_folder is not None:
-        reports.write_ordered_report(
-            ranking.positive_name_totals(business),
-            "name",
-            "total_reviews",
-            report_folder,
-            [F.col("total_reviews").desc(), F.col("name").asc()],
-        )
-    return RankingResult(ranked, ranking.name_class_counts(ranking.positive_name_totals(business)), report_folder)
+        reports.write_ordered_report(totals, "name", "total_reviews", report_folder, order)
+        totals = reports.read_report(business.sparkSession, report_folder, "name", "total_reviews")
+    return RankingResult(totals.orderBy(*order), ranking.name_class_counts(totals), report_folder)
 
 
 def review_reconciliation(
-    business: DataFrame, reviews: DataFrame, report_folder: str | None, files: int = 10
+    business: DataFrame,
+    reviews: DataFrame,
+    report_folder: str | None,
+    files: int = 10,
+    rows_folder: str | None = None,
 ) -> ReconciliationResult:
     """Declared against actual review counts per business id, the
     ``label<TAB>actual`` report (sorted by id within each of ``files`` files)
-    and the three audit counters."""
+    and the three audit counters.
+
+    With ``rows_folder`` the reconciliation rows are written there once and
+    the report, the audit and the returned rows all read that table, so the
+    review table is scanned a single time."""
     rows = reconcile.reconcile(business, reviews)
+    if rows_folder is not None:
+        rows.write.mode("errorifexists").parquet(rows_folder)
+        rows = business.sparkSession.read.schema(RECONCILIATION_SCHEMA).parquet(rows_folder)
     if report_folder is not None:
         reports.write_clustered_report(
             reconcile.report_labels(rows), "label", "actual_reviews", report_folder, "business_id", files
@@ -271,7 +282,9 @@ def refresh_all_reports(
     )
     ranked = review_ranking(business.table, f"{out}/ranking")
     ranked.name_classes.write.mode("errorifexists").parquet(f"{out}/name_classes")
-    rec = review_reconciliation(business.table, reviews.table, f"{out}/reconciliation")
+    rec = review_reconciliation(
+        business.table, reviews.table, f"{out}/reconciliation", rows_folder=f"{out}/reconciliation_rows"
+    )
     rec.audit.write.mode("errorifexists").parquet(f"{out}/audit")
     word_count(text_lines, f"{out}/word_count")
     outputs = [

@@ -44,3 +44,13 @@ def write_clustered_report(
     )
     lines.write.mode("errorifexists").text(folder)
     return folder
+
+
+def read_report(spark, folder: str, key_name: str, value_name: str) -> DataFrame:
+    """Read ``key<TAB>value`` report lines back as ``(key, value BIGINT)``.
+    The value is what follows the last tab, so keys may themselves hold tabs."""
+    text = spark.read.text(folder)
+    return text.select(
+        F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*$", 1).alias(key_name),
+        F.regexp_extract("value", r"\t([^\t]*)$", 1).cast("bigint").alias(value_name),
+    )
