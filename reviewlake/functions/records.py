@@ -54,6 +54,9 @@ class RecordKind:
     # Double fields: Spark also accepts the strings "NaN"/"Infinity" for them,
     # which a JSON number can never be, so a NaN marks a mistyped field.
     doubles: tuple[str, ...]
+    # String fields: Spark's reader renders any JSON value as text, so values
+    # that could come from a boolean, object or array are re-checked.
+    strings: tuple[str, ...]
     # Output columns as (name, path in the parsed struct).
     columns: tuple[tuple[str, str], ...]
 
@@ -67,6 +70,7 @@ BUSINESS = RecordKind(
     schema=BUSINESS_SCHEMA,
     required=tuple(BUSINESS_SCHEMA.fieldNames()),
     doubles=("latitude", "longitude"),
+    strings=("business_id", "name", "full_address", "city", "state"),
     columns=tuple((c, c) for c in BUSINESS_SCHEMA.fieldNames()),
 )
 
@@ -76,6 +80,7 @@ REVIEW = RecordKind(
     required=("review_id", "business_id", "user_id", "stars", "date", "text", "votes")
     + tuple(f"votes.{k}" for k in VOTE_KEYS),
     doubles=(),
+    strings=("review_id", "business_id", "user_id", "date", "text"),
     columns=(
         ("review_id", "review_id"),
         ("business_id", "business_id"),
@@ -92,8 +97,9 @@ def _field(rec: str, path: str) -> Column:
     return F.col(f"{rec}.{path}")
 
 
-def status_of(value: Column, rec: str, kind: RecordKind) -> Column:
-    """Status expression over the raw line ``value`` and its parsed struct column ``rec``."""
+def status_of(value: Column, rec: str, kind: RecordKind, typed: str | None = None) -> Column:
+    """Status expression over the raw line ``value``, its parsed struct column
+    ``rec`` and, when given, its variant-typed string fields ``typed``."""
     starts_object = F.ltrim(value, F.lit(JSON_SPACE)).startswith("{")
     malformed = (
         ~F.coalesce(starts_object, F.lit(False))
@@ -102,31 +108,64 @@ def status_of(value: Column, rec: str, kind: RecordKind) -> Column:
     )
     for d in kind.doubles:
         malformed = malformed | F.coalesce(F.isnan(_field(rec, d)), F.lit(False))
+    if typed is not None:
+        malformed = malformed | _non_text(typed, kind)
     incomplete = F.lit(False)
     for path in kind.required:
         incomplete = incomplete | _field(rec, path).isNull()
     return F.when(malformed, F.lit(MALFORMED)).when(incomplete, F.lit(INCOMPLETE)).otherwise(F.lit(OK))
 
 
+def _looks_typed(rec: str, kind: RecordKind) -> Column:
+    """A string field whose text could come from a JSON boolean, object or
+    array (``true``, ``false``, or text starting with ``{`` or ``[``)."""
+    looks = F.lit(False)
+    for f in kind.strings:
+        v = _field(rec, f)
+        looks = looks | F.coalesce(v.isin("true", "false") | v.startswith("{") | v.startswith("["), F.lit(False))
+    return looks
+
+
+def _typed_parse(value: Column, kind: RecordKind) -> Column:
+    """The string fields parsed as variants, which keep their JSON type."""
+    schema = T.StructType([T.StructField(f, T.VariantType()) for f in kind.strings])
+    return F.from_json(value, schema, JSON_OPTIONS)
+
+
+def _non_text(typed: str, kind: RecordKind) -> Column:
+    wrong = F.lit(False)
+    for f in kind.strings:
+        t = F.schema_of_variant(F.col(f"{typed}.{f}"))
+        wrong = wrong | F.coalesce(
+            t.startswith("BOOLEAN") | t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False)
+        )
+    return wrong
+
+
 def classify(lines: DataFrame, kind: RecordKind, value_col: str = "value") -> DataFrame:
     """Add ``status`` and the typed record fields to a DataFrame of raw lines.
 
     The input keeps all its columns.  Record fields are only meaningful where
-    ``status == 'ok'``.  ``from_json`` is evaluated inside a generator so that
-    filters placed above (for example ``status = 'ok'``) are not rewritten into
-    extra copies of the parse.
+    ``status == 'ok'``.  Both parses run inside generators: filters placed
+    above (for example ``status = 'ok'``) are then not rewritten into extra
+    copies of the parse, and the status logic stays in whole-stage code
+    generation.  The second, variant-typed parse only runs for the rare rows
+    whose string fields look like a boolean, object or array, to tell those
+    (malformed) from genuine strings.
     """
-    rec = "_rec"
+    rec, typed = "_rec", "_typed"
+    value = F.col(value_col)
     parsed = lines.select(
-        "*",
-        F.explode(F.array(F.from_json(F.col(value_col), kind.parse_schema, JSON_OPTIONS))).alias(rec),
+        "*", F.explode(F.array(F.from_json(value, kind.parse_schema, JSON_OPTIONS))).alias(rec)
+    )
+    checked = parsed.select(
+        "*", F.explode(F.array(F.when(_looks_typed(rec, kind), _typed_parse(value, kind)))).alias(typed)
     )
-    out = parsed.select(
+    return checked.select(
         *[F.col(c) for c in lines.columns],
-        status_of(F.col(value_col), rec, kind).alias("status"),
+        status_of(value, rec, kind, typed).alias("status"),
         *[_field(rec, path).alias(name) for name, path in kind.columns],
     )
-    return out
 
 
 def record_columns(kind: RecordKind) -> list[str]:

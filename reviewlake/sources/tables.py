@@ -17,17 +17,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (0 when it has none)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
+def files_per_bucket_for(df: DataFrame, buckets: int, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Enough files per bucket that each file is about ``target_file_bytes``."""
+    size = estimated_bytes(df)
+    return max(1, min(100_000, -(-size // (buckets * target_file_bytes))))
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
     table: str,
     key: str = "business_id",
     buckets: int = 10,
-    files_per_bucket: int = 1,
+    files_per_bucket: int | None = None,
 ) -> DataFrame:
     """Write ``df`` at ``path`` as a bucketed, sorted Parquet table registered as
-    ``table``; returns the table."""
+    ``table``; returns the table.  ``files_per_bucket`` defaults to a value
+    derived from the input size, so a large input is written by many tasks."""
     spark = df.sparkSession
+    if files_per_bucket is None:
+        files_per_bucket = files_per_bucket_for(df, buckets)
     (
         df.repartition(buckets * files_per_bucket, key)
         .write.mode("errorifexists")

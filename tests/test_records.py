@@ -62,6 +62,16 @@ EXTRA_BUSINESS = [
     ('[{"business_id":"a","name":"x","full_address":"f","city":"c","state":"s","latitude":1,'
      '"longitude":2,"review_count":3}]', "malformed"),
     ("{}", "incomplete"),
+    ('{"business_id":true,"name":"x","full_address":"f","city":"c","state":"s","latitude":1,'
+     '"longitude":2,"review_count":3}', "malformed"),
+    ('{"business_id":"a","name":{"n":1},"full_address":"f","city":"c","state":"s","latitude":1,'
+     '"longitude":2,"review_count":3}', "malformed"),
+    ('{"business_id":"a","name":["x"],"full_address":"f","city":"c","state":"s","latitude":1,'
+     '"longitude":2,"review_count":3}', "malformed"),
+    ('{"business_id":"a","name":"true","full_address":"{not json","city":"[c]","state":"s","latitude":1,'
+     '"longitude":2,"review_count":3}', "ok"),
+    ('{"business_id":"a","name":null,"full_address":"f","city":"c","state":false,"latitude":1,'
+     '"longitude":2,"review_count":3}', "malformed"),
 ]
 
 
@@ -120,4 +130,5 @@ def test_every_real_line_matches_brute_force(spark, data_root, sf, table, kind):
 def test_one_parse_per_line(spark):
     df = classify(_lines(spark, BUSINESS_LINES), BUSINESS).where(F.col("status") == "ok")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(_corrupt_record") == 1
+    assert "*(2) Filter" in plan or "*(3) Filter" in plan
