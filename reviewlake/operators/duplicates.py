@@ -64,7 +64,7 @@ def duplicate_review_rows(reviews: DataFrame, columns: tuple[str, ...] = REVIEW_
     )
 
 
-# Reference SQL (DuckDB, tables as views under their own names).
+# The expected results as SQL (DuckDB, tables as views under their own names).
 DUPLICATE_BUSINESS_IDS_SQL = """
 SELECT business_id, count(*) AS records, count(DISTINCT name) AS distinct_names,
        max(review_count) AS max_count, min(review_count) AS min_count

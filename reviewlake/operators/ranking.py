@@ -54,7 +54,7 @@ def name_class_counts(ranked: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their own names).
+# The expected results as SQL (DuckDB, tables as views under their own names).
 RANKING_SQL = """
 SELECT name, CAST(sum(review_count) AS BIGINT) AS total_reviews
 FROM stored_business

@@ -137,7 +137,7 @@ def tagged_union(business: DataFrame, reviews: DataFrame) -> DataFrame:
     return b.unionByName(r)
 
 
-# Reference SQL (DuckDB, tables as views under their own names).
+# The expected results as SQL (DuckDB, tables as views under their own names).
 _WINNERS = """
 winners AS (
   SELECT business_id, name, review_count FROM stored_business

@@ -21,7 +21,7 @@ def word_counts(df: DataFrame, text_col: str = "value") -> DataFrame:
     return token_rows(df, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-# Reference SQL (DuckDB, tables as views under their own names): token counts
+# The expected results as SQL (DuckDB, tables as views under their own names): token counts
 # of every text line, and of every stored review text.
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n
