@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +16,16 @@ from reviewlake.functions.records import BUSINESS, OK, REVIEW, RecordKind, class
 from reviewlake.functions.text import parsed_count_line, require
 from reviewlake.operators import ranking, reconcile, words
 from reviewlake.operators.upsert import merge_businesses
-from reviewlake.schemas import BUSINESS_COLUMNS, RECONCILIATION_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
+from reviewlake.schemas import (
+    BUSINESS_COLUMNS,
+    BUSINESS_SCHEMA,
+    RECONCILIATION_SCHEMA,
+    REVIEW_COLUMNS,
+    REVIEW_SCHEMA,
+)
 from reviewlake.sources import reports, tables
 from reviewlake.sources.lines import read_table
-from reviewlake.sources.workspace import path_exists
+from reviewlake.sources.workspace import path_exists, remove_run_folder, run_stamp
 
 REJECT_COLUMNS = ("file_name", "line_no", "status", "value")
 
@@ -71,23 +76,58 @@ def accepted_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
     )
 
 
+def stage_lines(lines: DataFrame, kind: RecordKind, folder: str) -> str:
+    """Parse every raw line once and write the result to ``folder``, partitioned
+    by ``status``: ok lines keep their typed fields, the other lines keep their
+    raw text.  The non-ok partitions are the quarantine; the ok partition feeds
+    the stored table.  Writing this table cuts the lineage, so nothing
+    downstream parses the raw input again, and a lost executor costs a re-read
+    of this table rather than a re-parse."""
+    classified = classify(lines.select("file_name", "line_no", "value"), kind)
+    ok = F.col("status") == OK
+    staged = classified.select(
+        "file_name",
+        "line_no",
+        F.when(~ok, F.col("value")).alias("value"),
+        *[F.when(ok, F.col(c)).alias(c) for c in record_columns(kind)],
+        "status",
+    )
+    staged.write.mode("errorifexists").partitionBy("status").parquet(folder)
+    return folder
+
+
+def staged_schema(kind: RecordKind) -> T.StructType:
+    record = BUSINESS_SCHEMA if kind is BUSINESS else REVIEW_SCHEMA
+    return T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("value", T.StringType()),
+            *record.fields,
+            T.StructField("status", T.StringType()),
+        ]
+    )
+
+
+def read_staged(spark, folder: str, kind: RecordKind) -> DataFrame:
+    return spark.read.schema(staged_schema(kind)).parquet(folder)
+
+
+def staged_rows(spark, folder: str, kind: RecordKind) -> DataFrame:
+    return read_staged(spark, folder, kind).where(F.col("status") == OK).select(*record_columns(kind))
+
+
+def staged_rejects(spark, folder: str, kind: RecordKind = BUSINESS) -> DataFrame:
+    return read_staged(spark, folder, kind).where(F.col("status") != OK).select(*REJECT_COLUMNS)
+
+
 def _ingest_skipping(
     lines: DataFrame, kind: RecordKind, table_path: str, table: str, quarantine: str, buckets: int
 ) -> IngestResult:
     spark = lines.sparkSession
-    classified = classify(lines.select("file_name", "line_no", "value"), kind).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        stored = tables.write_clustered(
-            classified.where(F.col("status") == OK).select(*record_columns(kind)), table_path, table, buckets=buckets
-        )
-        classified.where(F.col("status") != OK).select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(
-            quarantine
-        )
-    finally:
-        classified.unpersist()
-    return IngestResult(stored, spark.read.parquet(quarantine))
+    stage_lines(lines, kind, quarantine)
+    stored = tables.write_clustered(staged_rows(spark, quarantine, kind), table_path, table, buckets=buckets)
+    return IngestResult(stored, staged_rejects(spark, quarantine, kind))
 
 
 def ingest_businesses(
@@ -95,7 +135,8 @@ def ingest_businesses(
 ) -> IngestResult:
     """Raw business lines -> stored business table (10 buckets by id, sorted by
     id); bad lines are skipped and returned as rejects
-    ``(file_name, line_no, status, value)``."""
+    ``(file_name, line_no, status, value)``.  ``quarantine`` receives every
+    classified line partitioned by status (see :func:`stage_lines`)."""
     return _ingest_skipping(lines, BUSINESS, table_path, table, quarantine, buckets)
 
 
@@ -215,23 +256,22 @@ def append_review_batches(table_root: str, lines: DataFrame) -> DataFrame:
     if path_exists(spark, ledger_path):
         done = spark.read.parquet(ledger_path).select(F.col("source_file").alias("file_name"))
         new_lines = new_lines.join(done, "file_name", "left_anti")
-    classified = classify(new_lines, REVIEW).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = classified.where(F.col("status") == OK).select(
-            *REVIEW_COLUMNS, F.col("file_name").alias("delivery")
-        )
-        tables.overwrite_partitions(ok, f"{table_root}/rows", "delivery")
-        bad = classified.where(F.col("status") != OK).select(
-            *REJECT_COLUMNS, F.col("file_name").alias("delivery")
-        )
-        tables.overwrite_partitions(bad, f"{table_root}/quarantine", "delivery")
-        ledger_rows = classified.groupBy(F.col("file_name").alias("source_file")).agg(
-            F.count_if(F.col("status") == OK).alias("ok_lines"),
-            F.count_if(F.col("status") != OK).alias("rejected_lines"),
-        ).withColumn("appended_at", F.current_timestamp())
-        ledger_rows.write.mode("append").parquet(ledger_path)
-    finally:
-        classified.unpersist()
+    stage = stage_lines(new_lines, REVIEW, f"{table_root}/staging/{run_stamp()}")
+    staged = read_staged(spark, stage, REVIEW)
+    ok = F.col("status") == OK
+    tables.overwrite_partitions(
+        staged.where(ok).select(*REVIEW_COLUMNS, F.col("file_name").alias("delivery")), f"{table_root}/rows", "delivery"
+    )
+    tables.overwrite_partitions(
+        staged.where(~ok).select(*REJECT_COLUMNS, F.col("file_name").alias("delivery")),
+        f"{table_root}/quarantine",
+        "delivery",
+    )
+    staged.groupBy(F.col("file_name").alias("source_file")).agg(
+        F.count_if(ok).alias("ok_lines"),
+        F.count_if(~ok).alias("rejected_lines"),
+    ).withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
+    remove_run_folder(spark, stage)
     return appendable_review_rows(spark, table_root)
 
 
@@ -252,59 +292,9 @@ def upsert_business_table(
 ) -> DataFrame:
     """Merge the ok business lines into the stored rows (one record per id,
     winner rule of the reconciliation) and replace ``table`` in one catalog
-    step; rejected lines go to ``quarantine``."""
-    classified = classify(lines.select("file_name", "line_no", "value"), BUSINESS).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        candidates = classified.where(F.col("status") == OK).select(*BUSINESS_COLUMNS)
-        merged = tables.replace_table(merge_businesses(stored, candidates), table_root, table, version)
-        classified.where(F.col("status") != OK).select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(
-            quarantine
-        )
-    finally:
-        classified.unpersist()
-    return merged
-
-
-def refresh_all_reports(
-    spark, business_lines: DataFrame, review_lines: DataFrame, text_lines: DataFrame, out: str, stamp: str
-) -> DataFrame:
-    """Nightly refresh: ingest both raw inputs (bad lines quarantined), then the
-    ranking report with its name classes, the reconciliation report with its
-    audit, and the word-count report, each under its own folder of ``out``.
-    Returns ``(output, path, rows)`` for every published output."""
-    business = ingest_businesses(
-        business_lines, f"{out}/business", f"business_{stamp}".lower(), f"{out}/business_rejects"
-    )
-    reviews = ingest_reviews_skipping(
-        review_lines, f"{out}/review", f"review_{stamp}".lower(), f"{out}/review_rejects"
-    )
-    ranked = review_ranking(business.table, f"{out}/ranking")
-    ranked.name_classes.write.mode("errorifexists").parquet(f"{out}/name_classes")
-    rec = review_reconciliation(
-        business.table, reviews.table, f"{out}/reconciliation", rows_folder=f"{out}/reconciliation_rows"
-    )
-    rec.audit.write.mode("errorifexists").parquet(f"{out}/audit")
-    word_count(text_lines, f"{out}/word_count")
-    outputs = [
-        ("business_table", f"{out}/business", "parquet"),
-        ("business_rejects", f"{out}/business_rejects", "parquet"),
-        ("review_table", f"{out}/review", "parquet"),
-        ("review_rejects", f"{out}/review_rejects", "parquet"),
-        ("ranking_report", f"{out}/ranking", "text"),
-        ("name_classes", f"{out}/name_classes", "parquet"),
-        ("reconciliation_report", f"{out}/reconciliation", "text"),
-        ("audit", f"{out}/audit", "parquet"),
-        ("word_count_report", f"{out}/word_count", "text"),
-    ]
-    parts = [
-        spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("output"), F.lit(path).alias("path"), "rows"
-        )
-        for name, path, fmt in outputs
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    step.  ``quarantine`` receives the classified lines partitioned by status;
+    its non-ok partitions are the rejected lines."""
+    spark = lines.sparkSession
+    stage_lines(lines, BUSINESS, quarantine)
+    merged = merge_businesses(stored, staged_rows(spark, quarantine, BUSINESS))
+    return tables.replace_table(merged, table_root, table, version)

@@ -146,6 +146,7 @@ def test_append_once_per_file_across_reruns_and_stops(spark, out):
     ledger = {r.source_file: (r.ok_lines, r.rejected_lines) for r in spark.read.parquet(f"{out}/t/ledger").collect()}
     assert ledger == {"d1": (1, 1), "d2": (1, 0), "d3": (2, 0)}
     assert [r.value for r in spark.read.parquet(f"{out}/t/quarantine").collect()] == ["bad"]
+    assert glob.glob(f"{out}/t/staging/*") == []
 
 
 def test_upsert_is_idempotent(spark, out):
@@ -162,4 +163,4 @@ def test_upsert_is_idempotent(spark, out):
         spark.table("upsert_test"), lines, f"{out}/u", "upsert_test", "v2", f"{out}/q2"
     )
     assert sorted(tuple(r) for r in again.collect()) == first
-    assert spark.read.parquet(f"{out}/q1").count() == 1
+    assert pipelines.staged_rejects(spark, f"{out}/q1").count() == 1
