@@ -17,7 +17,7 @@ from reviewlake.operators import duplicates, quality, ranking, reconcile, sampli
 from reviewlake.plans import pipelines
 from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewlake.sources import json_lines, per_file, sequence_files
-from reviewlake.sources.lines import read_line_table, read_table
+from reviewlake.sources.lines import read_line_table, read_table, spread
 from reviewlake.sources.workspace import run_folder, run_stamp, table_name
 
 
@@ -44,7 +44,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the text of every stored review."""
-    return words.word_counts(stored_review(spark, data_dir).select("text"), "text")
+    return words.word_counts(spread(stored_review(spark, data_dir).select("text")), "text")
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

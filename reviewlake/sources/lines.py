@@ -11,9 +11,23 @@ from pyspark.sql import functions as F
 from reviewlake.schemas import LINE_SCHEMA
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on small inputs.
+
+    A small file with one row group is read by a single task, which would then
+    do all the per-line parsing or tokenizing alone.  When the scan yields
+    fewer splits than the cluster's default parallelism, rows are spread
+    round-robin over that many partitions; large inputs, whose scans already
+    have at least that many splits, are returned unchanged (no shuffle)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table with its fixed schema."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
