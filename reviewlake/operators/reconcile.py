@@ -11,19 +11,9 @@ a single full outer equi-join on ``business_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import require
 from reviewlake.schemas import BUSINESS_COLUMNS
 
 
-def _non_null_ids(df: DataFrame, side: str) -> DataFrame:
-    return df.where(
-        require(
-            F.col("business_id").isNotNull(),
-            F.lit(f"reconciliation: null business_id in the {side} input"),
-        )
-    )
-
-
 def review_counts(reviews: DataFrame) -> DataFrame:
     """``(business_id, actual_reviews)``: review rows per id, repeats included."""
     return reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("actual_reviews"))
@@ -61,13 +51,27 @@ def reconcile(business: DataFrame, reviews: DataFrame) -> DataFrame:
 
     ``name``/``declared_reviews`` are null and ``matched`` false for ids that
     only reviews name; ``actual_reviews`` is 0 for businesses without reviews.
-    The result does not depend on the row order of either input.
+    The result does not depend on the row order of either input.  A null id,
+    which stored tables never hold, is treated as one more id: both sides are
+    grouped and joined on ``(coalesce(id, ''), id IS NULL)``, which keeps the
+    join an equi-join on the aggregation keys, so it reuses their partitioning.
     """
-    b = winning_businesses(_non_null_ids(business.select("business_id", "name", "review_count"), "business"))
-    r = review_counts(_non_null_ids(reviews.select("business_id"), "review"))
-    joined = b.withColumn("_has_business", F.lit(True)).join(r, "business_id", "full_outer")
+    keys = [F.coalesce(F.col("business_id"), F.lit("")).alias("_k"), F.col("business_id").isNull().alias("_null")]
+    b = (
+        business.groupBy(*keys)
+        .agg(F.max(F.struct("review_count", "name")).alias("w"))
+        .select(
+            "_k",
+            "_null",
+            F.col("w.name").alias("name"),
+            F.col("w.review_count").alias("declared_reviews"),
+            F.lit(True).alias("_has_business"),
+        )
+    )
+    r = reviews.groupBy(*keys).agg(F.count(F.lit(1)).alias("actual_reviews"))
+    joined = b.join(r, ["_k", "_null"], "full_outer")
     return joined.select(
-        "business_id",
+        F.when(~F.col("_null"), F.col("_k")).alias("business_id"),
         "name",
         "declared_reviews",
         F.coalesce(F.col("actual_reviews"), F.lit(0).cast("bigint")).alias("actual_reviews"),

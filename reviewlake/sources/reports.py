@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import has_line_break, report_line, require
+from reviewlake.functions.text import has_line_break, report_line
 
 
 def report_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
-    """One ``value`` column of ``key<TAB>value`` lines; fails on a key with a line break."""
+    """One ``value`` column of ``key<TAB>value`` lines; fails on a key with a
+    line break.  The check is part of the written column itself, so it runs on
+    exactly the rows that are written and cannot be optimized away."""
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
-    guarded = df.where(
-        require(
-            ~F.coalesce(has_line_break(k), F.lit(False)),
-            F.concat(F.lit("report key holds a line break: "), k),
-        )
-    )
-    return guarded.select(report_line(k, v).alias("value"))
+    line = F.when(
+        F.coalesce(has_line_break(k), F.lit(False)),
+        F.raise_error(F.concat(F.lit("report key holds a line break: "), k)).cast("string"),
+    ).otherwise(report_line(k, v))
+    return df.select(line.alias("value"))
 
 
 def write_ordered_report(df: DataFrame, key: str, value: str, folder: str, order: list[Column]) -> str:

@@ -139,11 +139,40 @@ def test_side_queries(spark):
     assert tagged.where("not is_business").where(F.col("business").isNotNull()).count() == 0
 
 
-def test_null_ids_are_rejected(spark):
-    business = spark.createDataFrame([(None, "x", 1)], "business_id string, name string, review_count long")
-    reviews = spark.createDataFrame([("b1",)], "business_id string")
-    with pytest.raises(Exception, match="null business_id"):
-        reconcile.reconcile(business, reviews).collect()
+def test_null_id_is_one_more_id(spark):
+    # Made-up rows with null ids on both sides.
+    business = spark.createDataFrame(
+        [(None, "x", 1), ("b1", "y", 2)], "business_id string, name string, review_count long"
+    )
+    reviews = spark.createDataFrame([("b1",), (None,), (None,), ("b2",)], "business_id string")
+    rows = sorted(reconcile.reconcile(business, reviews).collect(), key=lambda r: str(r.business_id))
+    assert [tuple(r) for r in rows] == [
+        (None, "x", 1, 2, True),
+        ("b1", "y", 2, 1, True),
+        ("b2", None, None, 1, False),
+    ]
+
+
+def test_guards_only_see_accepted_rows(spark):
+    # Made-up lines: the bad line has no business id, and must not trip the reconciliation.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"review_id":"r","business_id":"b1","user_id":"u","stars":1,"date":"d","text":"t",'
+                  '"votes":{"funny":0,"useful":0,"cool":0}}'), ("f", 2, "not json")],
+        "file_name string, line_no long, value string",
+    )
+    from reviewlake.functions.records import REVIEW
+    from reviewlake.plans.pipelines import accepted_rows
+
+    business = spark.createDataFrame([("b1", "y", 1)], "business_id string, name string, review_count long")
+    rows = [tuple(r) for r in reconcile.reconcile(business, accepted_rows(lines, REVIEW)).collect()]
+    assert rows == [("b1", "y", 1, 1, True)]
+
+
+def test_line_break_check_skips_unwritten_names(spark, out):
+    # A name with a line break whose total is not positive is not written, so it does not fail.
+    df = spark.createDataFrame([("bad\nname", 0), ("ok", 2)], "name string, review_count long")
+    result = pipelines.review_ranking(df, f"{out}/ranking")
+    assert [tuple(r) for r in result.ranking.collect()] == [("ok", 2)]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -182,5 +211,5 @@ def test_reconciliation_plan_shuffles_each_side_once(spark, data_root):
     business = spark.read.parquet(f"{folder}/stored_business.parquet")
     reviews = spark.read.parquet(f"{folder}/stored_review.parquet")
     plan = reconcile.reconcile(business, reviews)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
