@@ -259,7 +259,7 @@ def ingest_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly refresh: ingest both raw inputs, then the ranking, the
     reconciliation with its audit and the word count, each to its own output.
-    Returns one row per published output: ``(output, path, rows)``."""
+    Returns one row per published output: ``(output, rows)``."""
     return pipelines.refresh_all_reports(
         spark,
         business_lines=_lines(spark, data_dir, "business_lines"),

@@ -298,3 +298,41 @@ def upsert_business_table(
     stage_lines(lines, BUSINESS, quarantine)
     merged = merge_businesses(stored, staged_rows(spark, quarantine, BUSINESS))
     return tables.replace_table(merged, table_root, table, version)
+
+
+def refresh_all_reports(
+    spark, business_lines: DataFrame, review_lines: DataFrame, text_lines: DataFrame, out: str, stamp: str
+) -> DataFrame:
+    """Nightly refresh: ingest both raw inputs (bad lines quarantined), then the
+    ranking report with its name classes, the reconciliation report with its
+    audit, and the word-count report, each under its own folder of ``out``.
+    Returns ``(output, rows)`` for every published output."""
+    business = ingest_businesses(
+        business_lines, f"{out}/business", f"business_{stamp}".lower(), f"{out}/business_lines"
+    )
+    reviews = ingest_reviews_skipping(
+        review_lines, f"{out}/review", f"review_{stamp}".lower(), f"{out}/review_lines"
+    )
+    ranked = review_ranking(business.table, f"{out}/ranking")
+    ranked.name_classes.write.mode("errorifexists").parquet(f"{out}/name_classes")
+    rec = review_reconciliation(
+        business.table, reviews.table, f"{out}/reconciliation", rows_folder=f"{out}/reconciliation_rows"
+    )
+    rec.audit.write.mode("errorifexists").parquet(f"{out}/audit")
+    word_count(text_lines, f"{out}/word_count")
+    outputs = [
+        ("business_table", business.table),
+        ("business_rejects", business.rejects),
+        ("review_table", reviews.table),
+        ("review_rejects", reviews.rejects),
+        ("ranking_report", spark.read.text(f"{out}/ranking")),
+        ("name_classes", spark.read.parquet(f"{out}/name_classes")),
+        ("reconciliation_report", spark.read.text(f"{out}/reconciliation")),
+        ("audit", spark.read.parquet(f"{out}/audit")),
+        ("word_count_report", spark.read.text(f"{out}/word_count")),
+    ]
+    result = None
+    for name, df in outputs:
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+        result = part if result is None else result.unionByName(part)
+    return result
