@@ -121,13 +121,38 @@ def staged_rejects(spark, folder: str, kind: RecordKind = BUSINESS) -> DataFrame
     return read_staged(spark, folder, kind).where(F.col("status") != OK).select(*REJECT_COLUMNS)
 
 
-def _ingest_skipping(
-    lines: DataFrame, kind: RecordKind, table_path: str, table: str, quarantine: str, buckets: int
+def ingest_records(
+    lines: DataFrame,
+    kind: RecordKind,
+    table_path: str,
+    table: str,
+    quarantine: str | None = None,
+    on_bad: str = "skip",
+    buckets: int = 10,
 ) -> IngestResult:
+    """Raw JSON lines of one record kind -> stored table clustered into
+    ``buckets`` buckets by ``business_id``.
+
+    ``on_bad="skip"`` keeps going past bad lines: every classified line is
+    staged in ``quarantine`` (partitioned by status) and the rejects are
+    returned.  ``on_bad="fail"`` is all or nothing: the first bad line raises
+    an error naming its file and line number, and since the table name is only
+    switched to the new folder after a successful write, nothing is published.
+    """
     spark = lines.sparkSession
-    stage_lines(lines, kind, quarantine)
-    stored = tables.write_clustered(staged_rows(spark, quarantine, kind), table_path, table, buckets=buckets)
-    return IngestResult(stored, staged_rejects(spark, quarantine, kind))
+    if on_bad == "skip":
+        if quarantine is None:
+            raise ValueError("on_bad='skip' needs a quarantine folder")
+        stage_lines(lines, kind, quarantine)
+        stored = tables.write_clustered(staged_rows(spark, quarantine, kind), table_path, table, buckets=buckets)
+        return IngestResult(stored, staged_rejects(spark, quarantine, kind))
+    if on_bad == "fail":
+        checked = classify(lines.select("file_name", "line_no", "value"), kind).where(
+            require(F.col("status") == OK, bad_line_message(kind))
+        )
+        stored = tables.write_clustered(checked.select(*record_columns(kind)), table_path, table, buckets=buckets)
+        return IngestResult(stored, spark.createDataFrame([], staged_schema(kind)).select(*REJECT_COLUMNS))
+    raise ValueError(f"on_bad must be 'skip' or 'fail', not {on_bad!r}")
 
 
 def ingest_businesses(
@@ -135,9 +160,8 @@ def ingest_businesses(
 ) -> IngestResult:
     """Raw business lines -> stored business table (10 buckets by id, sorted by
     id); bad lines are skipped and returned as rejects
-    ``(file_name, line_no, status, value)``.  ``quarantine`` receives every
-    classified line partitioned by status (see :func:`stage_lines`)."""
-    return _ingest_skipping(lines, BUSINESS, table_path, table, quarantine, buckets)
+    ``(file_name, line_no, status, value)``."""
+    return ingest_records(lines, BUSINESS, table_path, table, quarantine, "skip", buckets)
 
 
 def ingest_reviews_skipping(
@@ -145,20 +169,13 @@ def ingest_reviews_skipping(
 ) -> IngestResult:
     """Raw review lines -> stored review table with votes flattened; bad lines
     go to the quarantine instead of failing the job."""
-    return _ingest_skipping(lines, REVIEW, table_path, table, quarantine, buckets)
+    return ingest_records(lines, REVIEW, table_path, table, quarantine, "skip", buckets)
 
 
 def ingest_reviews(lines: DataFrame, table_path: str, table: str, buckets: int = 10) -> DataFrame:
-    """Raw review lines -> stored review table, all or nothing.
-
-    Validation runs inside the write itself: the first bad line raises an error
-    naming its file and line number.  The rows are written to a new folder and
-    the table name is switched to it only after the write succeeded, so a
-    failing run publishes nothing and the previous table stays in place."""
-    checked = classify(lines.select("file_name", "line_no", "value"), REVIEW).where(
-        require(F.col("status") == OK, bad_line_message(REVIEW))
-    )
-    return tables.write_clustered(checked.select(*REVIEW_COLUMNS), table_path, table, buckets=buckets)
+    """Raw review lines -> stored review table, all or nothing (see
+    :func:`ingest_records` with ``on_bad="fail"``)."""
+    return ingest_records(lines, REVIEW, table_path, table, on_bad="fail", buckets=buckets).table
 
 
 def word_count(lines: DataFrame, report_folder: str | None, text_col: str = "value") -> DataFrame:

@@ -164,3 +164,16 @@ def test_upsert_is_idempotent(spark, out):
     )
     assert sorted(tuple(r) for r in again.collect()) == first
     assert pipelines.staged_rejects(spark, f"{out}/q1").count() == 1
+
+
+def test_ingest_on_bad_option(spark, out):
+    from reviewlake.functions.records import BUSINESS
+
+    lines = _line_df(spark, [("f", 1, _biz(1)), ("f", 2, "oops")])
+    skipped = pipelines.ingest_records(lines, BUSINESS, f"{out}/t1", "on_bad_skip", f"{out}/q", on_bad="skip")
+    assert skipped.table.count() == 1
+    assert [(r.line_no, r.status, r.value) for r in skipped.rejects.collect()] == [(2, "malformed", "oops")]
+    with pytest.raises(Exception, match="bad business line f:2"):
+        pipelines.ingest_records(lines, BUSINESS, f"{out}/t2", "on_bad_fail", on_bad="fail")
+    with pytest.raises(ValueError):
+        pipelines.ingest_records(lines, BUSINESS, f"{out}/t3", "on_bad_other", f"{out}/q3", on_bad="maybe")

@@ -102,3 +102,19 @@ def test_resume_ranking_keeps_repeated_names(spark, out):
     assert [tuple(r) for r in result.ranking.collect()] == [("b", 7), ("a", 5), ("b", 5), ("9 lives", 1)]
     assert tuple(result.name_classes.collect()[0]) == (1, 3)
     assert [r.value for r in spark.read.text(f"{out}/report").collect()] == ["b\t7", "a\t5", "b\t5", "9 lives\t1"]
+
+
+def test_text_folder_reader(spark, out):
+    # Made-up files with LF, CR and CRLF line ends and blank lines.
+    os.makedirs(f"{out}/texts")
+    with open(f"{out}/texts/a.txt", "wb") as f:
+        f.write(b"one two\r\nthree\rfour  five\n\nsix")
+    with open(f"{out}/texts/b.txt", "wb") as f:
+        f.write("caf\u00e9 one\n".encode())
+    from reviewlake.sources.lines import text_files
+
+    lines = text_files(spark, f"{out}/texts")
+    values = sorted(r.value for r in lines.collect())
+    assert values == sorted(["one two", "three", "four  five", "", "six", "caf\u00e9 one"])
+    got = {r.word: r.n for r in words.word_counts(lines).collect()}
+    assert got == {"one": 2, "two": 1, "three": 1, "four": 1, "five": 1, "six": 1, "caf\u00e9": 1}
