@@ -99,6 +99,23 @@ def report_labels(reconciliation: DataFrame) -> DataFrame:
     return reconciliation.select("business_id", label.alias("label"), "actual_reviews")
 
 
+def name_reconciliation(reconciliation: DataFrame) -> DataFrame:
+    """Declared against actual reviews summed per exact business name (over the
+    winning record of each id): ``name, businesses, declared_reviews,
+    actual_reviews, gap``.  Shows which names, chains in particular, declare
+    more or fewer reviews than are stored for them."""
+    return (
+        reconciliation.where(F.col("matched"))
+        .groupBy("name")
+        .agg(
+            F.count(F.lit(1)).alias("businesses"),
+            F.sum("declared_reviews").alias("declared_reviews"),
+            F.sum("actual_reviews").alias("actual_reviews"),
+        )
+        .withColumn("gap", F.col("declared_reviews") - F.col("actual_reviews"))
+    )
+
+
 def orphan_reviews(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Ids that reviews name but no business row holds, with their review counts."""
     return review_counts(reviews.select("business_id")).join(
@@ -213,6 +230,16 @@ QUALIFY row_number() OVER (
            latitude DESC, longitude DESC) = 1
 """
 
+NAME_RECONCILIATION_SQL = f"""
+WITH {_WINNERS}
+SELECT b.name, count(*) AS businesses,
+       CAST(sum(b.review_count) AS BIGINT) AS declared_reviews,
+       CAST(sum(coalesce(r.n, 0)) AS BIGINT) AS actual_reviews,
+       CAST(sum(b.review_count) - sum(coalesce(r.n, 0)) AS BIGINT) AS gap
+FROM winners b LEFT JOIN counts r ON b.business_id = r.business_id
+GROUP BY b.name
+"""
+
 # Ids holding at least 1% of all stored reviews, counted exactly.
 BUSIEST_BUSINESSES_SQL = """
 SELECT business_id, CAST(count(*) AS DOUBLE) AS reviews_est

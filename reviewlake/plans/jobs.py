@@ -114,6 +114,13 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared against actual reviews summed per business name."""
+    return reconcile.name_reconciliation(
+        reconcile.reconcile(stored_business(spark, data_dir), stored_review(spark, data_dir))
+    )
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.orphan_reviews(stored_business(spark, data_dir), stored_review(spark, data_dir))
 

@@ -1,11 +1,12 @@
 """Stored tables.
 
 ``write_clustered`` is the stored layout of the business and review tables:
-hash buckets on ``business_id``, each sorted by ``business_id``.  Rows are
-first hash-partitioned into ``buckets * files_per_bucket`` partitions with the
-same hash Spark uses for bucket ids, so each write task produces exactly one
-file of one bucket: ``files_per_bucket`` controls write parallelism on large
-inputs while every bucket stays complete and sorted per file.
+hash buckets on ``business_id``, each file sorted by ``business_id``.  Before
+the write, rows are partitioned so that every write task holds the rows of a
+single bucket (occasionally two) and so writes one file per bucket it holds.
+With ``files_per_bucket`` above one, each bucket's rows are also spread over
+that many tasks by a hash of the whole row, so a business id that holds a
+large share of all rows is written by many tasks instead of one.
 
 Writes go to a new folder and the catalog entry is switched to it only after
 the write has succeeded, so a failed run never leaves a half-written table
@@ -15,6 +16,7 @@ behind the name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
@@ -49,7 +51,7 @@ def write_clustered(
     if files_per_bucket is None:
         files_per_bucket = files_per_bucket_for(df, buckets)
     (
-        df.repartition(buckets * files_per_bucket, key)
+        clustered_partitions(df, key, buckets, files_per_bucket)
         .write.mode("errorifexists")
         .format("parquet")
         .option("path", path)
@@ -61,6 +63,29 @@ def write_clustered(
     return spark.table(table)
 
 
+def clustered_partitions(df: DataFrame, key: str, buckets: int, files_per_bucket: int) -> DataFrame:
+    """Partition ``df`` for a bucketed write on ``key``.
+
+    With one file per bucket, hash partitioning on ``key`` into ``buckets``
+    partitions puts exactly one bucket in each partition (Spark's bucket id is
+    that same hash).  With more, rows are range-partitioned on
+    ``bucket * files_per_bucket + spread``, where ``bucket`` is Spark's bucket
+    id (``pmod(murmur3(key), buckets)``) and ``spread`` a hash of the whole
+    row: consecutive values belong to one bucket, so each range holds one
+    bucket or two, and every key is cut into up to ``files_per_bucket`` parts.
+    """
+    if files_per_bucket <= 1:
+        return df.repartition(buckets, key)
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_bucket))
+    part = "_write_part"
+    return (
+        df.withColumn(part, bucket * F.lit(files_per_bucket) + spread)
+        .repartitionByRange(buckets * files_per_bucket, F.col(part))
+        .drop(part)
+    )
+
+
 def publish(spark: SparkSession, table: str, staged: str, path: str) -> None:
     """Point ``table`` at the freshly written ``staged`` table in one catalog step.
     The staged entry is external, so dropping it keeps its files."""

@@ -124,6 +124,14 @@ def test_reconciliation_any_row_order(spark, out, seed):
 
 def test_side_queries(spark):
     business, reviews = _tables(spark)
+    by_name = {r.name: tuple(r)[1:] for r in reconcile.name_reconciliation(reconcile.reconcile(business, reviews)).collect()}
+    assert by_name == {
+        "Corner Cafe": (2, 5, 3, 2),
+        "24 Hour Diner": (1, 5, 0, 5),
+        "Empty Shop": (1, 0, 0, 0),
+        "Route 66": (1, 1, 1, 0),
+        "New Name": (1, 2, 2, 0),
+    }
     assert {tuple(r) for r in reconcile.orphan_reviews(business, reviews).collect()} == {("b9", 2)}
     assert {tuple(r) for r in reconcile.businesses_without_reviews(business, reviews).collect()} == {
         ("b3", "24 Hour Diner", 5),
@@ -194,6 +202,7 @@ def test_reconciliation_against_sql(spark, data_root, sf):
         (reconcile.dedup_businesses(business), reconcile.DEDUP_BUSINESSES_SQL),
         (ranking.rank_names(business), ranking.RANKING_SQL),
         (ranking.name_review_totals(business), ranking.NAME_REVIEW_TOTALS_SQL),
+        (reconcile.name_reconciliation(rec), reconcile.NAME_RECONCILIATION_SQL),
     ]
     for df, sql in checks:
         got = sorted(tuple(r) for r in df.collect())

@@ -177,3 +177,23 @@ def test_ingest_on_bad_option(spark, out):
         pipelines.ingest_records(lines, BUSINESS, f"{out}/t2", "on_bad_fail", on_bad="fail")
     with pytest.raises(ValueError):
         pipelines.ingest_records(lines, BUSINESS, f"{out}/t3", "on_bad_other", f"{out}/q3", on_bad="maybe")
+
+
+def test_clustered_write_splits_a_hot_key(spark, out):
+    # Made-up rows: one business id holds a third of them.
+    rows = [("hot", i) for i in range(300)] + [(f"b{i % 97}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "business_id string, n long").repartition(5)
+    table = tables.write_clustered(df, f"{out}/t", "hot_key_test", buckets=10, files_per_bucket=4)
+    per_file = (
+        spark.read.parquet(f"{out}/t")
+        .select(F.input_file_name().alias("f"), "business_id", F.expr("pmod(hash(business_id), 10)").alias("b"))
+        .collect()
+    )
+    by_file = {}
+    for r in per_file:
+        by_file.setdefault(r.f, []).append(r)
+    for part in by_file.values():
+        assert [r.business_id for r in part] == sorted(r.business_id for r in part)
+        assert len({r.b for r in part}) == 1
+    assert sum(any(r.business_id == "hot" for r in part) for part in by_file.values()) >= 2
+    assert sorted(tuple(r) for r in table.collect()) == sorted(rows)
