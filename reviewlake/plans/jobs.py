@@ -191,8 +191,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_every_nth_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hundredth ok line of each raw business file."""
-    ok = pipelines.accepted_lines(_lines(spark, data_dir, "business_lines"), BUSINESS)
-    return sampling.every_nth(ok, 100).select(
+    # Numbering reads its input twice; checkpoint the narrow accepted lines to
+    # the shared checkpoint folder so the raw JSON is parsed only once.
+    ok = pipelines.accepted_lines(_lines(spark, data_dir, "business_lines"), BUSINESS).select(
+        "file_name", "line_no", "business_id", "name", "review_count"
+    )
+    return sampling.every_nth(ok.checkpoint(), 100).select(
         F.col("file_name").alias("source_file"), "position", "business_id", "name", "review_count"
     )
 
