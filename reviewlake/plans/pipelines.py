@@ -247,11 +247,14 @@ def parse_report(report: DataFrame) -> DataFrame:
 def resume_ranking_from_report(report: DataFrame, report_folder: str | None) -> RankingResult:
     """Second ranking stage from an intermediate ``name<TAB>total`` report:
     every line is one row (no re-aggregation), sorted by total descending then
-    name; writes the sorted report and counts the name classes."""
+    name; writes the sorted report and counts the name classes.  With a report
+    folder, the rows and classes are read back from the written report, so
+    the input is parsed once."""
     rows = parse_report(report).select("name", F.col("total").alias("total_reviews"))
     order = [F.col("total_reviews").desc(), F.col("name").asc()]
     if report_folder is not None:
         reports.write_ordered_report(rows, "name", "total_reviews", report_folder, order)
+        rows = reports.read_report(report.sparkSession, report_folder, "name", "total_reviews")
     return RankingResult(rows.orderBy(*order), ranking.name_class_counts(rows), report_folder)
 
 

@@ -204,9 +204,7 @@ def start_reconciliation(
     lines of arriving review files.  The first run publishes every business
     with 0 reviews; each batch then publishes the rows of the ids whose review
     count it changed, joined with their winning business row."""
-    winners = winning_businesses(business.select("business_id", "name", "review_count")).withColumn(
-        "_has_business", F.lit(True)
-    )
+    winners = winning_businesses(business.select("business_id", "name", "review_count"))
     base = f"{out}/base"
     if not path_exists(spark, base):
         winners.select(
@@ -218,7 +216,12 @@ def start_reconciliation(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(winners, "business_id", "left").select(
+        # The winners were written once as the base; join against that table
+        # instead of aggregating the business table again in every batch.
+        known = batch.sparkSession.read.schema(RECONCILIATION_SCHEMA).parquet(base).select(
+            "business_id", "name", "declared_reviews", F.lit(True).alias("_has_business")
+        )
+        rows = batch.join(known, "business_id", "left").select(
             "business_id",
             "name",
             "declared_reviews",
