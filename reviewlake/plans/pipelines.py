@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,6 @@ from reviewlake.functions.text import parsed_count_line, require
 from reviewlake.operators import ranking, reconcile, words
 from reviewlake.operators.upsert import merge_businesses
 from reviewlake.schemas import (
-    BUSINESS_COLUMNS,
     BUSINESS_SCHEMA,
     RECONCILIATION_SCHEMA,
     REVIEW_COLUMNS,
@@ -50,7 +49,7 @@ class ReconciliationResult:
     report: str | None
 
 
-def bad_line_message(kind: RecordKind) -> F.Column:
+def bad_line_message(kind: RecordKind) -> Column:
     return F.concat(
         F.lit(f"bad {kind.name} line "),
         F.col("file_name"),

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.schemas import LINE_SCHEMA
+from reviewlake.sources.tables import estimated_bytes
+
+
+# Inputs up to this estimated size may be shuffled to use every core.
+SPREAD_MAX_BYTES = 1 << 30
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -16,11 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small file with one row group is read by a single task, which would then
     do all the per-line parsing or tokenizing alone.  When the scan yields
-    fewer splits than the cluster's default parallelism, rows are spread
-    round-robin over that many partitions; large inputs, whose scans already
-    have at least that many splits, are returned unchanged (no shuffle)."""
+    fewer splits than the cluster's default parallelism and the input is small
+    (at most about a gigabyte, so the shuffle is cheap), rows are spread
+    round-robin over that many partitions.  Larger inputs are returned
+    unchanged: their parallelism comes from file splits
+    (``spark.sql.files.maxPartitionBytes``), not from a shuffle of raw lines."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target and estimated_bytes(df) <= SPREAD_MAX_BYTES:
         return df.repartition(target)
     return df
 

@@ -4,7 +4,6 @@ import collections
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from reviewlake.operators import duplicates, sampling, sketches, words
