@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.functions.records import BUSINESS, OK, REVIEW, RecordKind, classify, record_columns
 from reviewlake.operators import ranking
 from reviewlake.operators.reconcile import dedup_businesses, winning_businesses
 from reviewlake.operators.words import token_rows
-from pyspark.sql import types as T
-
 from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, RECONCILIATION_SCHEMA, REVIEW_SCHEMA
 from reviewlake.sources.workspace import path_exists
 from reviewlake.streaming.batches import latest_per_key, line_stream, read_batches, write_batch
@@ -171,20 +170,31 @@ def start_business_upsert(
     spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
     trigger: str = "available_now", interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Running winner per business id over the ok lines of arriving business
-    files (greatest ``review_count``, then greatest name, then the other
-    columns), plus their rejected lines in ``out/quarantine``."""
-    order = ["review_count", "name"] + [c for c in BUSINESS_COLUMNS if c not in ("business_id", "review_count", "name")]
-    classified = classify(line_stream(spark, landing, files_per_batch), BUSINESS)
-    winners = (
-        classified.where(F.col("status") == OK)
-        .groupBy("business_id")
-        .agg(F.max(F.struct(*order)).alias("w"))
-        .select("business_id", *[F.col(f"w.{c}").alias(c) for c in BUSINESS_COLUMNS if c != "business_id"])
-        .select(*BUSINESS_COLUMNS)
-    )
+    """Merge arriving business files into the stored table.
+
+    Each micro-batch publishes the winner per business id among its ok lines
+    (greatest ``review_count``, then greatest name, then the other columns) to
+    ``out/updates`` and its rejected lines to ``out/quarantine``.  Picking the
+    greatest row is idempotent and order-free, so no streaming state is needed:
+    the current table is the winner per id over the stored rows and every
+    published batch (:func:`business_upsert_result`)."""
 
-    return _start_updates(winners, out, "business_upsert", trigger, interval)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = classify(batch, BUSINESS).persist()
+        try:
+            ok = classified.where(F.col("status") == OK).select(*BUSINESS_COLUMNS)
+            write_batch(dedup_businesses(ok), f"{out}/updates", batch_id)
+            write_batch(
+                classified.where(F.col("status") != OK).select(*REJECT_SCHEMA.fieldNames()),
+                f"{out}/quarantine",
+                batch_id,
+            )
+        finally:
+            classified.unpersist()
+
+    return _start(
+        line_stream(spark, landing, files_per_batch), out, "business_upsert", handle, "append", trigger, interval
+    )
 
 
 def business_upsert_result(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
