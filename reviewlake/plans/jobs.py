@@ -18,7 +18,7 @@ from reviewlake.plans import pipelines
 from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewlake.sources import json_lines, per_file, sequence_files
 from reviewlake.sources.lines import read_line_table, read_table, spread
-from reviewlake.sources.workspace import run_folder, run_stamp, table_name
+from reviewlake.sources.workspace import checkpointable, run_folder, run_stamp, table_name
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -196,6 +196,7 @@ def sample_every_nth_business(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = pipelines.accepted_lines(_lines(spark, data_dir, "business_lines"), BUSINESS).select(
         "file_name", "line_no", "business_id", "name", "review_count"
     )
+    checkpointable(spark)
     return sampling.every_nth(ok.checkpoint(), 100).select(
         F.col("file_name").alias("source_file"), "position", "business_id", "name", "review_count"
     )

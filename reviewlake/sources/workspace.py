@@ -21,6 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointable(spark: SparkSession) -> SparkSession:
+    """Make sure ``DataFrame.checkpoint`` writes under the shared folder: when
+    the SparkContext has no checkpoint directory yet, point it there."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/reviewlake/_checkpoints")
+    return spark
+
+
 def run_stamp() -> str:
     """UTC start time plus a short random suffix, usable in paths and table names."""
     now = datetime.now(timezone.utc)
