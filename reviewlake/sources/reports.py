@@ -2,8 +2,10 @@
 
 Reports are written with the text writer (the CSV writer would trim and quote
 names).  A key holding a line break would split a report line, so the write
-fails instead.  Each report goes to a new folder named with the run time and
-is written in ``errorifexists`` mode, so an earlier report is never replaced.
+fails instead.  By default a report goes to a new folder (``errorifexists``),
+so an earlier report is never replaced; ``mode="overwrite"`` replaces the
+folder instead (Spark deletes the old files before writing, so a failed
+overwrite leaves no report behind).
 """
 
 from __future__ import annotations
@@ -27,22 +29,24 @@ def report_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataF
     return df.select(line.alias("value"))
 
 
-def write_ordered_report(df: DataFrame, key: str, value: str, folder: str, order: list[Column]) -> str:
+def write_ordered_report(
+    df: DataFrame, key: str, value: str, folder: str, order: list[Column], mode: str = "errorifexists"
+) -> str:
     """Write a globally ordered report: a range-partitioned sort, so part files
     follow one another in ``order`` and each is sorted."""
-    report_lines(df.orderBy(*order), key, value).write.mode("errorifexists").text(folder)
+    report_lines(df.orderBy(*order), key, value).write.mode(mode).text(folder)
     return folder
 
 
 def write_clustered_report(
-    df: DataFrame, key: str, value: str, folder: str, cluster_by: str, files: int
+    df: DataFrame, key: str, value: str, folder: str, cluster_by: str, files: int, mode: str = "errorifexists"
 ) -> str:
     """Write a report hash-partitioned into ``files`` files on ``cluster_by``,
     each file sorted by ``cluster_by``."""
     lines = report_lines(
         df.repartition(files, cluster_by).sortWithinPartitions(cluster_by), key, value
     )
-    lines.write.mode("errorifexists").text(folder)
+    lines.write.mode(mode).text(folder)
     return folder
 
 

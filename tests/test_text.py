@@ -117,3 +117,17 @@ def test_text_folder_reader(spark, out):
     assert values == sorted(["one two", "three", "four  five", "", "six", "caf\u00e9 one"])
     got = {r.word: r.n for r in words.word_counts(lines).collect()}
     assert got == {"one": 2, "two": 1, "three": 1, "four": 1, "five": 1, "six": 1, "caf\u00e9": 1}
+
+
+def test_report_modes(spark, out):
+    from pyspark.sql import functions as F
+
+    from reviewlake.sources import reports
+
+    df = spark.createDataFrame([("b", 2), ("a", 1)], "k string, v long")
+    folder = f"{out}/r"
+    reports.write_ordered_report(df, "k", "v", folder, [F.col("k")])
+    with pytest.raises(Exception):
+        reports.write_ordered_report(df, "k", "v", folder, [F.col("k")])
+    reports.write_ordered_report(df.where("k = 'a'"), "k", "v", folder, [F.col("k")], mode="overwrite")
+    assert [r.value for r in spark.read.text(folder).collect()] == ["a\t1"]
