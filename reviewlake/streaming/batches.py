@@ -14,13 +14,32 @@ from reviewlake.sources.workspace import path_exists
 BATCH = "batch"
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the lines of Parquet line files arriving in ``landing``."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def line_stream(
+    spark: SparkSession, landing: str, files_per_batch: int = 1, landing_format: str = "lines"
+) -> DataFrame:
+    """Stream of ``(file_name, line_no, value)`` lines of files arriving in ``landing``.
+
+    ``landing_format="lines"`` reads Parquet line files (one row per raw line,
+    with its line number); ``"text"`` reads raw text or JSON Lines files as
+    they are delivered, split on LF, CR and CRLF, with the file path as
+    ``file_name`` and no line number (a text stream does not know it)."""
+    if landing_format == "lines":
+        return (
+            spark.readStream.schema(LINE_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(landing)
+        )
+    if landing_format == "text":
+        return (
+            spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            .text(landing)
+            .select(
+                F.col("_metadata.file_path").alias("file_name"),
+                F.lit(None).cast("long").alias("line_no"),
+                "value",
+            )
+        )
+    raise ValueError(f"landing_format must be 'lines' or 'text', not {landing_format!r}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

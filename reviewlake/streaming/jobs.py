@@ -1,6 +1,8 @@
 """The streaming jobs.  Each ``start_*`` function starts a query over a landing
 folder and returns the :class:`StreamingQuery`; each ``*_result`` function
-reads what the query has published so far.
+reads what the query has published so far.  ``landing_format`` says whether
+the folder receives Parquet line files (``"lines"``) or the raw text files
+themselves (``"text"``).
 
 ``trigger="available_now"`` drains the files present and stops (scheduled
 runs); ``trigger="continuous"`` keeps polling every ``interval``.
@@ -58,6 +60,7 @@ def start_ingest(
     files_per_batch: int = 1,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    landing_format: str = "lines",
 ) -> StreamingQuery:
     """Append the ok lines of each arriving file to ``out/rows`` and the other
     lines to ``out/quarantine`` (with file name, line number, status, text)."""
@@ -76,7 +79,13 @@ def start_ingest(
             classified.unpersist()
 
     return _start(
-        line_stream(spark, landing, files_per_batch), out, f"ingest_{kind.name}", handle, "append", trigger, interval
+        line_stream(spark, landing, files_per_batch, landing_format),
+        out,
+        f"ingest_{kind.name}",
+        handle,
+        "append",
+        trigger,
+        interval,
     )
 
 
@@ -103,10 +112,10 @@ def _start_updates(counted: DataFrame, out: str, name: str, trigger: str, interv
 
 def start_word_count(
     spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
-    trigger: str = "available_now", interval: str = "1 minute",
+    trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Running ``(word, n)`` over the lines of arriving text files."""
-    counts = token_rows(line_stream(spark, landing, files_per_batch)).groupBy("word").agg(
+    counts = token_rows(line_stream(spark, landing, files_per_batch, landing_format)).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
     return _start_updates(counts, out, "word_count", trigger, interval)
@@ -117,18 +126,20 @@ def word_count_result(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{out}/updates", schema), ["word"])
 
 
-def _ok_records(spark, landing, kind, files_per_batch) -> DataFrame:
-    return classify(line_stream(spark, landing, files_per_batch), kind).where(F.col("status") == OK)
+def _ok_records(spark, landing, kind, files_per_batch, landing_format) -> DataFrame:
+    return classify(line_stream(spark, landing, files_per_batch, landing_format), kind).where(
+        F.col("status") == OK
+    )
 
 
 def start_review_counts(
     spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
-    trigger: str = "available_now", interval: str = "1 minute",
+    trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Running ``(business_id, actual_reviews)`` over the ok lines of arriving
     review files.  The state store aggregates partially per task, so a hot id
     adds one state update per task and batch."""
-    counts = _ok_records(spark, landing, REVIEW, files_per_batch).groupBy("business_id").agg(
+    counts = _ok_records(spark, landing, REVIEW, files_per_batch, landing_format).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("actual_reviews")
     )
     return _start_updates(counts, out, "review_counts", trigger, interval)
@@ -145,10 +156,10 @@ def review_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 def start_ranking(
     spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
-    trigger: str = "available_now", interval: str = "1 minute",
+    trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Running name totals over the ok lines of arriving business files."""
-    totals = _ok_records(spark, landing, BUSINESS, files_per_batch).groupBy("name").agg(
+    totals = _ok_records(spark, landing, BUSINESS, files_per_batch, landing_format).groupBy("name").agg(
         F.sum("review_count").alias("total_reviews")
     )
     return _start_updates(totals, out, "ranking", trigger, interval)
@@ -168,7 +179,7 @@ def ranking_result(spark: SparkSession, out: str) -> DataFrame:
 
 def start_business_upsert(
     spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
-    trigger: str = "available_now", interval: str = "1 minute",
+    trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Merge arriving business files into the stored table.
 
@@ -193,7 +204,13 @@ def start_business_upsert(
             classified.unpersist()
 
     return _start(
-        line_stream(spark, landing, files_per_batch), out, "business_upsert", handle, "append", trigger, interval
+        line_stream(spark, landing, files_per_batch, landing_format),
+        out,
+        "business_upsert",
+        handle,
+        "append",
+        trigger,
+        interval,
     )
 
 
@@ -208,7 +225,7 @@ def business_upsert_result(spark: SparkSession, out: str, stored: DataFrame) ->
 
 def start_reconciliation(
     spark: SparkSession, landing: str, out: str, business: DataFrame, files_per_batch: int = 1,
-    trigger: str = "available_now", interval: str = "1 minute",
+    trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Maintain the reconciliation of ``business`` (read once) against the ok
     lines of arriving review files.  The first run publishes every business
@@ -221,7 +238,7 @@ def start_reconciliation(
             "business_id", "name", "declared_reviews",
             F.lit(0).cast("long").alias("actual_reviews"), F.lit(True).alias("matched"),
         ).write.mode("errorifexists").parquet(base)
-    counts = _ok_records(spark, landing, REVIEW, files_per_batch).groupBy("business_id").agg(
+    counts = _ok_records(spark, landing, REVIEW, files_per_batch, landing_format).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("actual_reviews")
     )
 

@@ -48,3 +48,16 @@ def test_polling_trigger_picks_up_new_files(spark, out):
             ("a", 2), ("b", 2), ("c", 1)}
     finally:
         query.stop()
+
+
+def test_raw_json_files_landing(spark, out):
+    import os
+
+    # Made-up raw delivery: a JSON Lines file with one good and one bad line.
+    os.makedirs(f"{out}/raw")
+    with open(f"{out}/raw/reviews_001.json", "w", encoding="utf-8") as f:
+        f.write(_review(1) + "\n" + "{'single': 'quoted'}\n")
+    run_to_completion(jobs.start_ingest(spark, f"{out}/raw", f"{out}/o", REVIEW, landing_format="text"))
+    assert [r.review_id for r in jobs.ingested_rows(spark, f"{out}/o", REVIEW).collect()] == ["r1"]
+    bad = jobs.quarantined_lines(spark, f"{out}/o").collect()
+    assert [(r.file_name.endswith("reviews_001.json"), r.line_no, r.status) for r in bad] == [(True, None, "malformed")]
