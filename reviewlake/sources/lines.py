@@ -43,6 +43,10 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every text file under ``path``: ``(file_name, value)``.
-    Lines split on LF, CR and CRLF; blank lines are kept."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    """Every line of every text or JSON Lines file under ``path``, in the
+    line-table shape ``(file_name, line_no, value)`` so it can feed the same
+    jobs.  Lines split on LF, CR and CRLF; blank lines are kept.  The plain
+    text reader does not know line numbers, so ``line_no`` is null."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
+    )

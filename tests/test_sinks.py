@@ -197,3 +197,17 @@ def test_clustered_write_splits_a_hot_key(spark, out):
         assert len({r.b for r in part}) == 1
     assert sum(any(r.business_id == "hot" for r in part) for part in by_file.values()) >= 2
     assert sorted(tuple(r) for r in table.collect()) == sorted(rows)
+
+
+def test_ingest_from_raw_json_folder(spark, out):
+    from reviewlake.functions.records import BUSINESS
+    from reviewlake.sources.lines import text_files
+
+    # Made-up raw delivery files.
+    os.makedirs(f"{out}/raw")
+    with open(f"{out}/raw/business_1.json", "w", encoding="utf-8") as f:
+        f.write(_biz(1) + "\n" + "\n" + _biz(2, "Two", 5) + "\n")
+    lines = text_files(spark, f"{out}/raw")
+    result = pipelines.ingest_records(lines, BUSINESS, f"{out}/t", "raw_folder_ingest", f"{out}/q")
+    assert sorted(r.business_id for r in result.table.collect()) == ["b1", "b2"]
+    assert [(r.line_no, r.status, r.value) for r in result.rejects.collect()] == [(None, "malformed", "")]
