@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,18 +49,6 @@ class ReconciliationResult:
     report: str | None
 
 
-def bad_line_message(kind: RecordKind) -> Column:
-    return F.concat(
-        F.lit(f"bad {kind.name} line "),
-        F.col("file_name"),
-        F.lit(":"),
-        F.col("line_no").cast("string"),
-        F.lit(" ("),
-        F.col("status"),
-        F.lit(")"),
-    )
-
-
 def accepted_rows(lines: DataFrame, kind: RecordKind) -> DataFrame:
     """The typed records of the ok lines; bad lines are skipped."""
     return classify(lines, kind).where(F.col("status") == OK).select(*record_columns(kind))
@@ -132,26 +120,34 @@ def ingest_records(
     """Raw JSON lines of one record kind -> stored table clustered into
     ``buckets`` buckets by ``business_id``.
 
-    ``on_bad="skip"`` keeps going past bad lines: every classified line is
-    staged in ``quarantine`` (partitioned by status) and the rejects are
-    returned.  ``on_bad="fail"`` is all or nothing: the first bad line raises
-    an error naming its file and line number, and since the table name is only
-    switched to the new folder after a successful write, nothing is published.
+    Every line is parsed once and staged in ``quarantine`` (partitioned by
+    status; for ``on_bad="fail"`` it defaults to a folder next to the table).
+    ``on_bad="skip"`` keeps going past bad lines and returns them as rejects.
+    ``on_bad="fail"`` is all or nothing: if the staged lines hold any bad
+    line, an error names one (file and line number) and the table is not
+    written, so nothing is published.
     """
     spark = lines.sparkSession
-    if on_bad == "skip":
-        if quarantine is None:
+    if on_bad not in ("skip", "fail"):
+        raise ValueError(f"on_bad must be 'skip' or 'fail', not {on_bad!r}")
+    if quarantine is None:
+        if on_bad == "skip":
             raise ValueError("on_bad='skip' needs a quarantine folder")
-        stage_lines(lines, kind, quarantine)
-        stored = tables.write_clustered(staged_rows(spark, quarantine, kind), table_path, table, buckets=buckets)
-        return IngestResult(stored, staged_rejects(spark, quarantine, kind))
+        quarantine = f"{table_path.rstrip('/')}_lines"
+    stage_lines(lines, kind, quarantine)
     if on_bad == "fail":
-        checked = classify(lines.select("file_name", "line_no", "value"), kind).where(
-            require(F.col("status") == OK, bad_line_message(kind))
+        bad = (
+            read_staged(spark, quarantine, kind)
+            .where(F.col("status") != OK)
+            .select("file_name", "line_no", "status")
+            .limit(1)
+            .collect()
         )
-        stored = tables.write_clustered(checked.select(*record_columns(kind)), table_path, table, buckets=buckets)
-        return IngestResult(stored, spark.createDataFrame([], staged_schema(kind)).select(*REJECT_COLUMNS))
-    raise ValueError(f"on_bad must be 'skip' or 'fail', not {on_bad!r}")
+        if bad:
+            b = bad[0]
+            raise ValueError(f"bad {kind.name} line {b.file_name}:{b.line_no} ({b.status}); nothing was published")
+    stored = tables.write_clustered(staged_rows(spark, quarantine, kind), table_path, table, buckets=buckets)
+    return IngestResult(stored, staged_rejects(spark, quarantine, kind))
 
 
 def ingest_businesses(
