@@ -222,3 +222,29 @@ def test_reconciliation_plan_shuffles_each_side_once(spark, data_root):
     plan = reconcile.reconcile(business, reviews)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_aggregations_combine_before_their_single_exchange(spark, data_root):
+    from reviewlake.operators import duplicates, words
+
+    folder = os.path.join(data_root, "sf0.01")
+    business = spark.read.parquet(f"{folder}/stored_business.parquet")
+    reviews = spark.read.parquet(f"{folder}/stored_review.parquet")
+    cases = [
+        (ranking.positive_name_totals(business), "partial_sum"),
+        (words.word_counts(reviews.select("text"), "text"), "partial_count"),
+        (reconcile.review_counts(reviews), "partial_count"),
+        (duplicates.duplicate_review_rows(reviews), "partial_count"),
+    ]
+    for df, partial in cases:
+        plan = _plan(df)
+        assert partial in plan, plan
+        assert plan.count("Exchange hashpartitioning") == 1, plan
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    assert "ReadSchema: struct<text:string>" in reviews.select("text").transform(
+        lambda d: words.word_counts(d, "text"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
