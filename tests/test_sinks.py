@@ -97,6 +97,7 @@ def _line_df(spark, rows):
 
 
 def _biz(i, name="N", count=1):
+    # A made-up raw business line for the tests.
     return (
         f'{{"business_id":"b{i}","name":"{name}","full_address":"a","city":"c","state":"s",'
         f'"latitude":1.5,"longitude":2,"review_count":{count}}}'

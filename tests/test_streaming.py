@@ -7,6 +7,7 @@ from reviewlake.streaming.batches import run_to_completion
 
 
 def _review(i, business="b1"):
+    # A made-up raw review line for the tests.
     return (
         f'{{"review_id":"r{i}","business_id":"{business}","user_id":"u","stars":4,"date":"d","text":"w{i} w",'
         f'"votes":{{"funny":0,"useful":1,"cool":2}}}}'
