@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import exact_copies, mixing, near_copies, packing, quality, sharding
+from reviewlake.llm import exact_copies, languages, mixing, near_copies, packing, pseudonyms, quality, sharding, toxicity
 from reviewlake.llm.expressions import utf8_bytes, whole_text, word_count
 from reviewlake.llm.staging import read_documents, stage
 
@@ -15,6 +15,26 @@ SHARDS = 24
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
+def fold(parts: int) -> Column:
+    """The part of ``parts`` that a document falls into, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_documents(spark, data_dir)
+    model = languages.learn_languages(docs.where(fold(3) != 1))
+    return languages.identify(docs, model).withColumn("held_out", fold(3) == 1)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labels."""
+    docs = read_documents(spark, data_dir)
+    labels = read_documents(spark, data_dir, "labels").where(fold(5) != 0)
+    model = toxicity.learn_toxicity(docs, labels)
+    return toxicity.score_toxicity(docs, model).withColumn("held_out", fold(5) == 0)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space, and which stays."""
     found = exact_copies.find_copies(read_documents(spark, data_dir))
@@ -33,6 +53,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced.  The secret
+    comes from ``PSEUDONYM_KEY``, or is fixed, which suits trials only."""
+    secret = os.environ.get("PSEUDONYM_KEY", "trial").encode()
+    return pseudonyms.pseudonymise(read_documents(spark, data_dir).select("doc_id", "text"), secret)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document goes among 24 equal shards, and among 25."""
     docs = read_documents(spark, data_dir).select(

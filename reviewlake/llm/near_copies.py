@@ -24,8 +24,8 @@ from reviewlake.llm.staging import stage
 
 BITS = 64
 HASH_SEED = 42
-SUBTREE = 1 << 15
-PAIRS_AT_ONCE = 1 << 20
+SUBTREE = 1 << 14
+PAIRS_AT_ONCE = 1 << 16
 VOTES_AT_ONCE = 1 << 14
 
 

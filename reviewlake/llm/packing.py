@@ -41,11 +41,13 @@ class Irregular(Exception):
 
 class WordIds(dict):
     """Token ids (unsigned 32-bit, little-endian) of the pieces of a text that
-    stand between single spaces.  Byte-level BPE never merges across the start
-    of such a piece, so its ids don't depend on what is around it."""
+    stand between single spaces or line feeds.  Byte-level BPE never merges
+    across the start of such a piece, so its ids don't depend on what is around
+    it; a lone line feed is a token sequence of its own."""
 
     def __init__(self, encode, prefix: str):
         self.encode, self.prefix = encode, prefix
+        self.line_end = array("I", encode("\n")).tobytes()
 
     def ids(self, piece: str) -> bytes:
         return array("I", self.encode(self.prefix + piece)).tobytes()
@@ -73,9 +75,12 @@ def word_ids(ranks: bytes) -> tuple[WordIds, WordIds]:
 def encode_text(text: str, first: WordIds, later: WordIds) -> bytes:
     if not text:
         return b""
-    head, *rest = text.split(" ")
     try:
-        return first[head] + b"".join(map(later.__getitem__, rest))
+        lines = []
+        for line in text.split("\n"):
+            head, *rest = line.split(" ")
+            lines.append(first[head] + b"".join(map(later.__getitem__, rest)))
+        return first.line_end.join(lines)
     except Irregular:
         head, *rest = LONE_SPACE.split(text)
         return first.ids(head) + b"".join(map(later.ids, rest))
@@ -240,5 +245,5 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = CAPACITY) -> Da
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     kept = pieces.select(*without(pieces, "sequence_id", "offset", "_number"))
-    numbered = number_slots(kept, "length", key, "_number").withColumn("_place", place("length", "_number"))
+    numbered = number_slots(kept, "length", key, "_number", chunks=16).withColumn("_place", place("length", "_number"))
     return numbered.select(*without(kept), "_place.sequence_id", "_place.offset")

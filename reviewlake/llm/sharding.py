@@ -34,15 +34,15 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.greatest(*draws)["shard"] if len(draws) > 1 else draws[0]["shard"]
 
 
-def number_slots(rows: DataFrame, shard: str, key: str, slot: str = "slot") -> DataFrame:
+def number_slots(rows: DataFrame, shard: str, key: str, slot: str = "slot", chunks: int = CHUNKS) -> DataFrame:
     """Number the rows of each shard from 0 without gaps.
 
     Each shard is cut into chunks by a hash of the key; rows are numbered
     inside their chunk and moved up by the sizes of the chunks before it, so no
     task ever holds a whole shard.  The chunk sizes are at most shards times
-    ``CHUNKS`` rows and can be broadcast.  Rows of one key get neighbouring
+    ``chunks`` rows and can be broadcast.  Rows of one key get neighbouring
     slots, in the order of their other columns."""
-    chunk = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(CHUNKS)).cast("int")
+    chunk = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(chunks)).cast("int")
     cut = rows.withColumn("_chunk", chunk)
     sizes = cut.groupBy(shard, "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(shard).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
