@@ -10,12 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import exact_copies, mixing, near_copies
+from reviewlake.llm import exact_copies, languages, mixing, near_copies
 from reviewlake.llm.expressions import word_count
 from reviewlake.llm.jobs import pack_documents
 from reviewlake.llm.staging import read_documents, stage
 
 
+#: A text of which no language holds this share of its n-grams is in none.
+MIN_LANGUAGE_SCORE = 0.3
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without letters, and those in none of the languages that the
+    labelled documents are in, go."""
+    found = languages.identify(docs, languages.learn_languages(docs))
+    unknown = found.where((F.col("lang_pred") == languages.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
+    return docs.join(stage(unknown.select("doc_id"), "pipeline_languages"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space stays."""
     copies = exact_copies.find_copies(docs).where("not kept").select("doc_id")
@@ -41,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("language id", keep_known_languages),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("source mix", mix_to_weights),

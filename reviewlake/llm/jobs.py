@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import exact_copies, languages, mixing, near_copies, packing, pseudonyms, quality, sharding, toxicity
+from reviewlake.llm import exact_copies, languages, mixing, near_copies, packing, pseudonyms, quality, repeats, sharding, toxicity
 from reviewlake.llm.expressions import utf8_bytes, whole_text, word_count
 from reviewlake.llm.staging import read_documents, stage
 
@@ -41,6 +41,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"), "keep_file")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages that occur earlier."""
+    cleaned = repeats.remove_repeats(read_documents(spark, data_dir))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and the verdict on it and its host."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", "text")

@@ -66,9 +66,9 @@ def shuffled(number: int, size: int, key: bytes, tweak: str) -> int:
             return number
 
 
-def permuted(text: str, key: bytes, tweak: str) -> str:
+def permuted(text: str, key: bytes, tweak: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """Another string of the same layout."""
-    kinds = [next((a for a in ALPHABETS if c in a), c) for c in text]
+    kinds = [next((a for a in alphabets if c in a), c) for c in text]
     layout = "".join(k[0] for k in kinds)
     number = 0
     for char, kind in zip(text, kinds):
@@ -112,6 +112,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "phone":
         country = re.match(r"\+\d+", value)[0] if re.match(r"\+\d+\D", value) else "+"
         return country + permuted(value[len(country) :], key, tweak + country)
+    if kind == "token":
+        return permuted(value, key, tweak, ("0123456789abcdef",))
     fixed = FIXED.get(kind, 0)
     return value[:fixed] + permuted(value[fixed:], key, tweak)
 
