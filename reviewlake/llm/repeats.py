@@ -26,7 +26,8 @@ from reviewlake.llm.text_arrays import text_chunks
 
 THRESHOLD = 100
 ANCHOR = 32
-CROWDED = 10_000
+#: Anchors with more occurrences than one task should have to compare at once.
+CROWDED = 1_000_000
 BYTE_RANKS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -225,11 +226,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     part the bytes of a character.  Null, empty and shorter texts stay whole.
     Rows with one key count as one document, so repeated rows don't remove each
     other; rows without a key are left as they are."""
+    # Both joins with the texts are outer ones, so they share one exchange of them.
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("body"))
     found = anchors(texts, threshold)
     counts = found.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = found.distinct().join(counts.select("rank", (F.col("n") > CROWDED).alias("crowded")), "rank")
+    repeated = found.join(counts.select("rank", (F.col("n") > CROWDED).alias("crowded")), "rank")
     per_text = repeated.groupBy("id").agg(F.collect_list(F.struct("rank", "crowded")).alias("repeated"))
-    strings = windows(texts.join(per_text, "id").sortWithinPartitions("id"), threshold)
+    strings = windows(texts.join(per_text, "id", "left").sortWithinPartitions("id"), threshold)
     spans = earlier(strings, threshold).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     return cut_out(texts.join(spans, "id", "left")).withColumnRenamed("id", key)
