@@ -48,10 +48,17 @@ PATTERNS = {
     "name_m": rf"(?<=\b)(?:{MALE})\.? [^\W\d_]+",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: Every entity holds a digit or an at sign, or follows a title.
+DIGIT = re.compile("[0-9]")
+TITLE = re.compile(rf"(?:{FEMALE}|{MALE})\.? ")
 #: Leading characters that name the kind rather than the entity.
 FIXED = {"access_key": 4, "iban": 2}
 
 
+def may_hold_entities(text: str) -> bool:
+    return "@" in text or DIGIT.search(text) is not None or TITLE.search(text) is not None
+
+
 def shuffled(number: int, size: int, key: bytes, tweak: str) -> int:
     """A keyed permutation of 0 to ``size - 1``: a Feistel network over a
     slightly larger square, walked until it comes back into the range."""
@@ -123,7 +130,8 @@ def entities(docs: DataFrame, text: str, secret: bytes) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(m.lastgroup, m[0]) for t in batch.column(0) for m in ENTITY.finditer(t.as_py() or "")}
+            texts = (t.as_py() or "" for t in batch.column(0))
+            found = {(m.lastgroup, m[0]) for t in texts if may_hold_entities(t) for m in ENTITY.finditer(t)}
             rows = [(kind, value, surrogate(kind, value, secret)) for kind, value in sorted(found)]
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["kind", "value", "surrogate"])
@@ -173,7 +181,8 @@ def pseudonymise(docs: DataFrame, secret: bytes, text: str = "text") -> DataFram
             texts, found = [], []
             for value in batch.column(batch.num_columns - 1):
                 kinds: list[str] = []
-                texts.append(value.as_py() and ENTITY.sub(other, value.as_py()))
+                body = value.as_py()
+                texts.append(ENTITY.sub(other, body) if body and may_hold_entities(body) else body)
                 found.append(kinds)
             columns = [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(found, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], text, "entities"])
