@@ -22,7 +22,11 @@ from reviewlake.llm.staging import stage
 from reviewlake.sources.workspace import run_folder
 from reviewlake.streaming.batches import latest_per_key, read_batches, run_to_completion, write_batch
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this, each of many small stores takes some megabytes of disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Settings of the caller's session that the stream's own session takes over.
 INHERITED = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 
@@ -52,9 +56,8 @@ def start_grouping(spark: SparkSession, landing: str, schema: T.StructType, out:
     Progress and state stay in ``out``: a restart, or a later run over new
     files, goes on from there."""
     session = spark.newSession()
-    for name in INHERITED:
-        session.conf.set(name, spark.conf.get(name))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in (STATE_STORE | {name: spark.conf.get(name) for name in INHERITED}).items():
+        session.conf.set(name, value)
     arriving = session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     groups = arriving.groupBy("digest").agg(
         F.min(F.struct("rank", "id", "file")).alias("stays"), F.count(F.lit(1)).alias("group_size")
