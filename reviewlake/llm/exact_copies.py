@@ -40,14 +40,17 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def fingerprints(docs: DataFrame, key: str, text: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def fingerprints(
+    docs: DataFrame, key: str, text: str, locator: Column | None, digest: Callable[[Column], Column], *more: Column
+) -> DataFrame:
     """One narrow row per document: its digest, what ranks it among its copies
-    and the file its text was read from (empty if it came from no file)."""
+    and where its text can be found."""
     return docs.select(
         digest(normalised(F.col(text))).alias("digest"),
         (-F.length(whole_text(F.col(text)))).alias("rank"),
         F.col(key).alias("id"),
-        F.input_file_name().alias("file"),
+        (F.lit("") if locator is None else locator).alias("file"),
+        *more,
     )
 
 
@@ -88,10 +91,17 @@ def differing_digests(docs: DataFrame, prints: DataFrame, groups: DataFrame, key
     return texts.groupBy("digest").agg(F.min(bytes_).alias("a"), F.max(bytes_).alias("b")).where("a <> b").select("digest")
 
 
-def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def find_copies(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    locator: Column | None = None,
+    digest: Callable[[Column], Column] = sha256,
+) -> DataFrame:
     """One row per row of ``docs``: its ``key``, the ``keep_id`` of the document
     that stays of its copies, ``group_size``, ``kept``, ``digest`` and
-    ``keep_file``, the file that holds the kept text.
+    ``keep_file``, the kept document's ``locator``: where its text can be found,
+    such as ``input_file_name()`` (empty if not given).
 
     Of equal texts the one with the most characters stays, then the smallest
     key.  A null text equals the empty one.  Repeated rows with one key count
@@ -99,7 +109,7 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest
     its own, smaller than any other."""
     spark = docs.sparkSession
     out = run_folder(spark, "corpus/exact_copies")
-    wide = fingerprints(docs, key, text, digest)
+    wide = fingerprints(docs, key, text, locator, digest)
     wide.write.mode("errorifexists").parquet(f"{out}/fingerprints")
     prints = spark.read.schema(wide.schema).parquet(f"{out}/fingerprints")
     run_to_completion(start_grouping(spark, f"{out}/fingerprints", wide.schema, out))
@@ -110,7 +120,8 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest
     if differing.isEmpty():
         return result.toDF(key, *result.columns[1:])
     # Different texts met in one digest: group those by their full text.
-    full = fingerprints(docs, key, text, digest).withColumn("_text", normalised(docs[text])).join(differing, "digest")
+    whole = normalised(F.col(text)).alias("_text")
+    full = fingerprints(docs, key, text, locator, digest, whole).join(differing, "digest")
     by_text = full.groupBy("digest", "_text").agg(
         F.min(F.struct("rank", "id", "file")).alias("stays"), F.count(F.lit(1)).alias("group_size")
     )

@@ -37,7 +37,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space, and which stays."""
-    found = exact_copies.find_copies(read_documents(spark, data_dir))
+    found = exact_copies.find_copies(read_documents(spark, data_dir), locator=F.input_file_name())
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"), "keep_file")
 
 

@@ -81,11 +81,14 @@ def learn_languages(
     A language holds an n-gram that at least ``min_share`` of its texts have,
     if that is at least ``min_ratio`` of the share in any other language.  The
     first rule bounds the filter by the n-grams of a mean text over that share,
-    however many texts there are; the second keeps foreign quotations out."""
+    however many texts there are; the second keeps foreign quotations out.
+    Without labelled texts, every text is ``und``."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if not 0 < len(sizes) <= MAX_LANGUAGES:
-        raise ValueError(f"needs labelled texts in 1 to {MAX_LANGUAGES} languages, found {len(sizes)}")
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"can tell at most {MAX_LANGUAGES} languages apart")
+    if not sizes:
+        return LanguageFilter.build([UNKNOWN], np.empty(0, np.uint32), np.empty(0, np.uint64))
     languages = sorted(sizes)
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     odds = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))])

@@ -130,7 +130,7 @@ def learn_toxicity(
     drawn = draw < F.when(F.col("_toxic") == 1, odds[1]).otherwise(odds[0])
     counted = known.where(drawn & ~apart)
     # At most twice per_class ids to count and as many to compare.
-    kept_out = known.where(apart & (draw < min(1.0, per_class / max(1, *sizes.values()))))
+    kept_out = known.where(apart & (draw < min(1.0, per_class / max([1, *sizes.values()]))))
     texts = docs.select(key, text)
     contexts = count_contexts(texts.join(F.broadcast(counted), key), text, "_toxic").toPandas()
     weights = log_ratio(*(contexts[c].to_numpy() for c in ("slot", "ordinary", "toxic")))
