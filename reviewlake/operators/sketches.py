@@ -57,7 +57,9 @@ def frequent_items(df: DataFrame, col: str, support: float, buckets: int = 16) -
     if not 0 < support < 1:
         raise ValueError("support must be in (0, 1)")
     k = math.ceil(2 / support)
-    tracked = min(max(math.ceil(16 / support), k), MAX_ITEMS_TRACKED)
+    tracked = math.ceil(16 / support)
+    if tracked > MAX_ITEMS_TRACKED:
+        raise ValueError(f"support must be at least {16 / MAX_ITEMS_TRACKED}")
     per_bucket = df.where(F.col(col).isNotNull()).groupBy(_bucket(col, buckets).alias("_b")).agg(
         F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("_top"),
         F.count(F.lit(1)).alias("_rows"),

@@ -17,8 +17,12 @@ from reviewlake.operators import duplicates, quality, ranking, reconcile, sampli
 from reviewlake.plans import pipelines
 from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewlake.sources import json_lines, per_file, sequence_files
-from reviewlake.sources.lines import read_line_table, read_table, spread
-from reviewlake.sources.workspace import checkpointable, run_folder, run_stamp, table_name
+from reviewlake.sources.lines import read_line_table, read_table, text_files
+from reviewlake.sources.workspace import checkpointable, run_folder, run_stamp
+
+#: The stored tables that ingests and merges replace.
+BUSINESS_TABLE = "business"
+REVIEW_TABLE = "review"
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,9 +46,14 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.word_count(_lines(spark, data_dir, "text_lines"), f"{out}/report")
 
 
+def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over every plain text file under ``folder``, published as a report."""
+    return pipelines.word_count(text_files(spark, folder), f"{run_folder(spark, 'file_word_count')}/report")
+
+
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the text of every stored review."""
-    return words.word_counts(spread(stored_review(spark, data_dir).select("text")), "text")
+    return words.word_counts(stored_review(spark, data_dir), "text")
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +73,16 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ranking ----------------------------------------------------------------
 
 
+def with_classes(result: pipelines.RankingResult, out: str) -> DataFrame:
+    """The ranking; its name class counts are written beside the report."""
+    result.name_classes.write.mode("errorifexists").parquet(f"{out}/name_classes")
+    return result.ranking
+
+
 def review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business names ranked by summed declared counts; writes the report."""
     out = run_folder(spark, "review_ranking")
-    return pipelines.review_ranking(stored_business(spark, data_dir), f"{out}/report").ranking
+    return with_classes(pipelines.review_ranking(stored_business(spark, data_dir), f"{out}/report"), out)
 
 
 def name_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +98,7 @@ def name_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ranking_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted ranking from an intermediate name-tab-total report; writes the report."""
     out = run_folder(spark, "resume_ranking")
-    return pipelines.resume_ranking_from_report(_lines(spark, data_dir, "report_lines"), f"{out}/report").ranking
+    return with_classes(pipelines.resume_ranking_from_report(_lines(spark, data_dir, "report_lines"), f"{out}/report"), out)
 
 
 def parse_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +110,13 @@ def parse_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared against actual review counts per id; writes the report."""
+    """Declared against actual review counts per id; writes the report and the audit."""
     out = run_folder(spark, "review_reconciliation")
-    return pipelines.review_reconciliation(
+    result = pipelines.review_reconciliation(
         stored_business(spark, data_dir), stored_review(spark, data_dir), f"{out}/report", rows_folder=f"{out}/rows"
-    ).rows
+    )
+    result.audit.write.mode("errorifexists").parquet(f"{out}/audit")
+    return result.rows
 
 
 def reconciliation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,60 +224,55 @@ def sample_every_nth_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw business lines into the stored business table; bad lines quarantined."""
-    stamp = run_stamp()
     out = run_folder(spark, "ingest_businesses")
     return pipelines.ingest_businesses(
         _lines(spark, data_dir, "business_lines"),
         f"{out}/table",
-        table_name("business", stamp),
+        BUSINESS_TABLE,
         f"{out}/rejects",
     ).table
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review lines into the stored review table; any bad line fails the job."""
-    stamp = run_stamp()
     out = run_folder(spark, "ingest_reviews")
     return pipelines.ingest_reviews(
-        _lines(spark, data_dir, "review_lines"), f"{out}/table", table_name("review", stamp)
+        _lines(spark, data_dir, "review_lines"), f"{out}/table", REVIEW_TABLE
     )
 
 
 def ingest_reviews_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    stamp = run_stamp()
     out = run_folder(spark, "ingest_reviews_skipping")
     return pipelines.ingest_reviews_skipping(
         _lines(spark, data_dir, "review_lines"),
         f"{out}/table",
-        table_name("review", stamp),
+        REVIEW_TABLE,
         f"{out}/quarantine",
     ).table
 
 
 def ingest_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw business lines -> stored table -> ranking report."""
-    stamp = run_stamp()
     out = run_folder(spark, "ingest_and_rank")
     ingested = pipelines.ingest_businesses(
-        _lines(spark, data_dir, "business_lines"), f"{out}/table", table_name("business", stamp), f"{out}/rejects"
+        _lines(spark, data_dir, "business_lines"), f"{out}/table", BUSINESS_TABLE, f"{out}/rejects"
     )
     return pipelines.review_ranking(ingested.table, f"{out}/report").ranking
 
 
 def ingest_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw inputs -> stored tables -> reconciliation report and audit."""
-    stamp = run_stamp()
     out = run_folder(spark, "ingest_and_reconcile")
     b = pipelines.ingest_businesses(
         _lines(spark, data_dir, "business_lines"),
         f"{out}/business",
-        table_name("business", stamp),
+        BUSINESS_TABLE,
         f"{out}/business_rejects",
     )
     r = pipelines.ingest_reviews_skipping(
         _lines(spark, data_dir, "review_lines"),
         f"{out}/review",
-        table_name("review", stamp),
+        REVIEW_TABLE,
         f"{out}/review_rejects",
     )
     result = pipelines.review_reconciliation(b.table, r.table, f"{out}/report", rows_folder=f"{out}/rows")
@@ -278,7 +290,6 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         review_lines=_lines(spark, data_dir, "review_lines"),
         text_lines=_lines(spark, data_dir, "text_lines"),
         out=run_folder(spark, "refresh_all_reports"),
-        stamp=run_stamp(),
     )
 
 
@@ -299,7 +310,7 @@ def upsert_business_table(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_business(spark, data_dir),
         _lines(spark, data_dir, "business_lines"),
         f"{out}/table",
-        table_name("business", stamp),
+        BUSINESS_TABLE,
         stamp,
         f"{out}/quarantine",
     )

@@ -29,6 +29,9 @@ from reviewlake.sources.workspace import path_exists, remove_run_folder, run_sta
 REJECT_COLUMNS = ("file_name", "line_no", "status", "value")
 
 
+SEEDED = "<stored before the first delivery>"
+
+
 @dataclass
 class IngestResult:
     table: DataFrame
@@ -108,6 +111,12 @@ def staged_rejects(spark, folder: str, kind: RecordKind = BUSINESS) -> DataFrame
     return read_staged(spark, folder, kind).where(F.col("status") != OK).select(*REJECT_COLUMNS)
 
 
+def drop_staged_rows(spark, folder: str) -> None:
+    """Remove the accepted rows that this run staged in ``folder``, once they are
+    in the stored table; the rejected lines stay as the quarantine."""
+    remove_run_folder(spark, f"{folder}/status={OK}")
+
+
 def ingest_records(
     lines: DataFrame,
     kind: RecordKind,
@@ -133,7 +142,7 @@ def ingest_records(
     if quarantine is None:
         if on_bad == "skip":
             raise ValueError("on_bad='skip' needs a quarantine folder")
-        quarantine = f"{table_path.rstrip('/')}_lines"
+        quarantine = f"{table_path.rstrip('/')}_lines_{run_stamp()}"
     stage_lines(lines, kind, quarantine)
     if on_bad == "fail":
         bad = (
@@ -147,6 +156,7 @@ def ingest_records(
             b = bad[0]
             raise ValueError(f"bad {kind.name} line {b.file_name}:{b.line_no} ({b.status}); nothing was published")
     stored = tables.write_clustered(staged_rows(spark, quarantine, kind), table_path, table, buckets=buckets)
+    drop_staged_rows(spark, quarantine)
     return IngestResult(stored, staged_rejects(spark, quarantine, kind))
 
 
@@ -201,11 +211,12 @@ def review_reconciliation(
     business: DataFrame,
     reviews: DataFrame,
     report_folder: str | None,
-    files: int = 10,
+    files: int | None = None,
     rows_folder: str | None = None,
 ) -> ReconciliationResult:
     """Declared against actual review counts per business id, the
-    ``label<TAB>actual`` report (sorted by id within each of ``files`` files)
+    ``label<TAB>actual`` report (sorted by id within each of ``files`` files, by
+    default as many as the session has shuffle partitions)
     and the three audit counters.
 
     With ``rows_folder`` the reconciliation rows are written there once and
@@ -216,6 +227,7 @@ def review_reconciliation(
         rows.write.mode("errorifexists").parquet(rows_folder)
         rows = business.sparkSession.read.schema(RECONCILIATION_SCHEMA).parquet(rows_folder)
     if report_folder is not None:
+        files = files or int(business.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         reports.write_clustered_report(
             reconcile.report_labels(rows), "label", "actual_reviews", report_folder, "business_id", files
         )
@@ -258,7 +270,7 @@ def append_review_batches(table_root: str, lines: DataFrame) -> DataFrame:
     review table at ``table_root``, once per source file.
 
     Layout under ``table_root``: ``rows/`` (Parquet partitioned by
-    ``delivery``, the source file; seeded rows have a null delivery),
+    ``delivery``, the source file; seeded rows have the delivery ``SEEDED``, which is no file name),
     ``quarantine/`` (rejected lines, same partitioning) and ``ledger/`` (one
     row per appended file).  Files already in the ledger are skipped.  A file
     whose rows were written but whose ledger entry was not (a stop part-way)
@@ -269,7 +281,8 @@ def append_review_batches(table_root: str, lines: DataFrame) -> DataFrame:
     ledger_path = f"{table_root}/ledger"
     new_lines = lines.select("file_name", "line_no", "value")
     if path_exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select(F.col("source_file").alias("file_name"))
+        # With a schema, a ledger whose first write was stopped reads as empty.
+        done = spark.read.schema("source_file string").parquet(ledger_path).select(F.col("source_file").alias("file_name"))
         new_lines = new_lines.join(done, "file_name", "left_anti")
     stage = stage_lines(new_lines, REVIEW, f"{table_root}/staging/{run_stamp()}")
     staged = read_staged(spark, stage, REVIEW)
@@ -292,7 +305,7 @@ def append_review_batches(table_root: str, lines: DataFrame) -> DataFrame:
 
 def seed_review_table(reviews: DataFrame, table_root: str) -> None:
     """Start an appendable review table from existing stored review rows."""
-    reviews.select(*REVIEW_COLUMNS, F.lit(None).cast("string").alias("delivery")).write.mode(
+    reviews.select(*REVIEW_COLUMNS, F.lit(SEEDED).alias("delivery")).write.mode(
         "errorifexists"
     ).partitionBy("delivery").parquet(f"{table_root}/rows")
 
@@ -312,21 +325,23 @@ def upsert_business_table(
     spark = lines.sparkSession
     stage_lines(lines, BUSINESS, quarantine)
     merged = merge_businesses(stored, staged_rows(spark, quarantine, BUSINESS))
-    return tables.replace_table(merged, table_root, table, version)
+    stored = tables.write_clustered(merged, f"{table_root.rstrip('/')}/v={version}", table)
+    drop_staged_rows(spark, quarantine)
+    return stored
 
 
 def refresh_all_reports(
-    spark, business_lines: DataFrame, review_lines: DataFrame, text_lines: DataFrame, out: str, stamp: str
+    spark, business_lines: DataFrame, review_lines: DataFrame, text_lines: DataFrame, out: str
 ) -> DataFrame:
     """Nightly refresh: ingest both raw inputs (bad lines quarantined), then the
     ranking report with its name classes, the reconciliation report with its
     audit, and the word-count report, each under its own folder of ``out``.
     Returns ``(output, rows)`` for every published output."""
     business = ingest_businesses(
-        business_lines, f"{out}/business", f"business_{stamp}".lower(), f"{out}/business_lines"
+        business_lines, f"{out}/business", "business", f"{out}/business_lines"
     )
     reviews = ingest_reviews_skipping(
-        review_lines, f"{out}/review", f"review_{stamp}".lower(), f"{out}/review_lines"
+        review_lines, f"{out}/review", "review", f"{out}/review_lines"
     )
     ranked = review_ranking(business.table, f"{out}/ranking")
     ranked.name_classes.write.mode("errorifexists").parquet(f"{out}/name_classes")

@@ -3,10 +3,9 @@
 ``write_clustered`` is the stored layout of the business and review tables:
 hash buckets on ``business_id``, each file sorted by ``business_id``.  Before
 the write, rows are partitioned so that every write task holds the rows of a
-single bucket (occasionally two) and so writes one file per bucket it holds.
-With ``files_per_bucket`` above one, each bucket's rows are also spread over
-that many tasks by a hash of the whole row, so a business id that holds a
-large share of all rows is written by many tasks instead of one.
+single bucket and so writes one file.  Each bucket's rows are spread over
+``files_per_bucket`` tasks by a hash of the whole row, so a business id that
+holds a large share of all rows is written by many tasks instead of one.
 
 Writes go to a new folder and the catalog entry is switched to it only after
 the write has succeeded, so a failed run never leaves a half-written table
@@ -18,22 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-TARGET_FILE_BYTES = 512 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (0 when it has none)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
-
-
-def files_per_bucket_for(df: DataFrame, buckets: int, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Enough files per bucket that each file is about ``target_file_bytes``."""
-    size = estimated_bytes(df)
-    return max(1, min(100_000, -(-size // (buckets * target_file_bytes))))
+from reviewlake.sources.workspace import run_stamp, table_name
 
 
 def write_clustered(
@@ -45,11 +29,12 @@ def write_clustered(
     files_per_bucket: int | None = None,
 ) -> DataFrame:
     """Write ``df`` at ``path`` as a bucketed, sorted Parquet table registered as
-    ``table``; returns the table.  ``files_per_bucket`` defaults to a value
-    derived from the input size, so a large input is written by many tasks."""
+    ``table``; returns the table.  ``files_per_bucket`` defaults to what uses
+    all of the session's shuffle partitions."""
     spark = df.sparkSession
     if files_per_bucket is None:
-        files_per_bucket = files_per_bucket_for(df, buckets)
+        files_per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    staged = table_name(f"_staging_{table}", run_stamp())
     (
         clustered_partitions(df, key, buckets, files_per_bucket)
         .write.mode("errorifexists")
@@ -57,43 +42,41 @@ def write_clustered(
         .option("path", path)
         .bucketBy(buckets, key)
         .sortBy(key)
-        .saveAsTable(f"_staging_{table}")
+        .saveAsTable(staged)
     )
-    publish(spark, table, f"_staging_{table}", path)
+    publish(spark, table, staged, path)
     return spark.table(table)
 
 
 def clustered_partitions(df: DataFrame, key: str, buckets: int, files_per_bucket: int) -> DataFrame:
-    """Partition ``df`` for a bucketed write on ``key``.
-
-    With one file per bucket, hash partitioning on ``key`` into ``buckets``
-    partitions puts exactly one bucket in each partition (Spark's bucket id is
-    that same hash).  With more, rows are range-partitioned on
-    ``bucket * files_per_bucket + spread``, where ``bucket`` is Spark's bucket
-    id (``pmod(murmur3(key), buckets)``) and ``spread`` a hash of the whole
-    row: consecutive values belong to one bucket, so each range holds one
-    bucket or two, and every key is cut into up to ``files_per_bucket`` parts.
-    """
-    if files_per_bucket <= 1:
-        return df.repartition(buckets, key)
+    """Partition ``df`` for a bucketed write on ``key``: partition
+    ``bucket * files_per_bucket + spread`` gets the rows of one bucket, where
+    ``bucket`` is Spark's bucket id (``pmod(murmur3(key), buckets)``) and
+    ``spread`` a hash of the whole row."""
     bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_bucket))
-    part = "_write_part"
-    return (
-        df.withColumn(part, bucket * F.lit(files_per_bucket) + spread)
-        .repartitionByRange(buckets * files_per_bucket, F.col(part))
-        .drop(part)
-    )
+    part = (bucket * F.lit(files_per_bucket) + spread).cast("int")
+    return df.repartitionById(buckets * files_per_bucket, part)
+
+
+def bucketing(spark: SparkSession, table: str) -> list[tuple]:
+    """The catalog's bucket definition of ``table``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`")
+    return sorted(described.where(F.col("col_name").isin("Num Buckets", "Bucket Columns", "Sort Columns")).collect())
 
 
 def publish(spark: SparkSession, table: str, staged: str, path: str) -> None:
-    """Point ``table`` at the freshly written ``staged`` table in one catalog step.
-    The staged entry is external, so dropping it keeps its files."""
+    """Point ``table`` at the freshly written ``staged`` table in one catalog
+    step.  If the two are bucketed differently, the catalog entry is replaced:
+    reading new files by the old definition would hide rows from joins.  Both
+    entries are external, so dropping one keeps its files."""
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{path}'")
-        spark.sql(f"DROP TABLE `{staged}`")
-    else:
-        spark.sql(f"ALTER TABLE `{staged}` RENAME TO `{table}`")
+        if bucketing(spark, table) == bucketing(spark, staged):
+            spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{path}'")
+            spark.sql(f"DROP TABLE `{staged}`")
+            return
+        spark.sql(f"DROP TABLE `{table}`")
+    spark.sql(f"ALTER TABLE `{staged}` RENAME TO `{table}`")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -101,29 +84,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def replace_table(df: DataFrame, root: str, table: str, version: str) -> DataFrame:
-    """Write ``df`` as a new version folder under ``root`` and switch the catalog
-    table ``table`` to it in one step.  Readers of ``table`` see either the old
-    or the new rows, never a mix; a failed write leaves ``table`` unchanged."""
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE `{table}`")
-    else:
-        spark.sql(f"CREATE TABLE `{table}` USING parquet LOCATION '{path}'")
-    return spark.table(table)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace, in one commit, exactly the partitions of ``path`` present in
     ``df``; other partitions stay.  Rewriting the same partition with the same
     rows is a no-op, which makes per-file appends safe to repeat."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )

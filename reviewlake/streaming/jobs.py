@@ -233,11 +233,12 @@ def start_reconciliation(
     count it changed, joined with their winning business row."""
     winners = winning_businesses(business.select("business_id", "name", "review_count"))
     base = f"{out}/base"
-    if not path_exists(spark, base):
+    # A base that an earlier run left half-written gets all rows again; repeated ones count once.
+    if not path_exists(spark, f"{base}/_SUCCESS"):
         winners.select(
             "business_id", "name", "declared_reviews",
             F.lit(0).cast("long").alias("actual_reviews"), F.lit(True).alias("matched"),
-        ).write.mode("errorifexists").parquet(base)
+        ).write.mode("append").parquet(base)
     counts = _ok_records(spark, landing, REVIEW, files_per_batch, landing_format).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("actual_reviews")
     )
@@ -247,7 +248,7 @@ def start_reconciliation(
         # instead of aggregating the business table again in every batch.
         known = batch.sparkSession.read.schema(RECONCILIATION_SCHEMA).parquet(base).select(
             "business_id", "name", "declared_reviews", F.lit(True).alias("_has_business")
-        )
+        ).distinct()
         rows = batch.join(known, "business_id", "left").select(
             "business_id",
             "name",
