@@ -96,8 +96,8 @@ def anchors(docs: DataFrame, threshold: int) -> DataFrame:
 def windows(docs: DataFrame, threshold: int) -> DataFrame:
     """Strings that hold the windows around the anchors in ``repeated``:
     ``(route, id, start, body)``.  Windows that are equal have one route.  A
-    string that its task has seen before is already known to occur earlier; it
-    comes with no body and ``length``, the bytes it covers."""
+    string that its task has seen before is already known to occur earlier; such
+    strings come joined, without a body, ``length`` being the bytes they cover."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple] = {}
@@ -118,6 +118,7 @@ def windows(docs: DataFrame, threshold: int) -> DataFrame:
                     hit = value[order[at]] == rank[mine]
                     crowded = known.field("crowded").to_numpy(zero_copy_only=False)[order[at]]
                     key, base = batch.column(0)[row + t].as_py(), int(ends[t - 1]) if t else 0
+                    again: list[list[int]] = []
                     for b, n, r, c in zip(begin[mine][hit], count[mine][hit], rank[mine][hit].view(np.int64), crowded[hit]):
                         for a, m in [(b + i, 1) for i in range(n)] if c else [(b, n)]:
                             piece = raw[a : a + m + threshold - 1]
@@ -125,8 +126,12 @@ def windows(docs: DataFrame, threshold: int) -> DataFrame:
                             start = int(a) - base
                             if seen.setdefault(piece, (key, start)) == (key, start):
                                 out.append((route, key, start, len(piece), piece))
+                            elif again and start <= again[-1][1]:
+                                again[-1][1] = start + len(piece)
                             else:
-                                out.append((string_rank(f"{key} {start}".encode()), key, start, len(piece), None))
+                                again.append([start, start + len(piece)])
+                    route = string_rank(str(key).encode())
+                    out += [(route, key, start, end - start, None) for start, end in again]
                 columns = list(zip(*out)) or [()] * 5
                 kinds = (pa.int64(), batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
