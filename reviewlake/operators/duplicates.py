@@ -36,31 +36,26 @@ def duplicate_review_rows(reviews: DataFrame, columns: tuple[str, ...] = REVIEW_
     """Review ids held by two or more rows: ``copies`` and whether all copies are
     identical in every column.
 
-    Rows are compared through two independent 64-bit content fingerprints, so
-    only ``(review_id, 2 x long)`` is shuffled instead of whole review texts,
-    and the aggregation stays a hash aggregation with map-side combining.  Two
-    different copies are reported identical only if both fingerprints collide
-    (probability about 2^-128 per pair).
+    A content hash per row finds the repeated ids and most copies that differ.
+    Copies with equal hashes are then compared in full: they are identical
+    exactly if the smallest row of an id equals the largest, which each task
+    reduces to two rows per id before the exchange.
     """
     cols = list(columns)
-    h1 = row_fingerprint(cols, 1)
-    h2 = row_fingerprint(cols, 2)
-    return (
-        reviews.select("review_id", h1.alias("h1"), h2.alias("h2"))
+    repeated = (
+        reviews.select("review_id", row_fingerprint(cols, 1).alias("h"))
         .groupBy("review_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("h1").alias("min1"),
-            F.max("h1").alias("max1"),
-            F.min("h2").alias("min2"),
-            F.max("h2").alias("max2"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), (F.min("h") == F.max("h")).alias("alike"))
         .where(F.col("copies") >= 2)
-        .select(
-            "review_id",
-            "copies",
-            ((F.col("min1") == F.col("max1")) & (F.col("min2") == F.col("max2"))).alias("identical"),
-        )
+    )
+    row = F.struct(*cols)
+    compared = (
+        reviews.join(repeated.where("alike").select("review_id"), "review_id", "left_semi")
+        .groupBy("review_id")
+        .agg(F.min(row).eqNullSafe(F.max(row)).alias("equal"))
+    )
+    return repeated.join(compared, "review_id", "left").select(
+        "review_id", "copies", F.coalesce("equal", F.lit(False)).alias("identical")
     )
 
 

@@ -145,6 +145,14 @@ def declared_count_mismatches(business: DataFrame, reviews: DataFrame) -> DataFr
     )
 
 
+def corrected_counts(business: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every business row, repeated ones included, with ``review_count`` set to
+    the number of reviews stored for its id."""
+    actual = F.coalesce(F.col("actual_reviews"), F.lit(0).cast("bigint")).alias("review_count")
+    counted = business.drop("review_count").join(review_counts(reviews), "business_id", "left")
+    return counted.select(*[actual if c == "review_count" else c for c in BUSINESS_COLUMNS])
+
+
 def tagged_union(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Business and review rows as one keyed DataFrame: ``business_id``,
     ``is_business`` and the business record (null on review rows)."""
@@ -247,3 +255,11 @@ FROM stored_review
 GROUP BY business_id
 HAVING count(*) >= ceil(0.01 * (SELECT count(*) FROM stored_review))
 """
+
+CORRECTED_COUNTS_SQL = """
+SELECT b.business_id, b.name, b.full_address, b.city, b.state, b.latitude, b.longitude,
+       coalesce(r.n, 0) AS review_count
+FROM stored_business b
+LEFT JOIN (SELECT business_id, count(*) AS n FROM stored_review GROUP BY business_id) r
+  ON r.business_id = b.business_id
+"""

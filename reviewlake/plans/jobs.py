@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.records import BUSINESS, REVIEW
-from reviewlake.operators import duplicates, quality, ranking, reconcile, sampling, sketches, words
+from reviewlake.operators import duplicates, quality, ranking, reconcile, reviews, sampling, sketches, upsert, words
 from reviewlake.plans import pipelines
 from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
-from reviewlake.sources import json_lines, per_file, sequence_files
-from reviewlake.sources.lines import read_line_table, read_table, text_files
-from reviewlake.sources.workspace import checkpointable, run_folder, run_stamp
+from reviewlake.sources import json_lines, per_file, sequence_files, tables
+from reviewlake.sources.lines import numbered_text_files, read_line_table, read_table, text_files
+from reviewlake.sources.workspace import checkpointable, remove_run_folder, run_folder, run_stamp
 
 #: The stored tables that ingests and merges replace.
 BUSINESS_TABLE = "business"
 REVIEW_TABLE = "review"
+LINE_TABLE = "text_line"
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +52,15 @@ def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.word_count(text_files(spark, folder), f"{run_folder(spark, 'file_word_count')}/report")
 
 
+def ingest_text_files(spark: SparkSession, folder: str, named: bool = False) -> DataFrame:
+    """The plain text files under ``folder`` into the stored table of numbered lines."""
+    out = run_folder(spark, "ingest_text_files")
+    lines = numbered_text_files(spark, folder, f"{out}/blocks", named)
+    stored = tables.replace_table(lines, f"{out}/table", LINE_TABLE)
+    remove_run_folder(spark, f"{out}/blocks")
+    return stored
+
+
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the text of every stored review."""
     return words.word_counts(stored_review(spark, data_dir), "text")
@@ -169,6 +179,21 @@ def approx_review_counts_by_business(spark: SparkSession, data_dir: str) -> Data
     ).select("business_id", F.col("n").cast("double").alias("reviews_est"))
 
 
+# --- what reviews say -------------------------------------------------------
+
+
+def business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.business_ratings(stored_business(spark, data_dir), stored_review(spark, data_dir))
+
+
+def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.monthly_trend(stored_business(spark, data_dir), stored_review(spark, data_dir))
+
+
+def reviewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.reviewer_report(stored_review(spark, data_dir))
+
+
 # --- duplicates -------------------------------------------------------------
 
 
@@ -316,6 +341,19 @@ def upsert_business_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the raw business lines would add or change in the stored table."""
+    arriving = pipelines.accepted_rows(_lines(spark, data_dir, "business_lines"), BUSINESS)
+    return upsert.delivery_changes(stored_business(spark, data_dir), arriving)
+
+
+def correct_declared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored business table, replaced by one that declares the reviews
+    actually stored."""
+    corrected = reconcile.corrected_counts(stored_business(spark, data_dir), stored_review(spark, data_dir))
+    return tables.write_clustered(corrected, f"{run_folder(spark, 'correct_declared_counts')}/table", BUSINESS_TABLE)
+
+
 def rank_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking over the merged business table."""
     return ranking.rank_names(upsert_business_table(spark, data_dir))
@@ -362,6 +400,5 @@ def export_business_sequence_files(spark: SparkSession, data_dir: str) -> DataFr
 def review_sequence_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review records as null-keyed sequence files, read back."""
     out = run_folder(spark, "review_sequence_file_roundtrip")
-    reviews = stored_review(spark, data_dir)
-    sequence_files.write_sequence_file(reviews.select(json_lines.record_json(REVIEW_COLUMNS).alias("json")), out)
+    sequence_files.write_sequence_file(stored_review(spark, data_dir).select(json_lines.record_json(REVIEW_COLUMNS).alias("json")), out)
     return sequence_files.read_sequence_file(spark, out, REVIEW_SCHEMA).select(*REVIEW_COLUMNS)

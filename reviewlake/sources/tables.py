@@ -48,6 +48,16 @@ def write_clustered(
     return spark.table(table)
 
 
+def replace_table(df: DataFrame, path: str, table: str) -> DataFrame:
+    """Write ``df`` at ``path`` as a plain Parquet table and register it as
+    ``table`` in place of an earlier one; returns the table."""
+    spark = df.sparkSession
+    staged = table_name(f"_staging_{table}", run_stamp())
+    df.write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(staged)
+    publish(spark, table, staged, path)
+    return spark.table(table)
+
+
 def clustered_partitions(df: DataFrame, key: str, buckets: int, files_per_bucket: int) -> DataFrame:
     """Partition ``df`` for a bucketed write on ``key``: partition
     ``bucket * files_per_bucket + spread`` gets the rows of one bucket, where
