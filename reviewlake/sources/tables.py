@@ -58,6 +58,12 @@ def replace_table(df: DataFrame, path: str, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """``table`` as it is now, also if another session has replaced it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def clustered_partitions(df: DataFrame, key: str, buckets: int, files_per_bucket: int) -> DataFrame:
     """Partition ``df`` for a bucketed write on ``key``: partition
     ``bucket * files_per_bucket + spread`` gets the rows of one bucket, where

@@ -19,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.functions.records import BUSINESS, OK, REVIEW, RecordKind, classify, record_columns
 from reviewlake.operators import ranking
-from reviewlake.operators.reconcile import dedup_businesses, winning_businesses
+from reviewlake.operators.reconcile import winning_businesses
+from reviewlake.operators.upsert import merge_businesses
 from reviewlake.operators.words import token_rows
-from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, RECONCILIATION_SCHEMA, REVIEW_SCHEMA
-from reviewlake.sources.workspace import path_exists
+from reviewlake.schemas import BUSINESS_SCHEMA, RECONCILIATION_SCHEMA, REVIEW_SCHEMA
+from reviewlake.sources import tables
+from reviewlake.sources.workspace import path_exists, remove_run_folder, run_stamp
 from reviewlake.streaming.batches import latest_per_key, line_stream, read_batches, write_batch
 
 REJECT_SCHEMA = T.StructType(
@@ -49,6 +51,22 @@ def _start(stream: DataFrame, out: str, name: str, handler, mode: str, trigger:
     return writer.start()
 
 
+class Versions:
+    """Folders for the versions of a table that a stream replaces after each
+    batch.  The current version and the one before it, which others may still
+    read, stay; older ones that this run wrote are removed."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self.written: list[str] = []
+
+    def next(self, spark: SparkSession) -> str:
+        if len(self.written) == 2:
+            remove_run_folder(spark, self.written.pop(0))
+        self.written.append(f"{self.root}/{run_stamp()}")
+        return self.written[-1]
+
+
 # --- ingest -------------------------------------------------------------------
 
 
@@ -155,51 +173,55 @@ def review_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_ranking(
-    spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, table: str, files_per_batch: int = 1,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
-    """Running name totals over the ok lines of arriving business files."""
+    """Keep the ranking of business names over arriving business files.  Each
+    batch replaces ``table`` by the ranking after it, in order."""
     totals = _ok_records(spark, landing, BUSINESS, files_per_batch, landing_format).groupBy("name").agg(
         F.sum("review_count").alias("total_reviews")
     )
-    return _start_updates(totals, out, "ranking", trigger, interval)
+    versions = Versions(f"{out}/ranking")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranked = ranking.order_ranking(batch.where(F.col("total_reviews") > 0))
+        tables.replace_table(ranked, versions.next(batch.sparkSession), table)
+
+    return _start(totals, out, "ranking", handle, "complete", trigger, interval)
 
 
-def ranking_result(spark: SparkSession, out: str) -> DataFrame:
+def ranking_result(spark: SparkSession, table: str) -> DataFrame:
     """The current ranking: names with a positive total, largest first."""
-    schema = T.StructType(
-        [T.StructField("name", T.StringType()), T.StructField("total_reviews", T.LongType())]
-    )
-    totals = latest_per_key(read_batches(spark, f"{out}/updates", schema), ["name"])
-    return ranking.order_ranking(totals.where(F.col("total_reviews") > 0))
+    return ranking.order_ranking(tables.current_table(spark, table))
 
 
 # --- merge into the stored business table -----------------------------------
 
 
 def start_business_upsert(
-    spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, table: str, files_per_batch: int = 1,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
-    """Merge arriving business files into the stored table.
+    """Merge arriving business files into the stored ``table``.
 
-    Each micro-batch publishes the winner per business id among its ok lines
-    (greatest ``review_count``, then greatest name, then the other columns) to
-    ``out/updates`` and its rejected lines to ``out/quarantine``.  Picking the
-    greatest row is idempotent and order-free, so no streaming state is needed:
-    the current table is the winner per id over the stored rows and every
-    published batch (:func:`business_upsert_result`)."""
+    Each batch replaces the table by one with the winner per business id among
+    its rows and the batch's ok lines (greatest ``review_count``, then greatest
+    name, then the other columns), and writes its rejected lines to
+    ``out/quarantine``.  Picking the greatest row does not depend on order, and
+    merging a batch again after a stop changes nothing."""
+    versions = Versions(f"{out}/table")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         classified = classify(batch, BUSINESS).persist()
         try:
-            ok = classified.where(F.col("status") == OK).select(*BUSINESS_COLUMNS)
-            write_batch(dedup_businesses(ok), f"{out}/updates", batch_id)
             write_batch(
                 classified.where(F.col("status") != OK).select(*REJECT_SCHEMA.fieldNames()),
                 f"{out}/quarantine",
                 batch_id,
             )
+            merged = merge_businesses(tables.current_table(session, table), classified.where(F.col("status") == OK))
+            tables.write_clustered(merged, versions.next(session), table)
         finally:
             classified.unpersist()
 
@@ -214,12 +236,6 @@ def start_business_upsert(
     )
 
 
-def business_upsert_result(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
-    """The stored table merged with every winner published so far."""
-    updates = read_batches(spark, f"{out}/updates", BUSINESS_SCHEMA).select(*BUSINESS_COLUMNS)
-    return dedup_businesses(stored.select(*BUSINESS_COLUMNS).unionByName(updates))
-
-
 # --- reconciliation against the stored business table ------------------------
 
 
