@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from reviewlake.llm.expressions import utf8_bytes, whole_text, word_count
 from reviewlake.llm.staging import read_documents, stage
 
 SHARDS = 24
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: One vocabulary: its merge ranks, and its description with the special tokens.
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
 def fold(parts: int) -> Column:
@@ -97,6 +99,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+        special_tokens = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    pieces = packing.tokenize(docs, os.path.join(folder, RANKS_FILE), special_tokens)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(stage(checked, "pieces"))

@@ -13,10 +13,11 @@ import base64
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
+from functools import lru_cache, partial
 from itertools import accumulate
 import re
+from types import MappingProxyType
 
 import numpy as np
 import pandas as pd
@@ -62,14 +63,15 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(ranks: bytes) -> tuple[WordIds, WordIds]:
+def word_ids(ranks: bytes, special_tokens: tuple[tuple[str, int], ...] = ()) -> tuple[WordIds, WordIds]:
     """Caches for the first piece of a text and for those after a space; they
     live as long as the worker process."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens={})
-    return WordIds(encoding.encode_ordinary, ""), WordIds(encoding.encode_ordinary, " ")
+    encoding = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens=dict(special_tokens))
+    encode = partial(encoding.encode, allowed_special="all") if special_tokens else encoding.encode_ordinary
+    return WordIds(encode, ""), WordIds(encode, " ")
 
 
 def encode_text(text: str, first: WordIds, later: WordIds) -> bytes:
@@ -86,7 +88,14 @@ def encode_text(text: str, first: WordIds, later: WordIds) -> bytes:
         return first.ids(head) + b"".join(map(later.ids, rest))
 
 
-def tokenize(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def tokenize(
+    docs: DataFrame,
+    ranks_file: str,
+    special_tokens: Mapping[str, int] = MappingProxyType({}),
+    key: str = "doc_id",
+    text: str = "text",
+    capacity: int = CAPACITY,
+) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``key``, ``piece``, ``start``,
     ``length`` and ``ids`` (unsigned 32-bit, little-endian).
 
@@ -94,13 +103,15 @@ def tokenize(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str =
     than ``capacity`` is cut from its end, so only its first piece is shorter.
     A null text counts as empty and gives the separator alone; repeated rows
     give repeated pieces.  ``ranks_file`` holds the merge ranks of a byte-level
-    BPE vocabulary; it is read here and sent to the workers."""
+    BPE vocabulary; it is read here and sent to the workers.  Where a text
+    holds one of ``special_tokens`` (without white space), it gets that id."""
+    special = tuple(special_tokens.items())
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     end = array("I", [SEPARATOR]).tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, later = word_ids(ranks.value)
+        first, later = word_ids(ranks.value, special)
         for batch in batches:
             rows, numbers, starts, lengths, ids = [], [], [], [], []
             for row, body in enumerate(batch.column(1)):

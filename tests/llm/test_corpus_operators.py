@@ -144,10 +144,10 @@ def test_packing_round_trip(docs, rows):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    extra = [(1000 + i, t) for i, t in enumerate(["a  b", "x\n\ny z", " lead", "it's\ttab", "É ß 日本 !!", "end \n", "\n", "a \nb"])]
+    extra = [(1000 + i, t) for i, t in enumerate(["a  b", "x\n\ny z", " lead", "it's\ttab", "É ß 日本 !!", "end \n", "\n", "a \nb", "x<|endoftext|> y"])]
     texts = {r[0]: r[1] for r in rows} | dict(extra)
     frame = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(extra, "doc_id long, text string"))
-    pieces = packing.tokenize(frame, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=64)
+    pieces = packing.tokenize(frame, os.path.join(folder, "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, capacity=64)
     packed = packing.pack(pieces, capacity=64).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
