@@ -93,7 +93,8 @@ def learn_languages(
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     odds = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))])
     number = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
-    sample = known.where(draw < odds[F.col("lang")]).select(number[F.col("lang")].cast("int").alias("lang"), "text")
+    # Copies count once, or a text that occurs very often would stand for its language.
+    sample = known.where(draw < odds[F.col("lang")]).select(number[F.col("lang")].cast("int").alias("lang"), "text").distinct()
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
