@@ -26,6 +26,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Without this, each of many small stores takes some megabytes of disk in advance.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Batches are few and large, so a store need not stay in memory between them.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 #: Settings of the caller's session that the stream's own session takes over.
 INHERITED = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
