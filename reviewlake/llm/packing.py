@@ -13,7 +13,7 @@ import base64
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
 from itertools import accumulate
 import re
@@ -63,14 +63,19 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(ranks: bytes, special_tokens: tuple[tuple[str, int], ...] = ()) -> tuple[WordIds, WordIds]:
-    """Caches for the first piece of a text and for those after a space; they
-    live as long as the worker process."""
+def encoder(ranks: bytes, special_tokens: tuple[tuple[str, int], ...]) -> Callable[[str], list[int]]:
+    """The vocabulary's encoding, which lives as long as the worker process."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens=dict(special_tokens))
-    encode = partial(encoding.encode, allowed_special="all") if special_tokens else encoding.encode_ordinary
+    return partial(encoding.encode, allowed_special="all") if special_tokens else encoding.encode_ordinary
+
+
+def word_ids(ranks: bytes, special_tokens: tuple[tuple[str, int], ...] = ()) -> tuple[WordIds, WordIds]:
+    """New caches for the first piece of a text and for those after a space.
+    Each task has its own, so none stay in a worker that goes on to other work."""
+    encode = encoder(ranks, special_tokens)
     return WordIds(encode, ""), WordIds(encode, " ")
 
 
