@@ -1,11 +1,13 @@
 """Mixing sources to target weights by apportioning equal blocks of tokens.
 
-The mix is cut into blocks of equal size.  Each source's share of the blocks is
-found by highest quotients (target over 1, 3, 5, ...), the way seats are given
-to parties; consecutive seats fill one output shard after another, so each
-shard has whole-number quotas.  A source's own tokens are laid out in a seeded
-order, cut into blocks of the same size, and its quota is filled with blocks
-drawn in another seeded order, all of them once before any is repeated.
+The mix is cut into blocks of equal size.  Each source has as many as its
+target fills, the last one holding only what is left of the target, so that
+small sources reach theirs too.  The blocks are put in order by highest
+quotients (target over 1, 3, 5, ...), the way seats are given to parties, and
+fill one output shard after another, so each shard has whole-number quotas.  A
+source's own tokens are laid out in a seeded order, cut into blocks of the same
+size, and its quota is filled with blocks drawn in another seeded order, all of
+them once before any is repeated.
 """
 
 from __future__ import annotations
@@ -44,28 +46,28 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     )
 
 
-def block_seats(targets: DataFrame, block: int, blocks: int, shards: int = SHARDS) -> DataFrame:
+def block_seats(targets: DataFrame, block: int, shards: int = SHARDS) -> DataFrame:
     """One row per block of the mix: its ``source``, ``seat`` (0, 1, ... within
-    the source) and ``shard``.  A source's seats never exceed its exact share,
-    raised by half a seat per source over all seats, by more than one, which
-    bounds the quotients that need ranking by about the number of blocks."""
-    sources = targets.count()
-    most = F.ceil(F.col("target") / block * (1 + sources / (2 * max(blocks, 1)))) + 1
-    quotients = targets.where("target > 0").select(
-        "source", "target", F.explode(F.sequence(F.lit(0).cast("long"), most.cast("long"))).alias("seat")
+    the source), ``tokens`` and ``shard``.  A source's tokens add up to its
+    target in whole tokens, one at least.  There are at most as many blocks as
+    the whole mix fills, and one more per source."""
+    quota = F.greatest(F.round("target"), F.lit(1)).cast("long")
+    last = F.ceil(F.col("_quota") / block).cast("long") - 1
+    seats = (
+        targets.where("target > 0")
+        .withColumn("_quota", quota)
+        .select("source", "target", "_quota", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("seat"))
+        .withColumn("tokens", F.least(F.lit(block), F.col("_quota") - F.col("seat") * block))
     )
     order = Window.orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), "source", "seat")
-    per_shard = max(1, -(-blocks // shards))
-    return (
-        quotients.withColumn("_rank", F.row_number().over(order) - 1)
-        .where(F.col("_rank") < blocks)
-        .select("source", "seat", F.floor(F.col("_rank") / per_shard).cast("int").alias("shard"))
-    )
+    before = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    per_shard = F.ceil(F.sum("tokens").over(Window.partitionBy()) / shards)
+    return seats.select("source", "seat", "tokens", F.floor(before / per_shard).cast("int").alias("shard"))
 
 
 def shard_quotas(seats: DataFrame) -> DataFrame:
-    """Blocks of each source in each output shard."""
-    return seats.groupBy("shard", "source").agg(F.count(F.lit(1)).alias("blocks"))
+    """Tokens of each source in each output shard."""
+    return seats.groupBy("shard", "source").agg(F.sum("tokens").alias("tokens"))
 
 
 def selected_blocks(plan: DataFrame, block: int, seed: int) -> DataFrame:
@@ -116,9 +118,8 @@ def mix_sources(
     targets = stage(source_targets(sizes), "mix_targets")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, -(-total // (shards * blocks_per_shard)))
-    seats = block_seats(targets, block, round(total / block), shards).groupBy("source").agg(F.count("*").alias("_seats"))
-    quota = F.least(F.coalesce(F.col("_seats"), F.lit(0)) * block, F.col("source_size") * MAX_REPEATS)
-    won = seats.withColumnRenamed("source", "_source")
+    won = block_seats(targets, block, shards).groupBy(F.col("source").alias("_source")).agg(F.sum("tokens").alias("_tokens"))
+    quota = F.least(F.coalesce(F.col("_tokens"), F.lit(0)), F.col("source_size") * MAX_REPEATS)
     plan = stage(
         targets.join(won, F.col("source").eqNullSafe(F.col("_source")), "left").select(
             "source", "source_size", "target", quota.alias("quota")

@@ -139,6 +139,27 @@ def test_mix_reaches_its_targets(docs):
     assert all(abs(taken[s] - target[s]) <= 2 + size / 1000 for s in target)
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "large", 1000) for i in range(300)] + [(1000 + i, f"small{i // 4}", 5) for i in range(2000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken, target = Counter(), {}
+    for r in mixing.mix_sources(sized, mixing.repeating_weights(sized), shards=8, blocks_per_shard=8).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert len(target) == 501 and all(abs(taken[s] - target[s]) <= 1 for s in target)
+
+
+def test_shards_of_the_mix_are_equally_full(spark):
+    targets = spark.createDataFrame([("a", 7000.0), ("b", 2990.4), ("c", 9.6)], "source string, target double")
+    quotas = mixing.shard_quotas(mixing.block_seats(targets, 10, shards=10)).collect()
+    full, of = Counter(), Counter()
+    for r in quotas:
+        full[r.shard] += r.tokens
+        of[r.source] += r.tokens
+    assert of == {"a": 7000, "b": 2990, "c": 10}
+    assert sorted(full) == list(range(10)) and all(abs(n - 1000) <= 10 for n in full.values())
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
