@@ -32,6 +32,9 @@ NAMES = {
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "София"),
     ("m", "cyrillic"): ("Антон", "Борис", "Иван", "Марк", "Олег", "Пётр", "Роман", "Степан"),
 }
+#: Consonants and vowels of the syllables that keep people apart who share a given name.
+SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
+SYLLABLES = 4
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
 #: What is replaced, by kind; the first kind that matches at a place wins.
@@ -100,11 +103,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind.startswith("name"):
         title, name = value.rsplit(" ", 1)
         script = "cyrillic" if re.match("[Ѐ-ӿ]", name) else "latin"
-        names = NAMES[kind[-1], script]
-        number = int.from_bytes(blake2b(f"{tweak}|{name}".encode(), key=key, digest_size=8).digest(), "big")
-        first, rest = names[number % len(names)], number // len(names)
-        # A second given name keeps people apart that share the first.
-        return f"{title} {first}-{names[rest % len(names)]}"
+        number = int.from_bytes(blake2b(f"{tweak}|{name}".encode(), key=key, digest_size=64).digest(), "big")
+        drawn = []
+        # Every further attempt has more names to draw from.
+        for choices in (NAMES[kind[-1], script], *SOUNDS[script] * (SYLLABLES + attempt)):
+            number, at = divmod(number, len(choices))
+            drawn.append(choices[at])
+        return f"{title} {drawn[0]}-{''.join(drawn[1:]).capitalize()}"
     if kind == "ip":
         numbers = [int(n) for n in value.split(".")]
         mixed = shuffled(int.from_bytes(bytes(numbers), "big"), 1 << 32, key, tweak)
@@ -112,7 +117,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         user, host = value.split("@")
         name, dot, top = host.rpartition(".")
-        return f"{permuted(user, key, tweak + host)}@{name}{dot}{top}"
+        # A host may use up all its short addresses, so later attempts are longer.
+        return f"{permuted(user + 'a' * (attempt // 2), key, tweak + host)}@{name}{dot}{top}"
     if kind == "card":
         body = permuted(value[:-1], key, tweak)
         return body + check_digit(re.sub(r"\D", "", body))
@@ -139,10 +145,11 @@ def entities(docs: DataFrame, text: str, secret: bytes) -> DataFrame:
     return docs.select(text).mapInArrow(find, "kind string, value string, surrogate string")
 
 
-def redraw(found: DataFrame, secret: bytes, attempts: int = 20) -> DataFrame:
+def redraw(found: DataFrame, secret: bytes, attempts: int = 50) -> DataFrame:
     """``(kind, value, attempt)`` of the entities whose surrogate is another
     entity of the corpus or the surrogate of a smaller one, with the first
-    attempt at which that is no longer so."""
+    attempt at which that is no longer so.  Raises if some still clash after
+    all ``attempts``."""
     again = F.udf(lambda kind, value, attempt: surrogate(kind, value, secret, attempt), "string")
     drawn = found.distinct().withColumn("attempt", F.lit(0))
     values = found.select(F.col("value").alias("surrogate")).distinct()
@@ -155,6 +162,8 @@ def redraw(found: DataFrame, secret: bytes, attempts: int = 20) -> DataFrame:
             break
         moved = clash.select("kind", "value", again("kind", "value", F.lit(attempt)).alias("surrogate"), F.lit(attempt).alias("attempt"))
         drawn = stage(drawn.join(clash, ["kind", "value"], "left_anti").unionByName(moved), "surrogates")
+    else:
+        raise RuntimeError(f"surrogates still clash after {attempts} attempts")
     return drawn.where("attempt > 0").select("kind", "value", "attempt")
 
 

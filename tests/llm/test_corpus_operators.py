@@ -233,6 +233,21 @@ def test_surrogates_keep_layout_and_identity(spark):
     assert len({pseudonyms.permuted(f"{i:03}", b"key", "t") for i in range(1000)}) == 1000
 
 
+def test_different_entities_get_different_surrogates(spark):
+    # Made-up names, and all addresses of one letter at a made-up host.
+    names = [f"Mr {a}{b}{c}" for a in "BDFGKLMN" for b in "aeiou" for c in "lmnrstxz"]
+    mails = [f"{letter}@mail.example.com" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    docs = spark.createDataFrame(list(enumerate(names + mails)), "doc_id long, text string")
+    new = [r.text for r in pseudonyms.pseudonymise(docs, b"key").collect()]
+    assert len(set(new)) == len(names + mails) and not set(new) & set(names + mails)
+
+
+def test_clashes_that_stay_are_an_error(spark):
+    found = spark.createDataFrame([("phone", "+1 5", "+1 5")], "kind string, value string, surrogate string")
+    with pytest.raises(RuntimeError, match="clash"):
+        pseudonyms.redraw(found, b"key", attempts=0)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     sized = empty.withColumn("size", F.lit(1))
