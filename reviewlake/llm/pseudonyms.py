@@ -4,6 +4,8 @@ A surrogate keeps the layout of what it replaces: digits stay digits, letters
 keep their case and script, punctuation stays, card numbers keep a right check
 digit and names their gender.  It depends on a secret key and the entity alone,
 so every mention of an entity gets the same surrogate in every document.
+Names are found by the title before them and replaced word by word; their words
+are then replaced wherever else they occur in the same text.
 Different entities of one layout get different surrogates, because the
 replacement is a permutation of all strings of that layout; surrogates that
 meet another entity of the corpus are found and drawn again.
@@ -37,23 +39,42 @@ SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмн
 SYLLABLES = 4
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
+#: A run of letters, and what can stand before or between the words of a name.
+LETTERS = r"(?<!\w)[^\W\d_]+(?!\w)"
+BESIDE_NAMES = r"Dr|Prof|van|von|der|den|de|del|della|di|da|du|la|le|zu"
+#: All words after a title: the first in either case, the others with a capital.
+NAME = (
+    rf"\.? (?:(?:{BESIDE_NAMES})\.? )*(?:[^\W\d_]\. ?)*[^\W\d_]+(?:['’-][^\W\d_]+)*"
+    rf"(?: (?:(?:{BESIDE_NAMES}) )*(?!(?:{FEMALE}|{MALE})\b)(?:[A-Z]\. ?)*[A-ZÀ-ÖØ-ÞЀ-Я][^\W\d_]*(?:['’-][^\W\d_]+)*)*"
+)
+#: Phone numbers with a country code, an area code in brackets, in groups of
+#: three, three and four digits, with a leading 0, and of nine digits in groups.
+PHONES = (
+    r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}",
+    r"(?<![\w.])(?:1[ .-])?\(\d{2,5}\) ?\d{2,4}(?:[ -]?\d{2,4}){1,3}",
+    r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"(?<![\w.-])(?!\d\d[ /-]\d\d[ /-]\d{4})(?=0(?:[ /-]?\d){8})0\d{1,4}[ /-]?\d{2,4}(?:[ -]?\d{2,4}){1,3}",
+    r"(?<![\w.-])[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})",
+)
 #: What is replaced, by kind; the first kind that matches at a place wins.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)",
+    "phone": rf"(?:{'|'.join(PHONES)})(?!\w|\.\d)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w.]*\d)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "access_key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
-    "token": r"(?<!\w)[0-9a-f]{32,64}(?!\w)",
+    "token": r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "name_f": rf"(?<=\b)(?:{FEMALE})\.? [^\W\d_]+",
-    "name_m": rf"(?<=\b)(?:{MALE})\.? [^\W\d_]+",
+    "name_f": rf"\b(?:{FEMALE}){NAME}",
+    "name_m": rf"\b(?:{MALE}){NAME}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Every entity holds a digit or an at sign, or follows a title.
 DIGIT = re.compile("[0-9]")
-TITLE = re.compile(rf"(?:{FEMALE}|{MALE})\.? ")
+TITLE = re.compile(rf"\b(?:{FEMALE}|{MALE})\.? ")
+NAME_WORD = re.compile(LETTERS)
+NOT_A_NAME = frozenset(BESIDE_NAMES.split("|"))
 #: Leading characters that name the kind rather than the entity.
 FIXED = {"access_key": 4, "iban": 2}
 
@@ -62,6 +83,32 @@ def may_hold_entities(text: str) -> bool:
     return "@" in text or DIGIT.search(text) is not None or TITLE.search(text) is not None
 
 
+def mentions(text: str) -> list[tuple[int, int, str, str]]:
+    """``(start, end, kind, value)`` of all that is replaced in ``text``, in
+    order.  Every word of a name is a mention of its own."""
+    if not may_hold_entities(text):
+        return []
+    found, names = [], {}
+    for match in ENTITY.finditer(text):
+        kind = match.lastgroup
+        if not kind.startswith("name"):
+            found.append((*match.span(), kind, match[0]))
+            continue
+        for word in NAME_WORD.finditer(text, TITLE.match(text, match.start()).end(), match.end()):
+            if word[0] not in NOT_A_NAME:
+                found.append((*word.span(), kind, word[0]))
+                # Initials and words in lower case are too common to be looked for elsewhere.
+                if len(word[0]) > 1 and word[0][0].isupper():
+                    names.setdefault(word[0], kind)
+    if names:
+        starts = [0, *(end for _, end, *_ in found)]
+        ends = [*(start for start, *_ in found), len(text)]
+        for start, end in zip(starts, ends):
+            words = NAME_WORD.finditer(text, start, end)
+            found += [(*word.span(), names[word[0]], word[0]) for word in words if word[0] in names]
+    return sorted(found)
+
+
 def shuffled(number: int, size: int, key: bytes, tweak: str) -> int:
     """A keyed permutation of 0 to ``size - 1``: a Feistel network over a
     slightly larger square, walked until it comes back into the range."""
@@ -101,15 +148,14 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """What ``value`` is replaced by; another one for each ``attempt``."""
     tweak = f"{kind}|{attempt}"
     if kind.startswith("name"):
-        title, name = value.rsplit(" ", 1)
-        script = "cyrillic" if re.match("[Ѐ-ӿ]", name) else "latin"
-        number = int.from_bytes(blake2b(f"{tweak}|{name}".encode(), key=key, digest_size=64).digest(), "big")
+        script = "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"
+        number = int.from_bytes(blake2b(f"{tweak}|{value}".encode(), key=key, digest_size=64).digest(), "big")
         drawn = []
         # Every further attempt has more names to draw from.
         for choices in (NAMES[kind[-1], script], *SOUNDS[script] * (SYLLABLES + attempt)):
             number, at = divmod(number, len(choices))
             drawn.append(choices[at])
-        return f"{title} {drawn[0]}-{''.join(drawn[1:]).capitalize()}"
+        return f"{drawn[0]}-{''.join(drawn[1:]).capitalize()}"
     if kind == "ip":
         numbers = [int(n) for n in value.split(".")]
         mixed = shuffled(int.from_bytes(bytes(numbers), "big"), 1 << 32, key, tweak)
@@ -123,10 +169,15 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         body = permuted(value[:-1], key, tweak)
         return body + check_digit(re.sub(r"\D", "", body))
     if kind == "phone":
-        country = re.match(r"\+\d+", value)[0] if re.match(r"\+\d+\D", value) else "+"
+        # The country code stays, or the 0 before an area code.
+        country = re.match(r"\+\d+(?=\D)|\+|0?", value)[0]
         return country + permuted(value[len(country) :], key, tweak + country)
     if kind == "token":
-        return permuted(value, key, tweak, ("0123456789abcdef",))
+        if value == value.lower():
+            return permuted(value, key, tweak, ("0123456789abcdef",))
+        if value == value.upper():
+            return permuted(value, key, tweak, ("0123456789ABCDEF",))
+        return permuted(value, key, tweak, ("0123456789", "abcdef", "ABCDEF"))
     fixed = FIXED.get(kind, 0)
     return value[:fixed] + permuted(value[fixed:], key, tweak)
 
@@ -137,7 +188,7 @@ def entities(docs: DataFrame, text: str, secret: bytes) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (t.as_py() or "" for t in batch.column(0))
-            found = {(m.lastgroup, m[0]) for t in texts if may_hold_entities(t) for m in ENTITY.finditer(t)}
+            found = {(kind, value) for t in texts for _, _, kind, value in mentions(t)}
             rows = [(kind, value, surrogate(kind, value, secret)) for kind, value in sorted(found)]
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["kind", "value", "surrogate"])
@@ -181,17 +232,16 @@ def pseudonymise(docs: DataFrame, secret: bytes, text: str = "text") -> DataFram
     attempts = docs.sparkSession.sparkContext.broadcast({(r["kind"], r["value"]): r["attempt"] for r in again})
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def other(match: re.Match) -> str:
-            kinds.append(match.lastgroup)
-            entity = match.lastgroup, match[0]
-            return surrogate(*entity, secret, attempts.value.get(entity, 0))
-
         for batch in batches:
             texts, found = [], []
             for value in batch.column(batch.num_columns - 1):
-                kinds: list[str] = []
                 body = value.as_py()
-                texts.append(ENTITY.sub(other, body) if body and may_hold_entities(body) else body)
+                parts, kinds, done = [], [], 0
+                for start, end, *entity in mentions(body or ""):
+                    parts += [body[done:start], surrogate(*entity, secret, attempts.value.get(tuple(entity), 0))]
+                    kinds.append(entity[0])
+                    done = end
+                texts.append("".join([*parts, body[done:]]) if parts else body)
                 found.append(kinds)
             columns = [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(found, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], text, "entities"])

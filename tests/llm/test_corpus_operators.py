@@ -242,6 +242,33 @@ def test_different_entities_get_different_surrogates(spark):
     assert len(set(new)) == len(names + mails) and not set(new) & set(names + mails)
 
 
+# Made-up secrets, names and phone numbers.
+@pytest.mark.parametrize(
+    "text, hidden",
+    [
+        ('TOKEN = "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"', ["9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]),
+        ("id 9233a8ECF7C5B09FE5949719B6B82BC439E9329b", ["9233a8ECF7C5B09FE5949719B6B82BC439E9329b"]),
+        ("Mr John Smith came. Then Smith, or John, left Smith's hat.", ["John", "Smith"] * 2 + ["Smith"]),
+        ("Frau Dr. Eva von Tal-Berg und Mrs J. Poe", ["Eva", "Tal", "Berg", "J", "Poe"]),
+        ("Mr Lee Mrs Kay", ["Lee", "Kay"]),
+        ("call (017) 555-7713 now", ["(017) 555-7713"]),
+        ("call 217-555-7713, 1 217 555 7713", ["217-555-7713", "1 217 555 7713"]),
+        ("Tel. 030 12345678 / 0171-2345678", ["030 12345678", "0171-2345678"]),
+        ("tél. 06 12 34 56 78, 0612345678", ["06 12 34 56 78", "0612345678"]),
+        ("tel. 612 345 678", ["612 345 678"]),
+        ("+1 (017) 555-7713 106.46.47.218", ["+1 (017) 555-7713", "106.46.47.218"]),
+        ("on 01-02-2024 at 12:30, 2024-01-02, 3.14159265 and 1234567", []),
+    ],
+)
+def test_what_is_replaced(text, hidden):
+    found = pseudonyms.mentions(text)
+    values = [value for *_, value in found]
+    assert sorted(values) == sorted(hidden) and [text[a:b] for a, b, *_ in found] == values
+    for _, _, kind, value in found:
+        new = pseudonyms.surrogate(kind, value, b"key")
+        assert new != value and (kind in ("ip", "name_f", "name_m") or len(new) == len(value) and new.isupper() == value.isupper())
+
+
 def test_clashes_that_stay_are_an_error(spark):
     found = spark.createDataFrame([("phone", "+1 5", "+1 5")], "kind string, value string, surrogate string")
     with pytest.raises(RuntimeError, match="clash"):
