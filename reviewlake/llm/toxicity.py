@@ -45,24 +45,22 @@ def word_slots(body: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def count_contexts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
-    """Per slot: which of 64 hashed groups of words precede its words in
-    ordinary and in toxic texts, one bit each."""
+    """Per slot: after how many different words its words come in ordinary and
+    in toxic texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = np.zeros((2, 1 << SLOT_BITS), np.uint64)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column(1).to_numpy()
+            labels = batch.column(1).to_numpy().astype(np.int64)
             for row, body, ends in text_chunks(batch.column(0), after=b" "):
                 slots, of = word_slots(body, ends)
                 follows = np.flatnonzero(of[1:] == of[:-1]) + 1
-                group = np.uint64(1) << (slots[follows - 1] & 63).astype(np.uint64)
-                np.bitwise_or.at(contexts, (labels[row + of[follows]], slots[follows]), group)
-        found = np.flatnonzero(contexts.any(axis=0))
-        columns = [found, *contexts[:, found].view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slot", "ordinary", "toxic"])
+                pair = (labels[row + of[follows]] << SLOT_BITS | slots[follows]) << SLOT_BITS | slots[follows - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(pair))], names=["pair"])
 
-    counted = docs.select(text, toxic).mapInArrow(count, "slot long, ordinary long, toxic long")
-    return counted.groupBy("slot").agg(F.bit_or("ordinary").alias("ordinary"), F.bit_or("toxic").alias("toxic"))
+    different = docs.select(text, toxic).mapInArrow(pairs, "pair long").distinct()
+    slot = F.shiftright("pair", SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
+    in_toxic = F.shiftright("pair", 2 * SLOT_BITS)
+    return different.groupBy(slot.alias("slot")).agg(F.sum(1 - in_toxic).alias("ordinary"), F.sum(in_toxic).alias("toxic"))
 
 
 @dataclass(frozen=True)
@@ -77,9 +75,7 @@ class ToxicityModel:
 
 def log_ratio(slots: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The two models' difference per slot; 0 for words that neither has seen."""
-    # From groups seen to different words: as many as fill that many of 64.
-    filled = [np.minimum(np.bitwise_count(x.view(np.uint64)), 63) / 64 for x in (toxic, ordinary)]
-    counts = [-64 * np.log1p(-x) for x in filled]
+    counts = [toxic.astype(float), ordinary.astype(float)]
     totals = [max(x.sum(), 1.0) for x in counts]
     shared = sum(counts) / sum(totals)
     models = []

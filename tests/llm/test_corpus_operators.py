@@ -220,6 +220,14 @@ def test_toxic_words_are_learned(spark):
     assert found[400] == found[401] == 0
 
 
+def test_words_are_counted_after_every_different_word(spark):
+    texts = [(" ".join(f"w{i} then" for i in range(n, n + 1500)), int(n > 0)) for n in (0, 0, 1000, 2000)]
+    docs = spark.createDataFrame(texts, "text string, toxic int").repartition(4)
+    most = toxicity.count_contexts(docs, "text", "toxic").agg(F.max("ordinary"), F.max("toxic")).first()
+    # Few of the words share a slot.
+    assert 1490 <= most[0] <= 1500 and 2480 <= most[1] <= 2500
+
+
 def test_surrogates_keep_layout_and_identity(spark):
     # Made-up personal data.
     mail, card, name = "ann.lee7@mail.example.com", "4111 1111 1111 1111", "Mrs Doe"
