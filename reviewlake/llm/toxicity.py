@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from reviewlake.llm.text_arrays import text_chunks
 
 SLOT_BITS = 20
-#: Standard deviations of a count that are put down to chance.
-DISCOUNT = 3
+#: Standard deviations of a count that may be put down to chance; which of
+#: them suits the texts is learned.
+DISCOUNTS = (4.0, 3.0, 2.5, 2.0, 1.5, 1.0, 0.5)
 #: Bytes of words in lower case; 0 for those between words.
 WORD_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + list(range(128, 256)), np.uint64)
 POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
@@ -73,7 +74,7 @@ class ToxicityModel:
     scale: float = 1.0
 
 
-def log_ratio(slots: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def log_ratio(slots: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, discount: float) -> np.ndarray:
     """The two models' difference per slot; 0 for words that neither has seen."""
     counts = [toxic.astype(float), ordinary.astype(float)]
     totals = [max(x.sum(), 1.0) for x in counts]
@@ -81,7 +82,7 @@ def log_ratio(slots: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.
     models = []
     for count, total in zip(counts, totals):
         expected = shared * total
-        beyond = np.maximum(np.abs(count - expected) - DISCOUNT * np.sqrt(expected), 0)
+        beyond = np.maximum(np.abs(count - expected) - discount * np.sqrt(expected), 0)
         models.append((expected + np.sign(count - expected) * beyond) / total + 0.25 / sum(totals))
     weights = np.zeros(1 << SLOT_BITS, np.float32)
     weights[slots] = np.log(models[0]) - np.log(models[1])
@@ -89,21 +90,40 @@ def log_ratio(slots: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.
 
 
 def compare(docs: DataFrame, weights: np.ndarray, text: str, *columns: str) -> DataFrame:
-    """``columns`` of every row and ``ratio``, the sum of its words' weights over
-    the square root of their number (0 for a text without words)."""
+    """``columns`` of every row and ``ratios``: for each row of ``weights``, the
+    sum of the text's word weights over the square root of their number (0 for
+    a text without words)."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.zeros(batch.num_rows)
+            out = np.zeros((batch.num_rows, len(shared.value)))
             for row, body, ends in text_chunks(batch.column(0), after=b" "):
                 slots, of = word_slots(body, ends)
-                sums = np.bincount(of, shared.value[slots], len(ends))
-                out[row : row + len(ends)] = sums / np.sqrt(np.maximum(np.bincount(of, minlength=len(ends)), 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(out)], names=[*columns, "ratio"])
+                root = np.sqrt(np.maximum(np.bincount(of, minlength=len(ends)), 1))
+                for at, variant in enumerate(shared.value):
+                    out[row : row + len(ends), at] = np.bincount(of, variant[slots], len(ends)) / root
+            starts = pa.array(np.arange(len(out) + 1, dtype=np.int32) * out.shape[1])
+            ratios = pa.ListArray.from_arrays(starts, pa.array(out.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], ratios], names=[*columns, "ratios"])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
-    return docs.select(text, *columns).mapInArrow(ratios, kinds + "ratio double")
+    return docs.select(text, *columns).mapInArrow(weigh, kinds + "ratios array<double>")
+
+
+def part_classes(ratio: np.ndarray, label: np.ndarray) -> tuple[int, float]:
+    """The fewest errors that a single limit between the classes makes, and
+    that limit."""
+    order = np.argsort(ratio, kind="stable")
+    ratio, label = ratio[order], label[order]
+    errors = np.cumsum(label) + (1 - label).sum() - np.cumsum(1 - label)
+    # No limit parts equal ratios; the last one takes no text for toxic.
+    errors = errors[np.append(ratio[1:] > ratio[:-1], True)]
+    limits = np.unique(ratio)
+    best = np.flatnonzero(errors == errors.min())
+    at = best[len(best) // 2]
+    above = limits[at + 1] if at + 1 < len(limits) else limits[at] + 1
+    return int(errors[at]), float(limits[at] + above) / 2
 
 
 def learn_toxicity(
@@ -112,8 +132,9 @@ def learn_toxicity(
     """Learn from about as many labelled texts of each class as the smaller one
     has, and from ``per_class`` of each at most.
 
-    A fourth of the labelled texts is kept out of the counts; the value that
-    parts their two classes with the fewest errors becomes score 0.5.  Labels
+    A fourth of the labelled texts is kept out of the counts; the discount and
+    the value that part their two classes with the fewest errors are taken, and
+    that value becomes score 0.5.  Labels
     that are null or without a document teach nothing; of several labels of one
     document the highest counts.  With labels of one class only, every text
     gets the score of a ratio of 0."""
@@ -129,22 +150,21 @@ def learn_toxicity(
     kept_out = known.where(apart & (draw < min(1.0, per_class / max([1, *sizes.values()]))))
     texts = docs.select(key, text)
     contexts = count_contexts(texts.join(F.broadcast(counted), key), text, "_toxic").toPandas()
-    weights = log_ratio(*(contexts[c].to_numpy() for c in ("slot", "ordinary", "toxic")))
+    counts = [contexts[c].to_numpy() for c in ("slot", "ordinary", "toxic")]
+    weights = np.stack([log_ratio(*counts, discount) for discount in DISCOUNTS])
     rest = compare(texts.join(F.broadcast(kept_out), key), weights, text, "_toxic").toPandas()
     if rest["_toxic"].nunique() < 2:
-        return ToxicityModel(weights)
-    rest = rest.sort_values("ratio")
-    ratio, label = rest["ratio"].to_numpy(), rest["_toxic"].to_numpy()
-    errors = np.cumsum(label) + (1 - label).sum() - np.cumsum(1 - label)
-    best = np.flatnonzero(errors[:-1] == errors[:-1].min())
-    at = best[len(best) // 2]
-    return ToxicityModel(weights, float(ratio[at : at + 2].mean()), float(ratio[label == 0].std()) or 1.0)
+        return ToxicityModel(weights[0])
+    ratios, label = np.stack(rest["ratios"].to_numpy()), rest["_toxic"].to_numpy()
+    parted = [part_classes(ratio, label) for ratio in ratios.T]
+    best = min(range(len(parted)), key=lambda at: parted[at][0])
+    return ToxicityModel(weights[best], parted[best][1], float(ratios[label == 0, best].std()) or 1.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``(key, score, predicted)`` of every row.  ``score`` runs from 0 to 1;
     at 0.5 and above a text is taken for toxic.  Null and empty texts, and those
     without words, differ in no word and get the score of a ratio of 0."""
-    compared = compare(docs, model.weights, text, key)
-    score = 1 / (1 + F.exp(-(F.col("ratio") - model.middle) / model.scale))
+    compared = compare(docs, model.weights[None], text, key)
+    score = 1 / (1 + F.exp(-(F.col("ratios")[0] - model.middle) / model.scale))
     return compared.select(key, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

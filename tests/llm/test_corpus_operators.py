@@ -220,6 +220,19 @@ def test_toxic_words_are_learned(spark):
     assert found[400] == found[401] == 0
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Made-up texts: the rude words are invented, and each follows few different words.
+    rng = random.Random(4)
+    texts = [[rng.choice("abcdefgh") * rng.randint(1, 6) for _ in range(40)] for _ in range(1200)]
+    for i in range(0, 1200, 4):
+        for _ in range(3):
+            texts[i].insert(rng.randrange(1, 40), f"frumpf{rng.randrange(40)}")
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(900)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    assert sum(found[i] == (i % 4 == 0) for i in range(900, 1200)) >= 285
+
+
 def test_words_are_counted_after_every_different_word(spark):
     texts = [(" ".join(f"w{i} then" for i in range(n, n + 1500)), int(n > 0)) for n in (0, 0, 1000, 2000)]
     docs = spark.createDataFrame(texts, "text string, toxic int").repartition(4)
