@@ -75,8 +75,9 @@ class LanguageFilter:
 def learn_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 2000, min_share: float = 0.01, min_ratio: float = 0.2
 ) -> LanguageFilter:
-    """Learn from about ``per_language`` texts of each language (chosen by a
-    hash of the text; rows without text or language teach nothing).
+    """Learn from about ``per_language`` different texts of each language, or
+    all there are (chosen by a hash of the text; rows without text or language
+    teach nothing).
 
     A language holds an n-gram that at least ``min_share`` of its texts have,
     if that is at least ``min_ratio`` of the share in any other language.  The
@@ -84,7 +85,9 @@ def learn_languages(
     however many texts there are; the second keeps foreign quotations out.
     Without labelled texts, every text is ``und``."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+    # Copies count once, or a text that occurs very often would leave no room for others.
+    different = known.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"can tell at most {MAX_LANGUAGES} languages apart")
     if not sizes:
@@ -93,7 +96,6 @@ def learn_languages(
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     odds = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))])
     number = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
-    # Copies count once, or a text that occurs very often would stand for its language.
     sample = known.where(draw < odds[F.col("lang")]).select(number[F.col("lang")].cast("int").alias("lang"), "text").distinct()
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -206,6 +206,14 @@ def test_languages_of_unseen_texts(docs, rows):
             assert found[i] == lang
 
 
+def test_copies_do_not_crowd_out_a_language(docs, spark):
+    few = docs.where("length(text) > 20").select("text", "lang")
+    copies = spark.range(100_000).select(F.lit("grund schop knecht").alias("text"), F.lit("zz").alias("lang"))
+    model = languages.learn_languages(few.unionByName(copies), per_language=100)
+    found = languages.identify(docs.where("lang = 'zz' and length(text) > 20"), model).collect()
+    assert found and all(r.lang_pred == "zz" and r.score > 0.9 for r in found)
+
+
 def test_toxic_words_are_learned(spark):
     # Made-up texts: the rude word is invented.
     rng = random.Random(9)
