@@ -8,7 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import exact_copies, languages, mixing, near_copies, packing, pseudonyms, quality, repeats, sharding, toxicity
+from reviewlake.llm import (
+    exact_copies,
+    languages,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    phrases,
+    pseudonyms,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+    whitening,
+)
 from reviewlake.llm.expressions import utf8_bytes, whole_text, word_count
 from reviewlake.llm.staging import read_documents, stage
 
@@ -105,3 +119,28 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.tokenize(docs, os.path.join(folder, RANKS_FILE), special_tokens)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(stage(checked, "pieces"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    rows = read_documents(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stick together best."""
+    return phrases.collocations(read_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one per row."""
+    rows = whitening.whiten(read_documents(spark, data_dir, "embeddings"), components=8)
+    return rows.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long"),
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
