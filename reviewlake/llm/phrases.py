@@ -4,17 +4,19 @@ The texts become a relation of word occurrences, sorted by piece of text and
 position.  A phrase of k + 1 words is two frequent phrases of k words at
 neighbouring positions of one piece: because the relation is sorted, joining it
 with itself on piece and position only looks at the next row, inside each task.
-The joined groups are counted over all texts, and before the next length the
-relation is reduced to the places where a frequent group stands.
+The joined groups are counted over all texts, and the relation is reduced to the
+places where a frequent group stands before it is extended to the next length.
 
-That semi-join uses a bitmap of fixed size instead of the groups themselves, whose
-number grows with the texts.  It can let a rare group through, never lose a
-frequent one, and exact counts decide in the end.
+Most groups are rare, so they are first counted by a hash that some of them share.
+A bitmap of fixed size, however many groups there are, holds the hashes that are
+frequent.  This semi-join can let a rare group through, never lose a frequent
+one, and the few groups that are left are then counted exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -32,47 +34,59 @@ UNKNOWN = "und"
 BREAK = 0
 #: Capital letters A to Z in lower case, and all that ends a piece as a line feed.
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
+#: Words in a row of the relation, once it is reduced.
+ROW_WORDS = 1_000
 #: Words that a task remembers the numbers of, and occurrences it joins at once.
 REMEMBERED, JOINED = 500_000, 2_000_000
 #: Bits of the bitmap of frequent groups, and of each of its pages.
 BITS, PAGE_BITS = 1 << 27, 1 << 15
 SCORE_SCALE = 2_000_000
-OCCURRENCES = "lang string, words array<long>, met array<struct<number:long,word:string>>"
+OCCURRENCES = "lang string, n long, words array<long>, numbers array<long>, spelled array<string>"
 
 
 class WordNumbers(dict):
     """64-bit numbers of words, and which words are new since the last look."""
 
     def __init__(self, seed: int):
-        self.seed, self.met = seed, []
+        self.seed = seed
+        self.numbers, self.spelled = [], []
+
+    def news(self) -> tuple[list[int], list[bytes]]:
+        """The words met since the last call."""
+        out = self.numbers, self.spelled
+        self.numbers, self.spelled = [], []
+        return out
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
         number = self[word] = (xxhash.xxh64_intdigest(word, self.seed) or 1) - (1 << 63) or 1
-        self.met.append({"number": number, "word": word.decode()})
+        self.numbers.append(number)
+        self.spelled.append(word)
         return number
 
 
 def occurrences(docs: DataFrame, text: str, lang: str, seed: int) -> DataFrame:
-    """One row per text: the numbers of its words in order, with a ``BREAK``
-    after each piece, and the words that its task hadn't met before."""
+    """One row per text: how many words it has, their numbers in order, with a
+    ``BREAK`` after each piece, and the words that its task hadn't met before."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers(seed)
         for batch in batches:
-            found, met = [], []
+            found, sizes, news = [], [], []
             for body in batch.column(1):
                 words: list[int] = []
-                for piece in body.as_py().translate(PREPARED).split(b"\n"):
+                pieces = body.as_py().translate(PREPARED).split(b"\n")
+                for piece in pieces:
                     words += map(numbers.__getitem__, piece.split())
                     words.append(BREAK)
                 found.append(np.array(words, np.int64))
-                met.append(numbers.met)
-                numbers.met = []
-            columns = [batch.column(0), pa.array(found, pa.list_(pa.int64()))]
-            columns.append(pa.array(met, pa.list_(pa.struct([("number", pa.int64()), ("word", pa.string())]))))
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "met"])
+                sizes.append(len(words) - len(pieces))
+                news.append(numbers.news())
+            longs = pa.list_(pa.int64())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, longs)]
+            columns += [pa.array([n for n, _ in news], longs), pa.array([s for _, s in news], pa.list_(pa.binary())).cast(pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "n", "words", "numbers", "spelled"])
 
     group = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
     return docs.select(group, whole_text(F.col(text)).cast("binary")).mapInArrow(numbered, OCCURRENCES)
@@ -83,9 +97,9 @@ def word_relation(docs: DataFrame, text: str, lang: str) -> tuple[DataFrame, Dat
     share a number, which hardly ever happens, all are numbered anew."""
     for seed in count():
         relation = stage(occurrences(docs, text, lang, seed), "phrase_occurrences")
-        words = stage(relation.select(F.explode("met").alias("m")).select("m.*").distinct(), "phrase_words")
+        words = stage(relation.select(F.inline(F.arrays_zip("numbers", "spelled"))).toDF("number", "word").distinct(), "phrase_words")
         if words.groupBy("number").count().where("count > 1").isEmpty():
-            return relation.select("lang", "words"), words
+            return relation.select("lang", "n", "words"), words
 
 
 def mixed(words: np.ndarray, length: int, lang: str) -> np.ndarray:
@@ -110,7 +124,7 @@ def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]
     waiting: dict[str, list[np.ndarray]] = {}
     sizes: dict[str, int] = {}
     for batch in batches:
-        for lang, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for lang, words in zip(batch.column("lang").to_pylist(), batch.column("words")):
             values = words.values.to_numpy()
             waiting.setdefault(lang, []).append(values)
             sizes[lang] = sizes.get(lang, 0) + len(values)
@@ -123,53 +137,66 @@ def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]
     yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
 
 
+def slots(words: np.ndarray, length: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where groups of ``length`` words start, and their places in the bitmap."""
+    at = np.flatnonzero(unbroken(words, length))
+    return at, (mixed(words, length, lang)[at] % np.uint64(BITS)).astype(np.int64) if len(at) else at
+
+
+def frequent_slots(relation: DataFrame, length: int, least: int) -> np.ndarray:
+    """A bitmap of the slots in which ``least`` groups or more fall."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in joined(batches):
+            found, counts = np.unique(slots(words, length, lang)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["slot", "a"])
+
+    counted = relation.select("lang", "words").mapInArrow(partial, "slot long, a long")
+    often = counted.groupBy("slot").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    pages = often.groupBy((F.col("slot") / PAGE_BITS).cast("int").alias("page")).agg(
+        F.bitmap_construct_agg(F.col("slot") % PAGE_BITS).alias("bits")
+    )
+    out = np.zeros((BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
+    for row in pages.collect():
+        out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
 def count_groups(relation: DataFrame, length: int) -> DataFrame:
-    """``(lang, phrase, slot, a)``: how often each group of ``length`` words
-    occurs, and its place in the bitmap."""
+    """``(lang, phrase, a)``: how often each group of ``length`` words occurs."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in joined(batches):
-            at = np.flatnonzero(unbroken(words, length))
-            hashes = mixed(words, length, lang)[at] if len(at) else np.empty(0, np.uint64)
-            order = np.argsort(hashes)
-            at, hashes = at[order], hashes[order]
+            at, hashes = slots(words, length, lang)
+            at = at[np.argsort(hashes)]
+            # Neighbours that differ in any word are apart, so groups with one hash are too.
             new = np.ones(len(at), bool)
-            # Different groups with one hash stay apart.
             new[1:] = np.logical_or.reduce([np.diff(words[at + k]) != 0 for k in range(length)])
             first = np.flatnonzero(new)
             groups = pa.FixedSizeListArray.from_arrays(pa.array(words[at[first][:, None] + np.arange(length)].ravel()), length)
-            slots = (hashes[first] % np.uint64(BITS)).astype(np.int64)
-            columns = [pa.array([lang]).take(pa.array(np.zeros(len(first), np.int64))), groups.cast(pa.list_(pa.int64()))]
-            columns += [pa.array(slots), pa.array(np.diff(first, append=len(at)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "slot", "a"])
+            columns = [pa.repeat(lang, len(first)), groups.cast(pa.list_(pa.int64())), pa.array(np.diff(first, append=len(at)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "a"])
 
-    counted = relation.mapInArrow(partial, "lang string, phrase array<long>, slot long, a long")
-    return counted.groupBy("lang", "phrase", "slot").agg(F.sum("a").alias("a"))
+    counted = relation.mapInArrow(partial, "lang string, phrase array<long>, a long")
+    return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def bitmap(groups: DataFrame) -> np.ndarray:
-    """The slots of ``groups``, one bit each: of one size, however many there are."""
-    pages = groups.groupBy((F.col("slot") / PAGE_BITS).cast("int").alias("page")).agg(
-        F.bitmap_construct_agg(F.col("slot") % PAGE_BITS).alias("bits")
-    )
-    out = np.zeros((BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
-    for row in pages.collect():
-        out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
+def in_rows(words: np.ndarray) -> pa.Array:
+    """Runs of words as rows of about ``ROW_WORDS``; no run is cut."""
+    ends = np.flatnonzero(words == BREAK) + 1
+    last = np.flatnonzero(np.diff(ends // ROW_WORDS, append=-1))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends[last]), pa.int32()), pa.array(words))
 
 
-def where_frequent(relation: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+def where_frequent(relation: DataFrame, length: int, least: int) -> DataFrame:
     """The relation reduced to runs of words in which any ``length`` neighbours
-    are one of ``groups``, each run followed by a ``BREAK``."""
-    bits = relation.sparkSession.sparkContext.broadcast(bitmap(groups))
+    are a group that may occur ``least`` times, each run followed by a ``BREAK``."""
+    bits = relation.sparkSession.sparkContext.broadcast(frequent_slots(relation, length, least))
 
     def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in joined(batches):
-            at = np.flatnonzero(unbroken(words, length))
-            if not len(at):
-                continue
-            slots = mixed(words, length, lang)[at] % np.uint64(BITS)
-            at = at[bits.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 > 0]
+            at, slot = slots(words, length, lang)
+            at = at[bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0]
             # A run has a word for each group that starts in it, then the rest of its last one.
             ends = np.diff(at, append=-1) != 1
             place = np.arange(len(at)) + length * (np.cumsum(ends) - ends)
@@ -177,24 +204,20 @@ def where_frequent(relation: DataFrame, groups: DataFrame, length: int) -> DataF
             out[place] = words[at]
             for k in range(1, length):
                 out[place[ends] + k] = words[at[ends] + k]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([out], pa.list_(pa.int64()))], names=["lang", "words"])
+            rows = in_rows(out)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(rows)), rows], names=["lang", "words"])
 
-    return relation.mapInArrow(reduced, "lang string, words array<long>")
+    return relation.select("lang", "words").mapInArrow(reduced, "lang string, words array<long>")
 
 
-def frequent_groups(relation: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
+def frequent_groups(relation: DataFrame, longest: int, least: int) -> DataFrame:
     """``(lang, phrase, a)`` for the groups of 1 to ``longest`` words that occur
-    ``least`` times or more, and ``(lang, n)``, the words of each language."""
-    counts = stage(count_groups(relation, 1), "phrase_counts")
-    totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-    levels = [counts.where(F.col("a") >= least)]
-    for length in range(2, longest + 1):
-        relation = stage(where_frequent(relation, levels[-1], length - 1), "phrase_occurrences")
+    ``least`` times or more."""
+    levels = []
+    for length in range(1, longest + 1):
+        relation = stage(where_frequent(relation, length, least), "phrase_occurrences")
         levels.append(stage(count_groups(relation, length).where(F.col("a") >= least), "phrase_counts"))
-    frequent = levels[0]
-    for level in levels[1:]:
-        frequent = frequent.unionByName(level)
-    return frequent.drop("slot"), totals
+    return reduce(DataFrame.unionByName, levels)
 
 
 def lowest_cuts(candidates: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
@@ -257,7 +280,8 @@ def collocations(
     counts, repeated ones too.  Phrases of equal score are ordered by ``a``,
     then by their bytes."""
     relation, words = word_relation(docs, text, lang)
-    frequent, totals = frequent_groups(relation, longest, least)
+    totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent = frequent_groups(relation, longest, least)
     candidates = frequent.where(F.size("phrase") > 1)
     scored = lowest_cuts(candidates, frequent, longest).join(held_by_longer(candidates, share), ["lang", "phrase"], "left_anti")
     spelled = (

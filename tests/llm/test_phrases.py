@@ -61,20 +61,20 @@ def test_forgotten_words_keep_their_numbers(monkeypatch):
     monkeypatch.setattr(phrases, "REMEMBERED", 3)
     numbers, words = phrases.WordNumbers(0), [b"a", b"b", b"c", b"d", b"a", b"d"]
     assert len({(w, numbers[w]) for w in words}) == 4 and len(numbers) <= 3
-    assert {m["word"] for m in numbers.met} == set("abcd")
+    assert set(numbers.news()[1]) == set(words) and numbers.news() == ([], [])
 
 
 def test_a_full_bitmap_changes_nothing(spark, rows, monkeypatch):
-    monkeypatch.setattr(phrases, "bitmap", lambda groups: np.full(phrases.BITS // 8, 255, np.uint8))
+    monkeypatch.setattr(phrases, "frequent_slots", lambda *_: np.full(phrases.BITS // 8, 255, np.uint8))
     docs = spark.createDataFrame(rows, "text string, lang string")
     assert phrases.collocations(docs, least=12).count() == len(expected(rows, 12))
 
 
 def test_words_that_share_a_number_are_numbered_anew(spark, monkeypatch):
-    numbered, clashing = phrases.occurrences, "transform(met, m -> named_struct('number', 7L, 'word', m.word)) met"
+    numbered, clashing = phrases.occurrences, "transform(numbers, n -> 7L) numbers"
 
     def clashing_first(docs, text, lang, seed):
-        return numbered(docs, text, lang, seed).selectExpr("lang", "words", "met" if seed else clashing)
+        return numbered(docs, text, lang, seed).selectExpr("lang", "n", "words", "numbers" if seed else clashing, "spelled")
 
     monkeypatch.setattr(phrases, "occurrences", clashing_first)
     docs = spark.createDataFrame([("one two", "aa")] * 30, "text string, lang string")
