@@ -34,10 +34,11 @@ UNKNOWN = "und"
 BREAK = 0
 #: Capital letters A to Z in lower case, and all that ends a piece as a line feed.
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
+TEXTS_AT_ONCE = 500
 #: Words in a row of the relation, once it is reduced.
 ROW_WORDS = 1_000
 #: Words that a task remembers the numbers of, and occurrences it joins at once.
-REMEMBERED, JOINED = 500_000, 2_000_000
+REMEMBERED, JOINED = 200_000, 1_000_000
 #: Bits of the bitmap of frequent groups, and of each of its pages.
 BITS, PAGE_BITS = 1 << 27, 1 << 15
 SCORE_SCALE = 2_000_000
@@ -66,6 +67,13 @@ class WordNumbers(dict):
         return number
 
 
+def relation_rows(langs: pa.Array, sizes: list, words: list, news: list) -> pa.RecordBatch:
+    longs = pa.list_(pa.int64())
+    spelled = pa.array([s for _, s in news], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+    columns = [langs, pa.array(sizes, pa.int64()), pa.array(words, longs), pa.array([n for n, _ in news], longs), spelled]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "n", "words", "numbers", "spelled"])
+
+
 def occurrences(docs: DataFrame, text: str, lang: str, seed: int) -> DataFrame:
     """One row per text: how many words it has, their numbers in order, with a
     ``BREAK`` after each piece, and the words that its task hadn't met before."""
@@ -73,8 +81,8 @@ def occurrences(docs: DataFrame, text: str, lang: str, seed: int) -> DataFrame:
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers(seed)
         for batch in batches:
-            found, sizes, news = [], [], []
-            for body in batch.column(1):
+            start, found, sizes, news = 0, [], [], []
+            for row, body in enumerate(batch.column(1), 1):
                 words: list[int] = []
                 pieces = body.as_py().translate(PREPARED).split(b"\n")
                 for piece in pieces:
@@ -83,10 +91,9 @@ def occurrences(docs: DataFrame, text: str, lang: str, seed: int) -> DataFrame:
                 found.append(np.array(words, np.int64))
                 sizes.append(len(words) - len(pieces))
                 news.append(numbers.news())
-            longs = pa.list_(pa.int64())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, longs)]
-            columns += [pa.array([n for n, _ in news], longs), pa.array([s for _, s in news], pa.list_(pa.binary())).cast(pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "n", "words", "numbers", "spelled"])
+                if row == len(batch) or row - start == TEXTS_AT_ONCE:
+                    yield relation_rows(batch.column(0)[start:row], sizes, found, news)
+                    start, found, sizes, news = row, [], [], []
 
     group = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
     return docs.select(group, whole_text(F.col(text)).cast("binary")).mapInArrow(numbered, OCCURRENCES)
