@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,9 +113,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
-        special_tokens = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    pieces = packing.tokenize(docs, os.path.join(folder, RANKS_FILE), special_tokens)
+    pieces = packing.tokenize(docs, os.path.join(folder, RANKS_FILE), os.path.join(folder, TOKENIZER_FILE))
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(stage(checked, "pieces"))
 

@@ -10,14 +10,12 @@ stay distributed and look their places up by length and number.
 from __future__ import annotations
 
 import base64
-from array import array
+import json
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate
-import re
-from types import MappingProxyType
 
 import numpy as np
 import pandas as pd
@@ -32,74 +30,37 @@ CAPACITY = 2048
 SEPARATOR = 0
 #: How byte-level BPE cuts a text before merging.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
-
-class Irregular(Exception):
-    """A piece between two spaces is empty or has white space at an end."""
-
-
-class WordIds(dict):
-    """Token ids (unsigned 32-bit, little-endian) of the pieces of a text that
-    stand between single spaces or line feeds.  Byte-level BPE never merges
-    across the start of such a piece, so its ids don't depend on what is around
-    it; a lone line feed is a token sequence of its own."""
-
-    def __init__(self, encode, prefix: str):
-        self.encode, self.prefix = encode, prefix
-        self.line_end = array("I", encode("\n")).tobytes()
-
-    def ids(self, piece: str) -> bytes:
-        return array("I", self.encode(self.prefix + piece)).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise Irregular
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[piece] = self.ids(piece)
-        return ids
 
 
 @lru_cache(maxsize=1)
-def encoder(ranks: bytes, special_tokens: tuple[tuple[str, int], ...]) -> Callable[[str], list[int]]:
+def encoder(ranks: bytes, description: str) -> Callable[[str], np.ndarray]:
     """The vocabulary's encoding, which lives as long as the worker process."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens=dict(special_tokens))
-    return partial(encoding.encode, allowed_special="all") if special_tokens else encoding.encode_ordinary
+    special = {token["content"]: token["id"] for token in json.loads(description)["added_tokens"]}
+    fast = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its pattern matching gives up on white space of a million characters.
+            return np.array(thorough_encoder(description).encode(text, add_special_tokens=False).ids, np.uint32)
 
+    return encode
 
-def word_ids(ranks: bytes, special_tokens: tuple[tuple[str, int], ...] = ()) -> tuple[WordIds, WordIds]:
-    """New caches for the first piece of a text and for those after a space.
-    Each task has its own, so none stay in a worker that goes on to other work."""
-    encode = encoder(ranks, special_tokens)
-    return WordIds(encode, ""), WordIds(encode, " ")
 
+@lru_cache(maxsize=1)
+def thorough_encoder(description: str):
+    """The same encoding, several times slower, for texts of any kind."""
+    from tokenizers import Tokenizer
 
-def encode_text(text: str, first: WordIds, later: WordIds) -> bytes:
-    if not text:
-        return b""
-    try:
-        lines = []
-        for line in text.split("\n"):
-            head, *rest = line.split(" ")
-            lines.append(first[head] + b"".join(map(later.__getitem__, rest)))
-        return first.line_end.join(lines)
-    except Irregular:
-        head, *rest = LONE_SPACE.split(text)
-        return first.ids(head) + b"".join(map(later.ids, rest))
+    return Tokenizer.from_str(description)
 
 
 def tokenize(
-    docs: DataFrame,
-    ranks_file: str,
-    special_tokens: Mapping[str, int] = MappingProxyType({}),
-    key: str = "doc_id",
-    text: str = "text",
-    capacity: int = CAPACITY,
+    docs: DataFrame, ranks_file: str, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``key``, ``piece``, ``start``,
     ``length`` and ``ids`` (unsigned 32-bit, little-endian).
@@ -108,27 +69,25 @@ def tokenize(
     than ``capacity`` is cut from its end, so only its first piece is shorter.
     A null text counts as empty and gives the separator alone; repeated rows
     give repeated pieces.  ``ranks_file`` holds the merge ranks of a byte-level
-    BPE vocabulary; it is read here and sent to the workers.  Where a text
-    holds one of ``special_tokens`` (without white space), it gets that id."""
-    special = tuple(special_tokens.items())
-    with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = array("I", [SEPARATOR]).tobytes()
+    BPE vocabulary and ``tokenizer_file`` its description in JSON; both are read
+    here and sent to the workers.  Special tokens inside a text get their ids."""
+    with open(ranks_file, "rb") as ranks, open(tokenizer_file, encoding="utf-8") as description:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((ranks.read(), description.read()))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, later = word_ids(ranks.value, special)
+        encode = encoder(*vocabulary.value)
         for batch in batches:
             rows, numbers, starts, lengths, ids = [], [], [], [], []
             for row, body in enumerate(batch.column(1)):
-                tokens = encode_text(body.as_py() or "", first, later) + end
-                n = len(tokens) // 4
+                tokens = np.append(encode(body.as_py() or ""), np.uint32(SEPARATOR)).astype("<u4")
+                n = len(tokens)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)
                     numbers.append(number)
                     starts.append(a)
                     lengths.append(b - a)
-                    ids.append(tokens[4 * a : 4 * b])
+                    ids.append(tokens[a:b].tobytes())
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32())]
             columns += [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "piece", "start", "length", "ids"])
@@ -244,8 +203,13 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, tuple[np.ndarra
 def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length``
     of 1 to ``capacity``.  It reads ``pieces`` more than once.  An empty table
-    gives no sequences; repeated pieces are packed one by one."""
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    gives no sequences; repeated pieces are packed one by one.
+
+    A piece that fills a sequence has one of its own, with a negative number.
+    The others are numbered by length and find their places in the plan."""
+    kept = pieces.select(*without(pieces, "sequence_id", "offset", "_number"))
+    full, shorter = kept.where(F.col("length") == capacity), kept.where(F.col("length") < capacity)
+    counts = {r["length"]: r["count"] for r in shorter.groupBy("length").count().collect()}
     table = pieces.sparkSession.sparkContext.broadcast(places(packing_plan(counts, capacity)))
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -260,6 +224,6 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = CAPACITY) -> Da
             out[rows, 1] = offset[run]
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    kept = pieces.select(*without(pieces, "sequence_id", "offset", "_number"))
-    numbered = number_slots(kept, "length", key, "_number", chunks=16).withColumn("_place", place("length", "_number"))
-    return numbered.select(*without(kept), "_place.sequence_id", "_place.offset")
+    numbered = number_slots(shorter, "length", key, "_number", chunks=64).withColumn("_place", place("length", "_number"))
+    alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return numbered.select(*without(kept), "_place.sequence_id", "_place.offset").unionByName(alone)

@@ -160,15 +160,17 @@ def test_shards_of_the_mix_are_equally_full(spark):
     assert sorted(full) == list(range(10)) and all(abs(n - 1000) <= 10 for n in full.values())
 
 
+VOCABULARY = [os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{ending}") for ending in ("tiktoken", "json")]
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
-    folder = os.environ["TOKENIZER_DIR"]
-    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    extra = [(1000 + i, t) for i, t in enumerate(["a  b", "x\n\ny z", " lead", "it's\ttab", "É ß 日本 !!", "end \n", "\n", "a \nb", "x<|endoftext|> y"])]
-    texts = {r[0]: r[1] for r in rows} | dict(extra)
-    frame = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(extra, "doc_id long, text string"))
-    pieces = packing.tokenize(frame, os.path.join(folder, "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, capacity=64)
+    tokenizer = Tokenizer.from_file(VOCABULARY[1])
+    odd = ["a  b", "x\n\ny z", " lead", "it's\ttab", "É ß 日本 !!", "end \n", "\n", "a \nb", "x<|endoftext|> y", "a" + " " * 1_200_000 + "b"]
+    texts = {r[0]: r[1] for r in rows} | dict(enumerate(odd, 1000))
+    frame = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(enumerate(odd, 1000)), "doc_id long, text string"))
+    pieces = packing.tokenize(frame, *VOCABULARY, capacity=64)
     packed = packing.pack(pieces, capacity=64).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
@@ -179,6 +181,7 @@ def test_packing_round_trip(docs, rows):
     for places in sequences.values():
         ends = [a + n for a, n in sorted(places)]
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
+    assert len(sequences) <= 1.01 * sum(r.length for r in packed) / 64 + 1
 
 
 def test_packing_plan_uses_every_length_once():
@@ -307,7 +310,6 @@ def test_clashes_that_stay_are_an_error(spark):
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     sized = empty.withColumn("size", F.lit(1))
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     results = [
         exact_copies.find_copies(empty),
         near_copies.near_copies(empty),
@@ -315,7 +317,7 @@ def test_empty_tables(spark, empty):
         quality.judge_documents(empty),
         sharding.shard_records(empty, [1.0, 1.0]),
         mixing.mix_sources(sized, mixing.repeating_weights(sized)),
-        packing.pack(packing.tokenize(empty, ranks)),
+        packing.pack(packing.tokenize(empty, *VOCABULARY)),
         languages.identify(empty, languages.learn_languages(empty)),
         toxicity.score_toxicity(empty, toxicity.learn_toxicity(empty, labels)),
         pseudonyms.pseudonymise(empty, b"key"),
