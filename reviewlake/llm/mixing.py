@@ -1,25 +1,30 @@
 """Mixing sources to target weights by apportioning equal blocks of tokens.
 
-The mix is cut into blocks of equal size.  Each source has as many as its
-target fills, the last one holding only what is left of the target, so that
-small sources reach theirs too.  The blocks are put in order by highest
-quotients (target over 1, 3, 5, ...), the way seats are given to parties, and
-fill one output shard after another, so each shard has whole-number quotas.  A
-source's own tokens are laid out in a seeded order, cut into blocks of the same
-size, and its quota is filled with blocks drawn in another seeded order, all of
-them once before any is repeated.
+Blocks go to the sources as seats go to parties by the method of Sainte-Laguë:
+always to the source with the highest quotient of its target over 1, 3, 5, ...
+of the blocks it has.  All blocks whose quotient is at least half a block's size are
+given, which is the same as rounding each target to whole blocks.  The order of
+the quotients also says how far the mix has got when a block is given, and so
+which output shard it falls into: every shard has whole-number quotas, and the
+first shards alone are apportioned like the whole.
+
+A source's own tokens are laid out in a seeded order and cut into blocks of the
+same size.  The quotas are filled with these blocks in another seeded order,
+all of them once before any is repeated.  Sources too small to be apportioned
+well in large blocks are apportioned among each other in smaller ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlake.llm.staging import stage, without
 
 SHARDS = 64
-BLOCKS_PER_SHARD = 64
+#: A source's target is at least so many blocks, and less than four times as many.
+LEAST_BLOCKS = 256
 CHUNKS = 256
 MAX_REPEATS = 3
 
@@ -29,68 +34,67 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     weight, where no source gets more than ``max_repeats`` times its size and
     what it can't take goes to the others by weight.
 
-    In the order of size over weight the full sources come first.  What is left
-    after the sources before a row, per unit of weight left, rises while rows
-    are full and falls afterwards, so its maximum is the level of the rest."""
+    The share per unit of weight starts as if no source were full.  It rises as
+    full ones leave the rest to the others, until no more get full."""
     cap = F.col("source_size") * max_repeats
-    order = Window.orderBy(cap / F.col("weight"), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy()
-    left = F.sum("source_size").over(every) - F.coalesce(F.sum(cap).over(before), F.lit(0))
-    weight_left = F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    level = F.max("_level").over(every)
+    level = 0.0
+    while True:
+        full = cap <= F.lit(level) * F.col("weight")
+        of_full, open_weight, total = sizes.agg(
+            F.sum(F.when(full, cap)), F.sum(F.when(~full, F.col("weight"))), F.sum("source_size")
+        ).first()
+        if not open_weight or (left := (total - (of_full or 0)) / open_weight) <= level:
+            break
+        level = left
+    return sizes.withColumn("target", F.least(cap.cast("double"), F.lit(level) * F.col("weight")))
+
+
+def block_size(target: Column) -> Column:
+    """A power of four, so that sources of similar targets share it."""
+    return F.greatest(F.lit(1), F.pow(F.lit(4.0), F.floor(F.log(4.0, target / LEAST_BLOCKS)))).cast("long")
+
+
+def shard_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``(source, block, shard, drawn, quota)``: how many blocks of ``block``
+    tokens each source gives to each output shard, and to those before it.
+
+    The quotient of a source's block number s is target / (2 s + 1).  Blocks are
+    given down to a quotient of block / 2; shard k ends where
+    the quotient has come down to shards / (k + 1) times that."""
+    given = lambda shard: F.round(F.col("target") * shard / (F.col("block") * shards)).cast("long")
     return (
-        sizes.withColumn("_level", left / weight_left)
-        .withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
-        .drop("_level")
+        targets.where("target > 0")
+        .select("source", "target", block_size(F.col("target")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+        .select("source", "block", "shard", given(F.col("shard")).alias("drawn"), (given(F.col("shard") + 1) - given(F.col("shard"))).alias("quota"))
     )
 
 
-def block_seats(targets: DataFrame, block: int, shards: int = SHARDS) -> DataFrame:
-    """One row per block of the mix: its ``source``, ``seat`` (0, 1, ... within
-    the source), ``tokens`` and ``shard``.  A source's tokens add up to its
-    target in whole tokens, one at least.  There are at most as many blocks as
-    the whole mix fills, and one more per source."""
-    quota = F.greatest(F.round("target"), F.lit(1)).cast("long")
-    last = F.ceil(F.col("_quota") / block).cast("long") - 1
-    seats = (
-        targets.where("target > 0")
-        .withColumn("_quota", quota)
-        .select("source", "target", "_quota", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("seat"))
-        .withColumn("tokens", F.least(F.lit(block), F.col("_quota") - F.col("seat") * block))
+def drawn_blocks(targets: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """One row per block of each source's own tokens: ``times`` is how often
+    the quotas draw it, ``before`` how many tokens they take from the blocks
+    that lie before it."""
+    sizes = targets.select("source", "source_size", block_size(F.col("target")).alias("block")).where("source_size > 0")
+    last = F.ceil(F.col("source_size") / F.col("block")).cast("long") - 1
+    own = sizes.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    seeded = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), F.col("source"), F.col("number")), "number")
+    own = own.withColumns({"_turn": F.row_number().over(seeded) - 1, "_blocks": last + 1})
+    # Draw d of a source takes the block whose turn is d, again from the first after the last.
+    draws = quotas.where("quota > 0").select(
+        F.col("source").alias("_of"), F.explode(F.sequence("drawn", F.col("drawn") + F.col("quota") - 1)).alias("_draw")
     )
-    order = Window.orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), "source", "seat")
-    before = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    per_shard = F.ceil(F.sum("tokens").over(Window.partitionBy()) / shards)
-    return seats.select("source", "seat", "tokens", F.floor(before / per_shard).cast("int").alias("shard"))
-
-
-def shard_quotas(seats: DataFrame) -> DataFrame:
-    """Tokens of each source in each output shard."""
-    return seats.groupBy("shard", "source").agg(F.sum("tokens").alias("tokens"))
-
-
-def selected_blocks(plan: DataFrame, block: int, seed: int) -> DataFrame:
-    """One row per block of each source's own tokens: how many of its tokens
-    the last, incomplete pass over the source takes (``extra``), and how many
-    that pass takes from the blocks before it (``extra_before``)."""
-    last = F.greatest(F.ceil(F.col("source_size") / block) - 1, F.lit(0)).cast("long")
-    blocks = plan.where("source_size > 0").select(
-        "source",
-        "source_size",
-        (F.col("quota") % F.col("source_size")).alias("_rest"),
-        F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_block"),
+    counts = sizes.select("source", F.ceil(F.col("source_size") / F.col("block")).cast("long").alias("_blocks"))
+    turns = (
+        draws.join(counts, F.col("_of").eqNullSafe(F.col("source")))
+        .groupBy("_of", (F.col("_draw") % F.col("_blocks")).alias("_at"))
+        .agg(F.count(F.lit(1)).alias("times"))
     )
-    length = F.least(F.lit(block), F.col("source_size") - F.col("_block") * block)
-    drawn = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), F.col("source"), F.col("_block")), "_block")
-    placed = Window.partitionBy("source").orderBy("_block")
-    preceding = (Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_length").over(drawn.rowsBetween(*preceding)), F.lit(0))
+    length = F.least(F.col("block"), F.col("source_size") - F.col("number") * F.col("block"))
+    preceding = Window.partitionBy("source").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.withColumn("_length", length)
-        .withColumn("extra", F.greatest(F.lit(0), F.least(F.col("_length"), F.col("_rest") - before)))
-        .withColumn("extra_before", F.coalesce(F.sum("extra").over(placed.rowsBetween(*preceding)), F.lit(0)))
-        .select("source", "_block", "extra", "extra_before")
+        own.join(turns, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_turn") == F.col("_at")), "left")
+        .withColumn("times", F.coalesce("times", F.lit(0)))
+        .withColumn("before", F.coalesce(F.sum(F.col("times") * length).over(preceding), F.lit(0)))
+        .select("source", "number", "times", "before")
     )
 
 
@@ -102,9 +106,9 @@ def mix_sources(
     key: str = "doc_id",
     seed: int = 42,
     shards: int = SHARDS,
-    blocks_per_shard: int = BLOCKS_PER_SHARD,
 ) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to every row.
+    """Add ``source_size``, ``target`` and ``taken`` to every row (columns of
+    these names are replaced).
 
     ``size`` holds a row's tokens, ``weights`` one positive ``weight`` per
     ``source`` (null is a source like any other).  ``taken`` is how many tokens
@@ -115,18 +119,9 @@ def mix_sources(
     rows = rows.select(*without(rows, "source_size", "target", "taken"))
     sums = rows.groupBy(F.col(source).alias("_source")).agg(F.sum(tokens).alias("source_size"))
     sizes = sums.join(weights, F.col("_source").eqNullSafe(weights["source"])).select("source", "weight", "source_size")
-    targets = stage(source_targets(sizes), "mix_targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // (shards * blocks_per_shard)))
-    won = block_seats(targets, block, shards).groupBy(F.col("source").alias("_source")).agg(F.sum("tokens").alias("_tokens"))
-    quota = F.least(F.coalesce(F.col("_tokens"), F.lit(0)), F.col("source_size") * MAX_REPEATS)
-    plan = stage(
-        targets.join(won, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-            "source", "source_size", "target", quota.alias("quota")
-        ),
-        "mix_quotas",
-    )
-    blocks = stage(selected_blocks(plan, block, seed), "mix_blocks")
+    targets = stage(source_targets(stage(sizes, "mix_sources")), "mix_targets")
+    quotas = stage(shard_quotas(targets, shards), "mix_quotas")
+    blocks = stage(drawn_blocks(targets, quotas, seed), "mix_blocks")
 
     # Lay each source's rows out in a seeded order. A source is cut into chunks
     # by the leading bits of that order, so that no task sums up a whole source.
@@ -138,34 +133,28 @@ def mix_sources(
     starts = chunks.select("_of", "_at", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
     inside = Window.partitionBy(source, "_chunk").orderBy("_order", key, "_size")
     running = F.sum("_size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    plan = targets.select(F.col("source").alias("_for"), "source_size", "target", block_size(F.col("target")).alias("_block"))
     placed = (
         laid.withColumn("_running", running)
         .join(stage(starts, "mix_chunks"), F.col(source).eqNullSafe(F.col("_of")) & (F.col("_chunk") == F.col("_at")))
+        .join(plan, F.col(source).eqNullSafe(F.col("_for")))
         .withColumn("_end", F.col("_start") + F.col("_running"))
-        .drop("_of", "_at", "_start", "_running", "_order", "_chunk")
+        .withColumn("_begin", F.col("_end") - F.col("_size"))
     )
 
-    def taken_before(name: str, offset) -> tuple[DataFrame, object]:
-        side = blocks.select(*[F.col(c).alias(f"{name}_{c.strip('_')}") for c in blocks.columns])
-        inner = F.least(offset - F.col(f"{name}_block") * block, F.col(f"{name}_extra"))
-        return side, F.col(f"{name}_extra_before") + inner
-
-    begin = F.col("_end") - F.col("_size")
-    first, taken_at_begin = taken_before("_f", begin)
-    last, taken_at_end = taken_before("_l", F.col("_end"))
-    plan = plan.select(F.col("source").alias("_of"), "source_size", "target", "quota")
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("quota") / F.col("source_size"))).otherwise(0)
-    extra = F.coalesce(taken_at_end - taken_at_begin, F.lit(0))
-    taken = F.when(F.col("_size") > 0, passes * F.col("_size") + extra).otherwise(0).cast("long")
+    def block_at(name: str, token: Column) -> tuple[DataFrame, Column]:
+        side = blocks.select(*[F.col(c).alias(f"_{name}_{c}") for c in blocks.columns])
+        return side, F.col(source).eqNullSafe(F.col(f"_{name}_source")) & (F.floor(token / F.col("_block")) == F.col(f"_{name}_number"))
+
+    def taken_before(name: str, offset: Column) -> Column:
+        inner = offset - F.col(f"_{name}_number") * F.col("_block")
+        return F.col(f"_{name}_before") + F.col(f"_{name}_times") * inner
+
+    taken = F.coalesce(taken_before("last", F.col("_end")) - taken_before("first", F.col("_begin")), F.lit(0))
     return (
-        placed.join(plan, F.col(source).eqNullSafe(F.col("_of")))
-        .join(first, F.col(source).eqNullSafe(F.col("_f_source")) & (F.floor(begin / block) == F.col("_f_block")), "left")
-        .join(
-            last,
-            F.col(source).eqNullSafe(F.col("_l_source")) & (F.floor((F.col("_end") - 1) / block) == F.col("_l_block")),
-            "left",
-        )
-        .select(*without(rows), "source_size", "target", taken.alias("taken"))
+        placed.join(*block_at("first", F.col("_begin")), "left")
+        .join(*block_at("last", F.col("_end") - 1), "left")
+        .select(*without(rows), "source_size", "target", F.when(F.col("_size") > 0, taken).otherwise(0).cast("long").alias("taken"))
     )
 
 

@@ -136,28 +136,47 @@ def test_mix_reaches_its_targets(docs):
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert sum(target.values()) == pytest.approx(size)
-    assert all(abs(taken[s] - target[s]) <= 2 + size / 1000 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 1 + target[s] / 150 for s in target)
 
 
 def test_small_sources_reach_their_targets(spark):
     rows = [(i, "large", 1000) for i in range(300)] + [(1000 + i, f"small{i // 4}", 5) for i in range(2000)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
     taken, target = Counter(), {}
-    for r in mixing.mix_sources(sized, mixing.repeating_weights(sized), shards=8, blocks_per_shard=8).collect():
+    for r in mixing.mix_sources(sized, mixing.repeating_weights(sized), shards=8).collect():
         taken[r.source] += r.taken
         target[r.source] = r.target
-    assert len(target) == 501 and all(abs(taken[s] - target[s]) <= 1 for s in target)
+    assert len(target) == 501 and all(abs(taken[s] - target[s]) <= 1 + target[s] / 150 for s in target)
 
 
-def test_shards_of_the_mix_are_equally_full(spark):
-    targets = spark.createDataFrame([("a", 7000.0), ("b", 2990.4), ("c", 9.6)], "source string, target double")
-    quotas = mixing.shard_quotas(mixing.block_seats(targets, 10, shards=10)).collect()
-    full, of = Counter(), Counter()
-    for r in quotas:
-        full[r.shard] += r.tokens
-        of[r.source] += r.tokens
-    assert of == {"a": 7000, "b": 2990, "c": 10}
-    assert sorted(full) == list(range(10)) and all(abs(n - 1000) <= 10 for n in full.values())
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = random.Random(7)
+    # All between 256 and 1024 blocks of 16 tokens.
+    target = {f"s{i}": rng.uniform(4096, 16384) for i in range(9)}
+    quotas = mixing.shard_quotas(spark.createDataFrame(list(target.items()), "source string, target double"), shards=10).collect()
+    assert {r.block for r in quotas} == {16} and len(quotas) == 90
+    for shard in range(10):
+        got = Counter()
+        for r in quotas:
+            got[r.source] += r.quota * (r.shard <= shard)
+        seats = Counter()
+        for _ in range(sum(got.values())):
+            seats[max(target, key=lambda s: target[s] / (2 * seats[s] + 1))] += 1
+        assert got == seats
+
+
+def test_blocks_are_drawn_in_turn(spark):
+    targets = spark.createDataFrame([("a", 1000, 2500.0), (None, 5000, 2500.0)], "source string, source_size long, target double")
+    drawn = mixing.drawn_blocks(targets, mixing.shard_quotas(targets), seed=1).collect()
+    times = {s: Counter(r.times for r in drawn if r.source == s) for s in ("a", None)}
+    # Blocks of 4 tokens: 625 draws from 250 blocks, and from 1250.
+    assert times == {"a": {2: 125, 3: 125}, None: {1: 625, 0: 625}}
+
+
+def test_what_full_sources_leave_goes_to_the_others(spark):
+    sizes = [("a", 1.0, 10), ("b", 1.0, 100), ("c", 2.0, 500), ("d", 2.0, 5000)]
+    found = mixing.source_targets(spark.createDataFrame(sizes, "source string, weight double, source_size long"))
+    assert {r.source: r.target for r in found.collect()} == {"a": 30, "b": 300, "c": 1500, "d": 3780}
 
 
 VOCABULARY = [os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{ending}") for ending in ("tiktoken", "json")]
@@ -333,3 +352,22 @@ def test_pipeline_stages(spark, data_root):
         docs = step(spark, docs, folder)
         assert docs.columns == columns, name
     assert 0 < docs.count() <= 2 * before
+
+
+def test_the_pipeline_loses_no_text_and_no_column(spark):
+    """Invented texts, with ids and rows that repeat and no id, and columns named like the operators' own."""
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choices("aeioubdfgklmnprst", k=rng.randrange(2, 9))) for _ in range(500)]
+    texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(60)]
+    rows = [(i // 2 if i else None, t, "aa", "s", 7.5, "x", 3, 2) for i, t in enumerate(texts)]
+    rows += rows[:20] + [(1, t, *r) for (_, t, *r) in rows[30:40]]
+    names = "doc_id long, text string, lang string, source string, target double, taken string, source_size int, size int"
+    docs = spark.createDataFrame(rows, names).repartition(4)
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        docs = step(spark, docs, "")
+        found = docs.collect()
+        assert docs.columns == names.replace(",", "").split()[::2] and {tuple(r)[4:] for r in found} == {(7.5, "x", 3, 2)}, name
+        assert {r.text for r in found} == set(texts) and {r.text for r in found if r.doc_id is None} <= {texts[0]}, name
+        assert len(found) == (len(rows) if name == "language id" else len(texts)), name
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert packed.where("piece = 0").count() == len(texts)
