@@ -39,8 +39,9 @@ TEXTS_AT_ONCE = 500
 ROW_WORDS = 1_000
 #: Words that a task remembers the numbers of, and occurrences it joins at once.
 REMEMBERED, JOINED = 200_000, 1_000_000
-#: Bits of the bitmap of frequent groups, and of each of its pages.
-BITS, PAGE_BITS = 1 << 27, 1 << 15
+#: Bits of the bitmap of frequent groups and of each of its pages, and how many
+#: tasks count for them.
+BITS, PAGE_BITS, PAGE_TASKS = 1 << 27, 1 << 15, 64
 SCORE_SCALE = 2_000_000
 OCCURRENCES = "lang string, n long, words array<long>, numbers array<long>, spelled array<string>"
 
@@ -150,21 +151,37 @@ def slots(words: np.ndarray, length: int, lang: str) -> tuple[np.ndarray, np.nda
     return at, (mixed(words, length, lang)[at] % np.uint64(BITS)).astype(np.int64) if len(at) else at
 
 
+def binary_rows(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values`` as one row of bytes for each part that ends at ``ends``."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def frequent_slots(relation: DataFrame, length: int, least: int) -> np.ndarray:
-    """A bitmap of the slots in which ``least`` groups or more fall."""
+    """A bitmap of the slots in which ``least`` groups or more fall.  Counts
+    travel by page of the bitmap, and a task has one counter per slot."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in joined(batches):
             found, counts = np.unique(slots(words, length, lang)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["slot", "a"])
+            pages, sizes = np.unique(found // PAGE_BITS, return_counts=True)
+            ends = np.cumsum(sizes)
+            columns = [binary_rows((found % PAGE_BITS).astype(np.uint16), ends), binary_rows(counts.astype(np.uint32), ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(pages), *columns], names=["page", "slots", "counts"])
 
-    counted = relation.select("lang", "words").mapInArrow(partial, "slot long, a long")
-    often = counted.groupBy("slot").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-    pages = often.groupBy((F.col("slot") / PAGE_BITS).cast("int").alias("page")).agg(
-        F.bitmap_construct_agg(F.col("slot") % PAGE_BITS).alias("bits")
-    )
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, at, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if page not in total:
+                    total[page] = np.zeros(PAGE_BITS, np.int64)
+                total[page][np.frombuffer(at, np.uint16)] += np.frombuffer(counts, np.uint32)
+        bits = [np.packbits(counted >= least, bitorder="little").tobytes() for counted in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(bits, pa.binary())], names=["page", "bits"])
+
+    counted = relation.select("lang", "words").mapInArrow(partial, "page long, slots binary, counts binary")
     out = np.zeros((BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
-    for row in pages.collect():
+    for row in counted.repartition(PAGE_TASKS, "page").mapInArrow(add, "page long, bits binary").collect():
         out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
