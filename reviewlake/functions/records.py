@@ -142,6 +142,19 @@ def _non_text(typed: str, kind: RecordKind) -> Column:
     return wrong
 
 
+#: How Spark writes a JSON number that it puts into a string field, if that may
+#: differ from the number's own text: fractions, exponents and zeros.
+RENDERED_NUMBER = r"^-?(0|[0-9]+\.[0-9]+(E-?[0-9]+)?)\z"
+
+
+def as_written(value: Column, rec: str, path: str) -> Column:
+    """A field of the record; a number in a string field keeps the text that it
+    has in the line, such as ``7.50``."""
+    field = _field(rec, path)
+    literal = F.regexp_extract(value, rf'"{path}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(field.rlike(RENDERED_NUMBER) & (literal != ""), literal).otherwise(field)
+
+
 def classify(lines: DataFrame, kind: RecordKind, value_col: str = "value") -> DataFrame:
     """Add ``status`` and the typed record fields to a DataFrame of raw lines.
 
@@ -164,7 +177,7 @@ def classify(lines: DataFrame, kind: RecordKind, value_col: str = "value") -> Da
     return checked.select(
         *[F.col(c) for c in lines.columns],
         status_of(value, rec, kind, typed).alias("status"),
-        *[_field(rec, path).alias(name) for name, path in kind.columns],
+        *[(as_written(value, rec, path) if path in kind.strings else _field(rec, path)).alias(name) for name, path in kind.columns],
     )
 
 

@@ -21,6 +21,17 @@ def word_counts(df: DataFrame, text_col: str = "value") -> DataFrame:
     return token_rows(df, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, file_name, n, line_numbers)``: where every token of numbered
+    lines stands.  ``n`` counts its occurrences in the file, ``line_numbers``
+    lists the lines that hold it, ascending and once each."""
+    found = lines.select("file_name", "line_no", F.explode(tokens(F.col("value"))).alias("word"))
+    by_line = found.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return by_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_numbers")
+    )
+
+
 # The expected results as SQL (DuckDB, tables as views under their own names): token counts
 # of every text line, and of every stored review text.
 WORD_COUNT_SQL = r"""
@@ -43,3 +54,9 @@ SELECT word, CAST(n AS DOUBLE) AS n_est
 FROM c
 WHERE n >= ceil(0.001 * (SELECT count(*) FROM t))
 """
+
+WORD_INDEX_SQL = r"""
+SELECT word, file_name, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_numbers
+FROM (SELECT file_name, line_no, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word, file_name
+"""

@@ -61,6 +61,13 @@ def ingest_text_files(spark: SparkSession, folder: str, named: bool = False) ->
     return stored
 
 
+def text_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every word of the text lines stands, stored in the order of the
+    words: ``where("word = ...")`` on the result reads a small part of it."""
+    index = words.word_index(_lines(spark, data_dir, "text_lines"))
+    return tables.write_sorted(index, f"{run_folder(spark, 'text_search_index')}/index", "word")
+
+
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the text of every stored review."""
     return words.word_counts(stored_review(spark, data_dir), "text")
@@ -194,6 +201,18 @@ def reviewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.reviewer_report(stored_review(spark, data_dir))
 
 
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.reviewer_retention(stored_review(spark, data_dir))
+
+
+def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.category_ratings(_lines(spark, data_dir, "business_lines"), stored_review(spark, data_dir))
+
+
+def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.business_keywords(stored_review(spark, data_dir))
+
+
 # --- duplicates -------------------------------------------------------------
 
 

@@ -185,25 +185,20 @@ def ingest_reviews(lines: DataFrame, table_path: str, table: str, buckets: int =
 
 def word_count(lines: DataFrame, report_folder: str | None, text_col: str = "value") -> DataFrame:
     """Word counts of every line.  With a ``report_folder`` the ``word<TAB>n``
-    report is written there, ordered by word (binary order), and the counts are
-    returned from the written report rather than computed a second time."""
+    report is written there, ordered by word (binary order)."""
     counts = words.word_counts(lines, text_col)
     if report_folder is None:
         return counts
-    reports.write_ordered_report(counts, "word", "n", report_folder, [F.col("word").asc()])
-    return reports.read_report(lines.sparkSession, report_folder, "word", "n")
+    return reports.publish_report(counts, "word", "n", report_folder, [F.col("word").asc()])
 
 
 def review_ranking(business: DataFrame, report_folder: str | None) -> RankingResult:
     """Names ranked by summed declared counts, the ``name<TAB>total`` report in
-    ranking order, and the name class counts of the ranked names.  With a
-    report, the ranking and the classes are read back from it instead of
-    summing the business table again."""
+    ranking order, and the name class counts of the ranked names."""
     order = [F.col("total_reviews").desc(), F.col("name").asc()]
     totals = ranking.positive_name_totals(business)
     if report_folder is not None:
-        reports.write_ordered_report(totals, "name", "total_reviews", report_folder, order)
-        totals = reports.read_report(business.sparkSession, report_folder, "name", "total_reviews")
+        totals = reports.publish_report(totals, "name", "total_reviews", report_folder, order)
     return RankingResult(totals.orderBy(*order), ranking.name_class_counts(totals), report_folder)
 
 
@@ -254,14 +249,11 @@ def parse_report(report: DataFrame) -> DataFrame:
 def resume_ranking_from_report(report: DataFrame, report_folder: str | None) -> RankingResult:
     """Second ranking stage from an intermediate ``name<TAB>total`` report:
     every line is one row (no re-aggregation), sorted by total descending then
-    name; writes the sorted report and counts the name classes.  With a report
-    folder, the rows and classes are read back from the written report, so
-    the input is parsed once."""
+    name; writes the sorted report and counts the name classes."""
     rows = parse_report(report).select("name", F.col("total").alias("total_reviews"))
     order = [F.col("total_reviews").desc(), F.col("name").asc()]
     if report_folder is not None:
-        reports.write_ordered_report(rows, "name", "total_reviews", report_folder, order)
-        rows = reports.read_report(report.sparkSession, report_folder, "name", "total_reviews")
+        rows = reports.publish_report(rows, "name", "total_reviews", report_folder, order)
     return RankingResult(rows.orderBy(*order), ranking.name_class_counts(rows), report_folder)
 
 

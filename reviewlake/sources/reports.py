@@ -38,6 +38,16 @@ def write_ordered_report(
     return folder
 
 
+def publish_report(df: DataFrame, key: str, value: str, folder: str, order: list[Column]) -> DataFrame:
+    """Write ``df`` once as Parquet beside the report (``<folder>_rows``), then
+    the ordered report from these rows, and return them: reading the text back
+    would lose a byte order mark that a key starts with."""
+    df.select(key, value).write.mode("errorifexists").parquet(f"{folder}_rows")
+    rows = df.sparkSession.read.schema(df.select(key, value).schema).parquet(f"{folder}_rows")
+    write_ordered_report(rows, key, value, folder, order)
+    return rows
+
+
 def write_clustered_report(
     df: DataFrame, key: str, value: str, folder: str, cluster_by: str, files: int, mode: str = "errorifexists"
 ) -> str:
@@ -48,13 +58,3 @@ def write_clustered_report(
     )
     lines.write.mode(mode).text(folder)
     return folder
-
-
-def read_report(spark, folder: str, key_name: str, value_name: str) -> DataFrame:
-    """Read ``key<TAB>value`` report lines back as ``(key, value BIGINT)``.
-    The value is what follows the last tab, so keys may themselves hold tabs."""
-    text = spark.read.text(folder)
-    return text.select(
-        F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*$", 1).alias(key_name),
-        F.regexp_extract("value", r"\t([^\t]*)$", 1).cast("bigint").alias(value_name),
-    )

@@ -95,6 +95,15 @@ def publish(spark: SparkSession, table: str, staged: str, path: str) -> None:
     spark.sql(f"ALTER TABLE `{staged}` RENAME TO `{table}`")
 
 
+def write_sorted(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write ``df`` as Parquet in ranges of ``key``, each file sorted by it, and
+    return the table.  A filter on ``key`` then reads the few row groups whose
+    smallest and largest keys allow it, and their Bloom filters rule out the rest."""
+    ranges = df.repartitionByRange(key).sortWithinPartitions(key)
+    ranges.write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet to a new folder; fails if the folder exists."""
     df.write.mode("errorifexists").parquet(path)

@@ -229,7 +229,7 @@ def _plan(df):
 
 
 def test_aggregations_combine_before_their_single_exchange(spark, data_root):
-    from reviewlake.operators import duplicates, words
+    from reviewlake.operators import words
 
     folder = os.path.join(data_root, "sf0.01")
     business = spark.read.parquet(f"{folder}/stored_business.parquet")
@@ -238,7 +238,6 @@ def test_aggregations_combine_before_their_single_exchange(spark, data_root):
         (ranking.positive_name_totals(business), "partial_sum"),
         (words.word_counts(reviews.select("text"), "text"), "partial_count"),
         (reconcile.review_counts(reviews), "partial_count"),
-        (duplicates.duplicate_review_rows(reviews), "partial_count"),
     ]
     for df, partial in cases:
         plan = _plan(df)
@@ -248,3 +247,14 @@ def test_aggregations_combine_before_their_single_exchange(spark, data_root):
     assert "ReadSchema: struct<text:string>" in reviews.select("text").transform(
         lambda d: words.word_counts(d, "text"))._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_only_reviews_of_repeated_ids_are_compared(spark, data_root):
+    from reviewlake.operators import duplicates
+
+    reviews = spark.read.parquet(os.path.join(data_root, "sf0.01", "stored_review.parquet"))
+    plan = _plan(duplicates.duplicate_review_rows(reviews))
+    # Ids are counted and hashed without exchanging a text, then choose the rows that are compared.
+    first = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "partial_count" in first and "LeftSemi" in plan, plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

@@ -38,6 +38,9 @@ REVIEW_LINES = [
 ]
 REVIEW_EXPECTED = ["ok", "malformed", "incomplete", "incomplete"]
 
+# Made-up numbers in string fields, which stay as they are written.
+WRITTEN = ["7.50", "1e5", "1E+2", "-0", "0.0", "12", "123456789012345678901234567890", "1.0E-7"]
+
 # More made-up edge cases: (line, expected business status).
 EXTRA_BUSINESS = [
     ('  {"business_id":"a","name":"x","full_address":"f","city":"c","state":"s","latitude":1,'
@@ -132,3 +135,10 @@ def test_one_parse_per_line(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("StructField(_corrupt_record") == 1
     assert "*(2) Filter" in plan or "*(3) Filter" in plan
+
+
+def test_numbers_in_string_fields_keep_their_text(spark):
+    line = '{"name":%s,"business_id":"7.5","full_address":"\\"name\\":1.50","city":"1e5","state" : 1.50 ,"latitude":1,"longitude":2,"review_count":3}'
+    lines = spark.createDataFrame([(line % n,) for n in WRITTEN], "value string")
+    found = classify(lines, BUSINESS).select("status", "name", "business_id", "full_address", "city", "state").collect()
+    assert [tuple(r) for r in found] == [("ok", n, "7.5", '"name":1.50', "1e5", "1.50") for n in WRITTEN]

@@ -2,13 +2,15 @@
 
 import os
 import re
+from collections import defaultdict
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+import brute
 from reviewlake.functions.records import BUSINESS
-from reviewlake.operators import reconcile, reviews
+from reviewlake.operators import reconcile, reviews, words
 from reviewlake.operators.upsert import delivery_changes, merge_businesses
 from reviewlake.plans import jobs, pipelines
 from reviewlake.sources.lines import numbered_text_files, read_line_table
@@ -22,17 +24,46 @@ def rows(found):
 def test_reports_match_their_sql(spark, data_root, sf):
     folder = os.path.join(data_root, sf)
     con = duckdb.connect()
-    for table in ("stored_business", "stored_review"):
+    for table in ("stored_business", "stored_review", "text_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     for job, sql in [
         (jobs.business_ratings, reviews.BUSINESS_RATINGS_SQL),
         (jobs.monthly_review_trend, reviews.MONTHLY_TREND_SQL),
         (jobs.reviewer_report, reviews.REVIEWER_REPORT_SQL),
         (jobs.correct_declared_counts, reconcile.CORRECTED_COUNTS_SQL),
+        (jobs.reviewer_retention, reviews.RETENTION_SQL),
+        (jobs.business_keywords, reviews.KEYWORDS_SQL),
+        (jobs.text_search_index, words.WORD_INDEX_SQL),
     ]:
         assert rows(job(spark, folder).collect()) == rows(con.execute(sql).fetchall()), job.__name__
 
 
+def test_looking_up_a_word_skips_the_rest_of_the_index(spark, data_root):
+    index = jobs.text_search_index(spark, os.path.join(data_root, "sf0.01"))
+    word = index.orderBy("word").first().word
+    found = index.where(F.col("word") == word)
+    assert found.count() > 0 and "PushedFilters: [IsNotNull(word), EqualTo(word" in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_category_ratings(spark, data_root, sf):
+    folder = os.path.join(data_root, sf)
+    stars, businesses = defaultdict(list), defaultdict(set)
+    for r in spark.read.parquet(f"{folder}/stored_review.parquet").collect():
+        stars[r.business_id].append(r.stars)
+    for r in spark.read.parquet(f"{folder}/business_lines.parquet").collect():
+        if brute.business_status(r.value) == "ok":
+            named = brute._object(r.value).get("categories")
+            for category in named if isinstance(named, list) else []:
+                businesses[category].add(brute.business_record(r.value)[0])
+    businesses.pop(None, None)
+    want = {}
+    for category, ids in businesses.items():
+        given = [s for i in ids for s in stars[i]]
+        want[category] = (len(ids), len(given), pytest.approx(sum(given) / len(given)) if given else None)
+    assert {r.category: (r.businesses, r.reviews, r.mean_stars) for r in jobs.category_ratings(spark, folder).collect()} == want
+
+
 def test_corrected_counts_agree_with_the_reviews(spark, data_dir):
     stored = jobs.stored_review(spark, data_dir)
     corrected = reconcile.corrected_counts(jobs.stored_business(spark, data_dir), stored)

@@ -36,6 +36,14 @@ def test_word_count_matches_brute_force(spark, data_dir):
     assert got == dict(expected)
 
 
+def test_byte_order_marks_stay_in_words_and_names(spark, out):
+    # Made-up lines and businesses whose first key begins with U+FEFF.
+    lines = spark.createDataFrame([("\ufeffCafe \ufeffCafe",)], "value string")
+    assert [tuple(r) for r in pipelines.word_count(lines, f"{out}/words").collect()] == [("\ufeffCafe", 2)]
+    business = spark.createDataFrame([("\ufeffCafe", 3)], "name string, review_count long")
+    assert [tuple(r) for r in pipelines.review_ranking(business, f"{out}/names").ranking.collect()] == [("\ufeffCafe", 3)]
+
+
 def test_word_count_report_is_sorted_and_never_overwritten(spark, out):
     # Made-up lines for the test.
     df = spark.createDataFrame(
