@@ -2,7 +2,8 @@
 
 Both are Kneser-Ney models of words: what counts is not how often a word
 occurs but after how many different words, so copies and fixed phrases add
-nothing.  Each class's count is discounted by what chance could explain, and
+nothing.  Each text shows a word after one other word at most, or a name that a
+single text repeats would look like a common word of its class.  Each class's count is discounted by what chance could explain, and
 the discounted part backs off to counts that both classes share.  A rare word
 therefore says nothing about either class.  A text's score is the difference of
 its two log-likelihoods over the square root of its length.
@@ -47,7 +48,7 @@ def word_slots(body: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def count_contexts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
     """Per slot: after how many different words its words come in ordinary and
-    in toxic texts."""
+    in toxic texts, where they first stand in each."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,6 +56,7 @@ def count_contexts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
             for row, body, ends in text_chunks(batch.column(0), after=b" "):
                 slots, of = word_slots(body, ends)
                 follows = np.flatnonzero(of[1:] == of[:-1]) + 1
+                follows = follows[np.unique(of[follows] << SLOT_BITS | slots[follows], return_index=True)[1]]
                 pair = (labels[row + of[follows]] << SLOT_BITS | slots[follows]) << SLOT_BITS | slots[follows - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(pair))], names=["pair"])
 
@@ -129,8 +131,8 @@ def part_classes(ratio: np.ndarray, label: np.ndarray) -> tuple[int, float]:
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", toxic: str = "toxic", per_class: int = 50_000
 ) -> ToxicityModel:
-    """Learn from about as many labelled texts of each class as the smaller one
-    has, and from ``per_class`` of each at most.
+    """Learn from all labelled texts, or from about ``per_class`` of each class
+    where it has more.
 
     A fourth of the labelled texts is kept out of the counts; the discount and
     the value that part their two classes with the fewest errors are taken, and
@@ -140,9 +142,8 @@ def learn_toxicity(
     gets the score of a ratio of 0."""
     known = labels.where(F.col(toxic).isin(0, 1)).groupBy(key).agg(F.max(F.col(toxic).cast("int")).alias("_toxic"))
     sizes = dict(known.groupBy("_toxic").count().collect())
-    most = min(per_class, *(sizes.get(value, 0) for value in (0, 1)))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
-    odds = [most / sizes.get(value, 1) for value in (0, 1)]
+    odds = [min(1.0, per_class / sizes.get(value, 1)) for value in (0, 1)]
     apart = F.pmod(F.xxhash64(F.lit("apart"), F.col(key)), F.lit(4)) == 0
     drawn = draw < F.when(F.col("_toxic") == 1, odds[1]).otherwise(odds[0])
     counted = known.where(drawn & ~apart)
