@@ -4,8 +4,8 @@ A surrogate keeps the layout of what it replaces: digits stay digits, letters
 keep their case and script, punctuation stays, card numbers keep a right check
 digit and names their gender.  It depends on a secret key and the entity alone,
 so every mention of an entity gets the same surrogate in every document.
-Names are found by the title before them and replaced word by word; their words
-are then replaced wherever else they occur in the same text.
+Names are found by the title or greeting before them and replaced word by word;
+their words are then replaced wherever else they occur in the same text.
 Different entities of one layout get different surrogates, because the
 replacement is a permutation of all strings of that layout; surrogates that
 meet another entity of the corpus are found and drawn again.
@@ -27,26 +27,30 @@ from reviewlake.llm.staging import stage, without
 ROUNDS = 6
 #: Alphabets whose characters stand in for each other.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-#: Given names by gender and script.
+#: Given names by gender and script; n is for people whose gender the text doesn't tell.
 NAMES = {
     ("f", "latin"): ("Alice", "Anna", "Carla", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nina", "Paula", "Sofia"),
     ("m", "latin"): ("Adam", "Anton", "Carlos", "David", "Felix", "Hugo", "Jonas", "Lucas", "Martin", "Oscar", "Peter", "Simon"),
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "София"),
     ("m", "cyrillic"): ("Антон", "Борис", "Иван", "Марк", "Олег", "Пётр", "Роман", "Степан"),
+    ("n", "latin"): ("Alex", "Andrea", "Chris", "Dominique", "Jamie", "Kim", "Luca", "Mika", "Noa", "Robin", "Sam", "Sascha"),
+    ("n", "cyrillic"): ("Валя", "Женя", "Саша", "Шура"),
 }
 #: Consonants and vowels of the syllables that keep people apart who share a given name.
 SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 SYLLABLES = 4
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
+#: What stands before a name without a title, and what it may greet instead.
+GREETING = r"Dear|Hello|Hi|Liebe|Lieber|Hallo|Cher|Chère|Bonjour|Querido|Querida|Hola|Дорогой|Дорогая|[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo"
+NOBODY = r"Sir|Madam|All|Everyone|Everybody|There|Team|Friends?|Colleagues?|Customers?|Members?|Readers?|World|God|Lord|Santa|Kunden|Freunde|Gäste|Clients?|Amis?|Clientes?|Amigos?"
 #: A run of letters, and what can stand before or between the words of a name.
 LETTERS = r"(?<!\w)[^\W\d_]+(?!\w)"
 BESIDE_NAMES = r"Dr|Prof|van|von|der|den|de|del|della|di|da|du|la|le|zu"
-#: All words after a title: the first in either case, the others with a capital.
-NAME = (
-    rf"\.? (?:(?:{BESIDE_NAMES})\.? )*(?:[^\W\d_]\. ?)*[^\W\d_]+(?:['’-][^\W\d_]+)*"
-    rf"(?: (?:(?:{BESIDE_NAMES}) )*(?!(?:{FEMALE}|{MALE})\b)(?:[A-Z]\. ?)*[A-ZÀ-ÖØ-ÞЀ-Я][^\W\d_]*(?:['’-][^\W\d_]+)*)*"
-)
+#: A word of a name, and all of them after a title or greeting.
+CAPITAL = r"[A-ZÀ-ÖØ-ÞЀ-Я]"
+NAME_PART = rf"(?!(?:{FEMALE}|{MALE})\b)(?:{CAPITAL}\. ?){{0,3}}{CAPITAL}[^\W\d_]*(?:['’-][^\W\d_]+)*"
+NAME = rf"(?:(?:{BESIDE_NAMES})\.? )*{NAME_PART}(?: (?:(?:{BESIDE_NAMES}) )*{NAME_PART})*"
 #: Phone numbers with a country code, an area code in brackets, in groups of
 #: three, three and four digits, with a leading 0, and of nine digits in groups.
 PHONES = (
@@ -58,29 +62,32 @@ PHONES = (
 )
 #: What is replaced, by kind; the first kind that matches at a place wins.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "card": r"(?<![\w.])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\w)",
     "phone": rf"(?:{'|'.join(PHONES)})(?!\w|\.\d)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w.]*\d)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "access_key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
+    "access_key": r"(?<!\w)(?:AKIA[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,128})(?!\w)",
     "token": r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "name_f": rf"\b(?:{FEMALE}){NAME}",
-    "name_m": rf"\b(?:{MALE}){NAME}",
+    "password": r"""\b(?:[Pp]assword|PASSWORD|[Pp]asswort|[Pp]asswd|[Pp]wd|[Mm]ot de passe|[Cc]ontraseña)"?(?: ?[:=] ?)["']?[^\s"']{4,128}""",
+    "name_f": rf"\b(?:{FEMALE})\.? {NAME}",
+    "name_m": rf"\b(?:{MALE})\.? {NAME}",
+    "name_n": rf"\b(?:{GREETING}) (?!(?:{NOBODY})\b)(?={CAPITAL}){NAME}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Every entity holds a digit or an at sign, or follows a title.
-DIGIT = re.compile("[0-9]")
-TITLE = re.compile(rf"\b(?:{FEMALE}|{MALE})\.? ")
+#: Every entity holds a digit or an at sign, or follows a title, a greeting or a colon.
+DIGIT = re.compile("[0-9@:=]")
+TITLE = re.compile(rf"\b(?:{FEMALE}|{MALE}|{GREETING})\.? ")
+PASSWORD_NAME = re.compile(r"""^[^:=]+[:=] ?["']?""")
 NAME_WORD = re.compile(LETTERS)
 NOT_A_NAME = frozenset(BESIDE_NAMES.split("|"))
 #: Leading characters that name the kind rather than the entity.
-FIXED = {"access_key": 4, "iban": 2}
+FIXED = {"iban": 2}
 
 
 def may_hold_entities(text: str) -> bool:
-    return "@" in text or DIGIT.search(text) is not None or TITLE.search(text) is not None
+    return DIGIT.search(text) is not None or TITLE.search(text) is not None
 
 
 def mentions(text: str) -> list[tuple[int, int, str, str]]:
@@ -92,7 +99,9 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
     for match in ENTITY.finditer(text):
         kind = match.lastgroup
         if not kind.startswith("name"):
-            found.append((*match.span(), kind, match[0]))
+            # Of a password, what names it stays.
+            start = match.end() - len(PASSWORD_NAME.sub("", match[0])) if kind == "password" else match.start()
+            found.append((start, match.end(), kind, text[start : match.end()]))
             continue
         for word in NAME_WORD.finditer(text, TITLE.match(text, match.start()).end(), match.end()):
             if word[0] not in NOT_A_NAME:
@@ -163,6 +172,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         user, host = value.split("@")
         name, dot, top = host.rpartition(".")
+        # A host that holds a part of the person's name would give it away.
+        if any(len(part) > 2 and part in name.lower() for part in re.split(r"[^a-z]+", user.lower())):
+            name = permuted(name, key, f"host|{attempt}")
         # A host may use up all its short addresses, so later attempts are longer.
         return f"{permuted(user + 'a' * (attempt // 2), key, tweak + host)}@{name}{dot}{top}"
     if kind == "card":
@@ -172,6 +184,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         # The country code stays, or the 0 before an area code.
         country = re.match(r"\+\d+(?=\D)|\+|0?", value)[0]
         return country + permuted(value[len(country) :], key, tweak + country)
+    if kind == "access_key":
+        start = re.match("AKIA|gh._|sk-", value)[0]
+        return start + permuted(value[len(start) :], key, tweak + start)
     if kind == "token":
         if value == value.lower():
             return permuted(value, key, tweak, ("0123456789abcdef",))

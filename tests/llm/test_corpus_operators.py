@@ -3,6 +3,7 @@ null, empty and repeated texts, clashing column names and empty tables."""
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -263,8 +264,8 @@ def test_rare_toxic_words_are_learned(spark):
     assert sum(found[i] == (i % 4 == 0) for i in range(900, 1200)) >= 285
 
 
-def test_words_are_counted_after_every_different_word(spark):
-    texts = [(" ".join(f"w{i} then" for i in range(n, n + 1500)), int(n > 0)) for n in (0, 0, 1000, 2000)]
+def test_words_are_counted_after_every_different_word_of_other_texts(spark):
+    texts = [(f"w{i} then w{i + 1} then", int(n > 0)) for n in (0, 0, 1000, 2000) for i in range(n, n + 1500)]
     docs = spark.createDataFrame(texts, "text string, toxic int").repartition(4)
     most = toxicity.count_contexts(docs, "text", "toxic").agg(F.max("ordinary"), F.max("toxic")).first()
     # Few of the words share a slot.
@@ -308,6 +309,13 @@ def test_different_entities_get_different_surrogates(spark):
         ("tél. 06 12 34 56 78, 0612345678", ["06 12 34 56 78", "0612345678"]),
         ("tel. 612 345 678", ["612 345 678"]),
         ("+1 (017) 555-7713 106.46.47.218", ["+1 (017) 555-7713", "106.46.47.218"]),
+        ("Mr and Mrs Smith, Miss the bus, Sr software engineer", ["Smith"]),
+        ("Dear John Smith, hi. Dear Sir, Dear Customers, Hello World. Smith", ["John", "Smith", "Smith"]),
+        ("My name is Ann-Kay Lee and", ["Ann", "Kay", "Lee"]),
+        ("Liebe Eva, ja", ["Eva"]),
+        ("card 3782 822463 10005 or 378282246310005", ["3782 822463 10005", "378282246310005"]),
+        ("ghp_" + "aB3" * 12 + " ok", ["ghp_" + "aB3" * 12]),
+        ('password: hunter2! and "password":"x=y:z" the password is', ["hunter2!", "x=y:z"]),
         ("on 01-02-2024 at 12:30, 2024-01-02, 3.14159265 and 1234567", []),
     ],
 )
@@ -317,7 +325,20 @@ def test_what_is_replaced(text, hidden):
     assert sorted(values) == sorted(hidden) and [text[a:b] for a, b, *_ in found] == values
     for _, _, kind, value in found:
         new = pseudonyms.surrogate(kind, value, b"key")
-        assert new != value and (kind in ("ip", "name_f", "name_m") or len(new) == len(value) and new.isupper() == value.isupper())
+        assert new != value and (kind == "ip" or kind.startswith("name") or len(new) == len(value) and new.isupper() == value.isupper())
+
+
+def test_a_host_does_not_give_a_name_away():
+    # A made-up person with a host of their own.
+    new = pseudonyms.surrogate("email", "john.smith@johnsmith.example.com", b"key")
+    assert "smith" not in new and "john" not in new and new.endswith(".com") and len(new) == 32
+
+
+@pytest.mark.parametrize("part", ["a1", "12-", "a.", "A ", "Mr ", "0 ", "@a", "é", "Dear A", "password:", "+1 "])
+def test_long_texts_take_time_in_proportion(part):
+    began = time.process_time()
+    pseudonyms.mentions(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 30
 
 
 def test_clashes_that_stay_are_an_error(spark):
