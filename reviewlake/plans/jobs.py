@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.records import BUSINESS, REVIEW
-from reviewlake.operators import duplicates, quality, ranking, reconcile, reviews, sampling, sketches, upsert, words
+from reviewlake.operators import duplicates, nearby, quality, ranking, ratings, reconcile, reviews, sampling, sketches, upsert, words
 from reviewlake.plans import pipelines
 from reviewlake.schemas import BUSINESS_COLUMNS, BUSINESS_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewlake.sources import json_lines, per_file, sequence_files, tables
@@ -213,6 +213,16 @@ def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.business_keywords(stored_review(spark, data_dir))
 
 
+def adjusted_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars per business that allow for harsh and kind reviewers."""
+    return ratings.adjusted_ratings(stored_review(spark, data_dir), run_folder(spark, "adjusted_business_ratings"))
+
+
+def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other businesses of each business, and their stars."""
+    return nearby.nearest_competitors(stored_business(spark, data_dir), stored_review(spark, data_dir))
+
+
 # --- duplicates -------------------------------------------------------------
 
 

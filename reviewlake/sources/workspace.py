@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +47,13 @@ def table_name(job: str, stamp: str) -> str:
     return f"{job}_{stamp}".replace("-", "_").lower()
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return it read back, so that
+    later steps, and reruns after a lost executor, start from the files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
