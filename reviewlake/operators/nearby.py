@@ -32,46 +32,60 @@ def located_businesses(business: DataFrame) -> DataFrame:
     )
 
 
-def _axes() -> list[Column]:
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+CUBE = ["level", "cube_0", "cube_1", "cube_2"]
+PLACE = ["latitude", "longitude"]
+POINT = ["x", "y", "z"]
+#: Cubes with more places than this are searched in several parts.
+PART_PLACES = 100_000
 
 
-def _cube(at: Column, level: Column) -> Column:
+def _cube(at: str | Column, level: str) -> Column:
     """Number of the cube that holds ``at`` on one axis, kept within the grid."""
     cubes = F.pow(F.lit(2.0), level)
+    at = F.col(at) if isinstance(at, str) else at
     return F.greatest(F.lit(0), F.least(cubes - 1, F.floor((at + 2) * cubes / 4))).cast("long")
 
 
-def _in_all_cubes(places: DataFrame) -> DataFrame:
-    """Each place once per level, with its cube."""
-    levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LAST_LEVEL))))
-    return levels.select("*", *[_cube(at, F.col("level")).alias(f"cube_{i}") for i, at in enumerate(_axes())])
+def _cubes(rows: DataFrame) -> DataFrame:
+    """``rows`` with the cube of their ``level`` that holds their point."""
+    return rows.select("*", *[_cube(at, "level").alias(name) for at, name in zip(POINT, CUBE[1:])])
 
 
-CUBE = ["level", "cube_0", "cube_1", "cube_2"]
-PLACE = ["latitude", "longitude"]
+def _squared_distance(other: Column) -> Column:
+    """Square of the straight distance from a row's point to ``other``'s."""
+    x, y, z = (F.col(axis) - other[axis] for axis in POINT)
+    return x * x + y * y + z * z
 
 
-def _search_areas(places: DataFrame, wanted: int) -> DataFrame:
-    """Each place with the cubes to search and ``reach``, the straight distance
-    within which ``wanted`` places (itself included) are certain to be.
+def _search_areas(places: DataFrame, in_cubes: DataFrame, wanted: int) -> DataFrame:
+    """Each place with the cubes to search and ``reach``, a straight distance
+    within which there are ``wanted`` places, itself included.
 
-    That is the diagonal of its smallest cube with so many places.  Cubes four
-    times as wide are searched: at most two on each axis cover the reach, and
-    few places search any one cube, since their own surroundings are empty."""
+    It comes from the first places of the smallest cube around it that has so
+    many.  Few places share such a cube, since their smaller cubes are emptier,
+    and few search any one cube, however many places that holds."""
     first = F.row_number().over(Window.partitionBy(*CUBE).orderBy(*PLACE))
-    held = F.count(F.lit(1)).over(Window.partitionBy(*CUBE))
     # Only the first few rows of each cube leave a task.
-    few = _in_all_cubes(places.select(*PLACE)).withColumn("first", first).where(F.col("first") <= wanted)
-    too_few = few.withColumn("held", held).where(F.col("held") < wanted).groupBy(*PLACE).agg(F.min("level").alias("sparse"))
-    own = F.greatest(F.coalesce(F.col("sparse") - 1, F.lit(LAST_LEVEL)), F.lit(0))
-    areas = places.select(*PLACE).join(too_few, PLACE, "left").select(
-        *PLACE, F.greatest(own - 2, F.lit(0)).alias("level"), (F.sqrt(F.lit(3.0)) * 4 / F.pow(F.lit(2.0), own)).alias("reach")
+    few = in_cubes.withColumn("first", first).where(F.col("first") <= wanted)
+    some = few.groupBy(*CUBE).agg(F.collect_list(F.struct(*PLACE, *POINT)).alias("some"))
+    sparse = (
+        some.where((F.size("some") < wanted) & (F.col("level") > 0))
+        .select("level", F.explode("some").alias("p"))
+        .groupBy("p.latitude", "p.longitude")
+        .agg((F.min("level") - 1).alias("level"))
+    )
+    own = places.select(*PLACE, *POINT).join(sparse, PLACE, "left").withColumn("level", F.coalesce("level", F.lit(LAST_LEVEL)))
+    farthest = F.array_max(F.transform("some", _squared_distance))
+    areas = _cubes(own).join(some, CUBE).select(
+        *PLACE,
+        *POINT,
+        F.greatest(F.col("level") - 1, F.lit(0)).alias("level"),
+        # With fewer places in all, everything is within reach.
+        (F.when(F.size("some") < wanted, 2.0).otherwise(F.sqrt(farthest)) + 1e-12).alias("reach"),
     )
-    for i, at in enumerate(_axes()):
-        ends = [_cube(at + side * F.col("reach"), F.col("level")) for side in (-1, 1)]
-        areas = areas.withColumn(f"cube_{i}", F.explode(F.sequence(*ends)))
+    for at, name in zip(POINT, CUBE[1:]):
+        ends = [_cube(F.col(at) + side * F.col("reach"), "level") for side in (-1, 1)]
+        areas = areas.withColumn(name, F.explode(F.sequence(*ends)))
     return areas
 
 
@@ -92,17 +106,23 @@ def nearest_businesses(business: DataFrame, most: int = 5) -> DataFrame:
         .groupBy(*PLACE)
         .agg(F.sort_array(F.collect_list("business_id")).alias("ids"))
     )
-    there = _in_all_cubes(places).select(*CUBE, "ids", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    lat, lon = (F.radians(F.col(a) - F.col(b)) / 2 for a, b in (("lat", "latitude"), ("lon", "longitude")))
-    # The square of half the straight distance between two places.
-    half = F.pow(F.sin(lat), 2) + F.cos(F.radians("lat")) * F.cos(F.radians("latitude")) * F.pow(F.sin(lon), 2)
-    met = (
-        _search_areas(places, keep)
-        .join(there, CUBE)
-        .select(*PLACE, "reach", "ids", half.alias("half"))
-        .where(F.col("half") <= F.pow(F.col("reach"), 2) / 4 * (1 + 1e-9))
-        .select(*PLACE, "ids", (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least("half", F.lit(1.0))))).alias("distance_km"))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    places = places.select("*", *[c.alias(n) for c, n in zip((F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)), POINT)])
+    in_cubes = _cubes(places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LAST_LEVEL)))))
+    crowded = in_cubes.groupBy(*CUBE).agg(F.ceil(F.count(F.lit(1)) / PART_PLACES).alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    # Few bytes make much work here, so tasks are not merged by their size.
+    tasks = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    there = (
+        in_cubes.join(crowded, CUBE, "left")
+        .select(*CUBE, F.pmod(F.xxhash64(*PLACE), parts).alias("part"), F.struct(*PLACE, *POINT, "ids").alias("there"))
+        .repartition(tasks, *CUBE, "part")
     )
+    areas = _search_areas(places, in_cubes, keep).join(crowded, CUBE, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    met = areas.join(there, [*CUBE, "part"]).where(_squared_distance(F.col("there")) <= F.col("reach") * F.col("reach"))
+    north, east = (F.sin(F.radians(F.col(f"there.{c}") - F.col(c)) / 2) for c in PLACE)
+    half = F.sqrt(north * north + F.cos(lat) * F.cos(F.radians("there.latitude")) * east * east)
+    met = met.select(*PLACE, "there.ids", (2 * EARTH_RADIUS_KM * F.asin(F.least(half, F.lit(1.0)))).alias("distance_km"))
     nearest = F.row_number().over(Window.partitionBy(*PLACE).orderBy("distance_km", F.col("ids")[0]))
     each = F.transform("ids", lambda i: F.struct(F.col("distance_km"), i.alias("neighbour_id")))
     found = (
