@@ -233,34 +233,62 @@ def redraw(found: DataFrame, secret: bytes, attempts: int = 50) -> DataFrame:
     return drawn.where("attempt > 0").select("kind", "value", "attempt")
 
 
-def pseudonymise(docs: DataFrame, secret: bytes, text: str = "text") -> DataFrame:
+def attempts_by_text(docs: DataFrame, text: str, again: DataFrame) -> DataFrame:
+    """``(key, attempts)``: for each text (by its SHA-256) that mentions entities
+    of ``again``, those entities with their attempts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(key, *entity) for key, body in zip(*(c.to_pylist() for c in batch.columns)) for entity in {m[2:] for m in mentions(body)}]
+            columns = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["key", "kind", "value"])
+
+    texts = docs.select(F.sha2(text, 256).alias("key"), F.col(text)).where(F.col(text).isNotNull())
+    mentioned = texts.mapInArrow(find, "key string, kind string, value string").distinct()
+    found = mentioned.join(again, ["kind", "value"])
+    return found.groupBy("key").agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("attempts"))
+
+
+def pseudonymise(docs: DataFrame, secret: bytes, text: str = "text", most_looked_up: int = 1_000_000) -> DataFrame:
     """Replace every entity in ``text`` and add ``entities``, the kinds replaced
     in their order.  Texts without entities, null and empty ones included, are
     unchanged; repeated rows are replaced alike.  ``secret`` (1 to 64 bytes)
     is needed to draw the same surrogates again.
 
-    The few entities that need another draw are looked up by every task; their
-    number is checked, since a broadcast must stay small."""
-    again = redraw(stage(entities(docs, text, secret).distinct(), "entities"), secret).limit(1_000_001).collect()
-    if len(again) > 1_000_000:
-        raise RuntimeError("over a million surrogates collide; use more given names or fewer kinds")
-    attempts = docs.sparkSession.sparkContext.broadcast({(r["kind"], r["value"]): r["attempt"] for r in again})
+    Entities that need another draw are sent to every task if they are at most
+    ``most_looked_up``; more of them are joined to the texts that mention them.
+    The result is the same."""
+    again = stage(redraw(stage(entities(docs, text, secret).distinct(), "entities"), secret), "redrawn")
+    few = again.count() <= most_looked_up
+    looked_up = {(r["kind"], r["value"]): r["attempt"] for r in again.collect()} if few else {}
+    everywhere = docs.sparkSession.sparkContext.broadcast(looked_up)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, found = [], []
-            for value in batch.column(batch.num_columns - 1):
-                body = value.as_py()
+            *others, bodies, redrawn = batch.columns
+            for body, own in zip(bodies, redrawn):
+                body, attempts = body.as_py(), everywhere.value
+                if own.is_valid:
+                    attempts = {(r["kind"], r["value"]): r["attempt"] for r in own.as_py()}
                 parts, kinds, done = [], [], 0
                 for start, end, *entity in mentions(body or ""):
-                    parts += [body[done:start], surrogate(*entity, secret, attempts.value.get(tuple(entity), 0))]
+                    parts += [body[done:start], surrogate(*entity, secret, attempts.get(tuple(entity), 0))]
                     kinds.append(entity[0])
                     done = end
                 texts.append("".join([*parts, body[done:]]) if parts else body)
                 found.append(kinds)
-            columns = [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(found, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], text, "entities"])
+            columns = [*others, pa.array(texts, pa.string()), pa.array(found, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-2], text, "entities"])
 
     kept = docs.select(*without(docs, text, "entities"), text)
     schema = kept.withColumn("entities", F.array().cast("array<string>")).schema
+    # Longer than every other name, so it is none of them.
+    redrawn = "_".join([*docs.columns, "attempts"])
+    if few:
+        kept = kept.withColumn(redrawn, F.lit(None).cast("array<struct<kind:string,value:string,attempt:int>>"))
+    else:
+        rows = kept.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("key"))
+        own = attempts_by_text(docs, text, again)
+        kept = rows.join(own, "key", "left").select("row.*", F.col("attempts").alias(redrawn))
     return kept.mapInArrow(replace, schema)

@@ -292,6 +292,12 @@ def test_different_entities_get_different_surrogates(spark):
     docs = spark.createDataFrame(list(enumerate(names + mails)), "doc_id long, text string")
     new = [r.text for r in pseudonyms.pseudonymise(docs, b"key").collect()]
     assert len(set(new)) == len(names + mails) and not set(new) & set(names + mails)
+    # Entities drawn again reach the texts by a join as well, whatever else the table holds.
+    more = docs.unionAll(docs).union(spark.createDataFrame([(-1, None), (-2, "")], docs.schema)).withColumn("attempts", F.lit("kept"))
+    joined = pseudonyms.pseudonymise(more, b"key", most_looked_up=0)
+    assert joined.columns == ["doc_id", "attempts", "text", "entities"]
+    want = [(i, "kept", t) for i, t in enumerate(new)] * 2 + [(-1, "kept", None), (-2, "kept", "")]
+    assert sorted((tuple(r)[:3] for r in joined.collect()), key=repr) == sorted(want, key=repr)
 
 
 # Made-up secrets, names and phone numbers.
