@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewlake.sources.workspace import saved
+
 EARTH_RADIUS_KM = 6371.0
 #: Cubes of the last level are about 0.4 m wide, those of level 0 hold the sphere.
 LAST_LEVEL = 26
@@ -89,15 +91,16 @@ def _search_areas(places: DataFrame, in_cubes: DataFrame, wanted: int) -> DataFr
     return areas
 
 
-def nearest_businesses(business: DataFrame, most: int = 5) -> DataFrame:
+def nearest_businesses(business: DataFrame, work: str, most: int = 5) -> DataFrame:
     """For each located business the ``most`` nearest others: ``(business_id,
     neighbour_id, position, distance_km)``, equal distances in binary order of
     the neighbour's id; all of them if there are fewer.
 
     Businesses at one place share a search, and only its first ids can be
     anybody's neighbours, so a place that holds a large share of all businesses
-    is one row of the search."""
-    located = located_businesses(business)
+    is one row of the search.  ``work`` is a new folder for the businesses and
+    places, which several steps read."""
+    located = saved(located_businesses(business), f"{work}/located")
     keep = most + 1  # One of them may be the business itself.
     turn = F.row_number().over(Window.partitionBy(*PLACE).orderBy("business_id"))
     places = (
@@ -107,7 +110,8 @@ def nearest_businesses(business: DataFrame, most: int = 5) -> DataFrame:
         .agg(F.sort_array(F.collect_list("business_id")).alias("ids"))
     )
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    places = places.select("*", *[c.alias(n) for c, n in zip((F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)), POINT)])
+    point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    places = saved(places.select("*", *[at.alias(axis) for at, axis in zip(point, POINT)]), f"{work}/places")
     in_cubes = _cubes(places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LAST_LEVEL)))))
     crowded = in_cubes.groupBy(*CUBE).agg(F.ceil(F.count(F.lit(1)) / PART_PLACES).alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
@@ -139,10 +143,10 @@ def nearest_businesses(business: DataFrame, most: int = 5) -> DataFrame:
     )
 
 
-def nearest_competitors(business: DataFrame, reviews: DataFrame, most: int = 5) -> DataFrame:
+def nearest_competitors(business: DataFrame, reviews: DataFrame, work: str, most: int = 5) -> DataFrame:
     """:func:`nearest_businesses` with ``neighbour_stars``, the mean stars of the
     neighbour's reviews (null without any)."""
     stars = reviews.groupBy(F.col("business_id").alias("neighbour_id")).agg(F.avg("stars").alias("neighbour_stars"))
-    return nearest_businesses(business, most).join(stars, "neighbour_id", "left").select(
+    return nearest_businesses(business, work, most).join(stars, "neighbour_id", "left").select(
         "business_id", "neighbour_id", "position", "distance_km", "neighbour_stars"
     )

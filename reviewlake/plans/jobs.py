@@ -220,7 +220,8 @@ def adjusted_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other businesses of each business, and their stars."""
-    return nearby.nearest_competitors(stored_business(spark, data_dir), stored_review(spark, data_dir))
+    out = run_folder(spark, "nearest_competitors")
+    return nearby.nearest_competitors(stored_business(spark, data_dir), stored_review(spark, data_dir), out)
 
 
 # --- duplicates -------------------------------------------------------------
