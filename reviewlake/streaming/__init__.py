@@ -1,8 +1,8 @@
 """Structured Streaming versions of the ingest and counting jobs.
 
 Input is a landing folder that receives line-table Parquet files
-``(file_name, line_no, value)``; each micro-batch takes up to
-``files_per_batch`` new files.  Outputs are written from ``foreachBatch``
+``(file_name, line_no, value)``; each micro-batch takes new
+files up to a size, or ``files_per_batch`` of them.  Outputs are written from ``foreachBatch``
 into a partition per batch id with dynamic partition overwrite, so a batch
 replayed after a restart replaces its own earlier output instead of adding to
 it.  Together with the query checkpoint this gives exactly-once results across

@@ -12,27 +12,34 @@ from reviewlake.sources.tables import overwrite_partitions
 from reviewlake.sources.workspace import path_exists
 
 BATCH = "batch"
+#: Bytes of files that a batch takes for each shuffle partition.
+PARTITION_BYTES = 1 << 20
 
 
 def line_stream(
-    spark: SparkSession, landing: str, files_per_batch: int = 1, landing_format: str = "lines"
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, landing_format: str = "lines", least_bytes: int = 0
 ) -> DataFrame:
     """Stream of ``(file_name, line_no, value)`` lines of files arriving in ``landing``.
 
+    Every batch runs a task for each shuffle partition, however little it reads.
+    So it takes ``PARTITION_BYTES`` of files for each of them, ``least_bytes`` if
+    that is more, and always one file at least; many small files make few
+    batches.  ``files_per_batch`` sets a number of files instead.
+
     ``landing_format="lines"`` reads Parquet line files (one row per raw line,
     with its line number); ``"text"`` reads raw text or JSON Lines files as
     they are delivered, split on LF, CR and CRLF, with the file path as
     ``file_name`` and no line number (a text stream does not know it)."""
+    if files_per_batch is None:
+        size = max(least_bytes, PARTITION_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        reader = spark.readStream.option("maxBytesPerTrigger", size)
+    else:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if landing_format == "lines":
-        return (
-            spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing)
-        )
+        return reader.schema(LINE_SCHEMA).parquet(landing)
     if landing_format == "text":
         return (
-            spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-            .text(landing)
+            reader.text(landing)
             .select(
                 F.col("_metadata.file_path").alias("file_name"),
                 F.lit(None).cast("long").alias("line_no"),

@@ -4,6 +4,9 @@ reads what the query has published so far.  ``landing_format`` says whether
 the folder receives Parquet line files (``"lines"``) or the raw text files
 themselves (``"text"``).
 
+A batch takes files by their size (see :func:`batches.line_stream`), or
+``files_per_batch`` of them.
+
 ``trigger="available_now"`` drains the files present and stops (scheduled
 runs); ``trigger="continuous"`` keeps polling every ``interval``.
 Restarting with the same ``out`` folder resumes from the saved progress in
@@ -75,7 +78,7 @@ def start_ingest(
     landing: str,
     out: str,
     kind: RecordKind,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
     landing_format: str = "lines",
@@ -129,7 +132,7 @@ def _start_updates(counted: DataFrame, out: str, name: str, trigger: str, interv
 
 
 def start_word_count(
-    spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Running ``(word, n)`` over the lines of arriving text files."""
@@ -151,7 +154,7 @@ def _ok_records(spark, landing, kind, files_per_batch, landing_format) -> DataFr
 
 
 def start_review_counts(
-    spark: SparkSession, landing: str, out: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Running ``(business_id, actual_reviews)`` over the ok lines of arriving
@@ -173,7 +176,7 @@ def review_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_ranking(
-    spark: SparkSession, landing: str, out: str, table: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, table: str, files_per_batch: int | None = None,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Keep the ranking of business names over arriving business files.  Each
@@ -199,7 +202,7 @@ def ranking_result(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_business_upsert(
-    spark: SparkSession, landing: str, out: str, table: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, table: str, files_per_batch: int | None = None,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Merge arriving business files into the stored ``table``.
@@ -240,7 +243,7 @@ def start_business_upsert(
 
 
 def start_reconciliation(
-    spark: SparkSession, landing: str, out: str, business: DataFrame, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, out: str, business: DataFrame, files_per_batch: int | None = None,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
 ) -> StreamingQuery:
     """Maintain the reconciliation of ``business`` (read once) against the ok

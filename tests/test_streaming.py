@@ -1,8 +1,10 @@
 """Streaming jobs on small made-up landing files, in both trigger modes."""
 
+import glob
+
 from reviewlake.functions.records import REVIEW
 from reviewlake.schemas import BUSINESS_SCHEMA
-from reviewlake.streaming import jobs
+from reviewlake.streaming import batches, jobs
 from reviewlake.streaming.batches import run_to_completion
 
 
@@ -51,6 +53,23 @@ def test_polling_trigger_picks_up_new_files(spark, out):
         query.stop()
 
 
+def _batches(out):
+    return len(glob.glob(f"{out}/_checkpoint/commits/[0-9]*"))
+
+
+def test_small_files_share_a_batch(spark, out, monkeypatch):
+    _land(spark, f"{out}/landing", [(f"t{i}", 1, f"a w{i}") for i in range(12)])
+    expected = {("a", 12), *((f"w{i}", 1) for i in range(12))}
+    run_to_completion(jobs.start_word_count(spark, f"{out}/landing", f"{out}/few"))
+    assert {tuple(r) for r in jobs.word_count_result(spark, f"{out}/few").collect()} == expected
+    assert _batches(f"{out}/few") == 1
+    # Files larger than a batch come one at a time.
+    monkeypatch.setattr(batches, "PARTITION_BYTES", 1)
+    run_to_completion(jobs.start_word_count(spark, f"{out}/landing", f"{out}/many"))
+    assert {tuple(r) for r in jobs.word_count_result(spark, f"{out}/many").collect()} == expected
+    assert _batches(f"{out}/many") == 12
+
+
 def test_raw_json_files_landing(spark, out):
     import os
 
