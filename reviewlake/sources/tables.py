@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.sources.workspace import run_stamp, table_name
+from reviewlake.sources.workspace import folder_bytes, run_stamp, table_name
 
 
 def write_clustered(
@@ -64,6 +64,12 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def table_bytes(spark: SparkSession, table: str) -> int:
+    """The size of the files of ``table``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`")
+    return folder_bytes(spark, described.where(F.col("col_name") == "Location").first()["data_type"])
+
+
 def clustered_partitions(df: DataFrame, key: str, buckets: int, files_per_bucket: int) -> DataFrame:
     """Partition ``df`` for a bucketed write on ``key``: partition
     ``bucket * files_per_bucket + spread`` gets the rows of one bucket, where

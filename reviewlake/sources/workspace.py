@@ -61,6 +61,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created earlier in the same run."""
     jvm = spark.sparkContext._jvm

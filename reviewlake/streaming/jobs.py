@@ -211,7 +211,10 @@ def start_business_upsert(
     its rows and the batch's ok lines (greatest ``review_count``, then greatest
     name, then the other columns), and writes its rejected lines to
     ``out/quarantine``.  Picking the greatest row does not depend on order, and
-    merging a batch again after a stop changes nothing."""
+    merging a batch again after a stop changes nothing.
+
+    A merge writes the whole table, so a batch takes at least as many bytes of
+    files as the table has, if they are there."""
     versions = Versions(f"{out}/table")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -229,7 +232,7 @@ def start_business_upsert(
             classified.unpersist()
 
     return _start(
-        line_stream(spark, landing, files_per_batch, landing_format),
+        line_stream(spark, landing, files_per_batch, landing_format, tables.table_bytes(spark, table)),
         out,
         "business_upsert",
         handle,

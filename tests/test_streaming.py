@@ -4,6 +4,7 @@ import glob
 
 from reviewlake.functions.records import REVIEW
 from reviewlake.schemas import BUSINESS_SCHEMA
+from reviewlake.sources import tables
 from reviewlake.streaming import batches, jobs
 from reviewlake.streaming.batches import run_to_completion
 
@@ -70,6 +71,22 @@ def test_small_files_share_a_batch(spark, out, monkeypatch):
     assert _batches(f"{out}/many") == 12
 
 
+def test_upsert_takes_as_much_as_its_table_holds(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "PARTITION_BYTES", 1)
+    # Made-up raw lines and stored rows.
+    line = (
+        '{"business_id":"b%d","name":"n","full_address":"a","city":"c","state":"s","latitude":1,"longitude":2,"review_count":3}'
+    )
+    _land(spark, f"{out}/landing", [(f"f{i}", 1, line % i) for i in range(6)])
+    stored = spark.range(20_000).selectExpr(
+        "concat('s', id) business_id", "uuid() name", "'a' full_address", "'c' city", "'s' state", "1D latitude", "2D longitude", "3L review_count"
+    )
+    tables.write_clustered(stored, f"{out}/stored", "grown_test")
+    run_to_completion(jobs.start_business_upsert(spark, f"{out}/landing", f"{out}/o", "grown_test"))
+    assert tables.current_table(spark, "grown_test").count() == 20_006
+    assert _batches(f"{out}/o") == 1
+
+
 def test_raw_json_files_landing(spark, out):
     import os
 
