@@ -87,6 +87,15 @@ def test_upsert_takes_as_much_as_its_table_holds(spark, out, monkeypatch):
     assert _batches(f"{out}/o") == 1
 
 
+def test_small_review_files_share_a_reconciliation(spark, out):
+    _land(spark, f"{out}/landing", [(f"f{i}", 1, _review(i, f"b{i % 2}")) for i in range(6)])
+    business = spark.createDataFrame([("b1", "One", "a", "c", "s", 1.0, 2.0, 3)], BUSINESS_SCHEMA)
+    run_to_completion(jobs.start_reconciliation(spark, f"{out}/landing", f"{out}/o", business))
+    assert {tuple(r) for r in jobs.reconciliation_result(spark, f"{out}/o").collect()} == {
+        ("b0", None, None, 3, False), ("b1", "One", 3, 3, True)}
+    assert _batches(f"{out}/o") == 1
+
+
 def test_raw_json_files_landing(spark, out):
     import os
 
