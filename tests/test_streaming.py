@@ -96,6 +96,17 @@ def test_small_review_files_share_a_reconciliation(spark, out):
     assert _batches(f"{out}/o") == 1
 
 
+def test_small_business_files_share_a_ranking(spark, out):
+    # Made-up raw lines.
+    line = (
+        '{"business_id":"b%d","name":"n%d","full_address":"a","city":"c","state":"s","latitude":1,"longitude":2,"review_count":3}'
+    )
+    _land(spark, f"{out}/landing", [(f"f{i}", 1, line % (i, i % 5 // 4)) for i in range(6)])
+    run_to_completion(jobs.start_ranking(spark, f"{out}/landing", f"{out}/o", "small_files_test"))
+    assert [tuple(r) for r in jobs.ranking_result(spark, "small_files_test").collect()] == [("n0", 15), ("n1", 3)]
+    assert _batches(f"{out}/o") == 1
+
+
 def test_raw_json_files_landing(spark, out):
     import os
 
