@@ -107,6 +107,13 @@ def test_small_business_files_share_a_ranking(spark, out):
     assert _batches(f"{out}/o") == 1
 
 
+def test_small_review_files_share_a_count(spark, out):
+    _land(spark, f"{out}/landing", [(f"f{i}", 1, _review(i, f"b{i % 2}")) for i in range(6)])
+    run_to_completion(jobs.start_review_counts(spark, f"{out}/landing", f"{out}/o"))
+    assert {tuple(r) for r in jobs.review_counts_result(spark, f"{out}/o").collect()} == {("b0", 3), ("b1", 3)}
+    assert _batches(f"{out}/o") == 1
+
+
 def test_raw_json_files_landing(spark, out):
     import os
 
