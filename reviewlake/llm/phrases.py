@@ -38,7 +38,7 @@ TEXTS_AT_ONCE = 500
 #: Words in a row of the relation, once it is reduced.
 ROW_WORDS = 1_000
 #: Words that a task remembers the numbers of, and occurrences it joins at once.
-REMEMBERED, JOINED = 200_000, 1_000_000
+REMEMBERED, JOINED = 200_000, 250_000
 #: Bits of the bitmap of frequent groups and of each of its pages, and how many
 #: tasks count for them.
 BITS, PAGE_BITS, PAGE_TASKS = 1 << 27, 1 << 15, 64
@@ -115,7 +115,8 @@ def mixed(words: np.ndarray, length: int, lang: str) -> np.ndarray:
     positions = len(words) - length + 1
     out = np.full(positions, xxhash.xxh64_intdigest(lang), np.uint64)
     for at in range(length):
-        out = (out ^ words[at : at + positions].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= words[at : at + positions].view(np.uint64)
+        out *= np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
     return out
 
@@ -148,7 +149,11 @@ def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]
 def slots(words: np.ndarray, length: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
     """Where groups of ``length`` words start, and their places in the bitmap."""
     at = np.flatnonzero(unbroken(words, length))
-    return at, (mixed(words, length, lang)[at] % np.uint64(BITS)).astype(np.int64) if len(at) else at
+    if not len(at):
+        return at, at
+    found = mixed(words, length, lang)[at]
+    found %= np.uint64(BITS)
+    return at, found.view(np.int64)
 
 
 def binary_rows(values: np.ndarray, ends: np.ndarray) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -83,3 +84,15 @@ def test_words_that_share_a_number_are_numbered_anew(spark, monkeypatch):
 
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_joined_words_take_little_memory():
+    rows = pa.RecordBatch.from_pydict({"lang": ["en"] * 2_000, "words": [np.arange(1, 1_001)] * 2_000})
+    total = 0
+    tracemalloc.start()
+    for lang, words in phrases.joined(iter([rows])):
+        total += len(phrases.slots(words, 2, lang)[0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total >= 1_990_000
+    assert peak < 20_000_000
