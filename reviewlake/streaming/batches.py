@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.schemas import LINE_SCHEMA
 from reviewlake.sources.tables import overwrite_partitions
-from reviewlake.sources.workspace import path_exists
+from reviewlake.sources.workspace import path_exists, remove_run_folder, run_stamp, saved
 
 BATCH = "batch"
 #: Bytes of files that a batch takes for each shuffle partition.
@@ -49,6 +52,20 @@ def line_stream(
     raise ValueError(f"landing_format must be 'lines' or 'text', not {landing_format!r}")
 
 
+@contextmanager
+def saved_batch(batch: DataFrame, out: str) -> Iterator[DataFrame]:
+    """The rows of a micro-batch of running totals, read back from a scratch folder.
+
+    Spark updates the state again each time that such a batch is read, and tasks
+    of any later step on it still send the metrics of all state partitions to the
+    driver.  Steps on the saved rows do neither."""
+    path = f"{out}/_saved/{run_stamp()}"
+    try:
+        yield saved(batch, path)
+    finally:
+        remove_run_folder(batch.sparkSession, path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as the ``batch=<id>`` partition of ``path``,
     replacing that partition if a replay wrote it before."""

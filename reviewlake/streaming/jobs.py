@@ -27,8 +27,8 @@ from reviewlake.operators.upsert import merge_businesses
 from reviewlake.operators.words import token_rows
 from reviewlake.schemas import BUSINESS_SCHEMA, RECONCILIATION_SCHEMA, REVIEW_SCHEMA
 from reviewlake.sources import tables
-from reviewlake.sources.workspace import path_exists, remove_run_folder, run_stamp
-from reviewlake.streaming.batches import latest_per_key, line_stream, read_batches, write_batch
+from reviewlake.sources.workspace import folder_bytes, path_exists, remove_run_folder, run_stamp
+from reviewlake.streaming.batches import latest_per_key, line_stream, read_batches, saved_batch, write_batch
 
 REJECT_SCHEMA = T.StructType(
     [
@@ -147,8 +147,8 @@ def word_count_result(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{out}/updates", schema), ["word"])
 
 
-def _ok_records(spark, landing, kind, files_per_batch, landing_format) -> DataFrame:
-    return classify(line_stream(spark, landing, files_per_batch, landing_format), kind).where(
+def _ok_records(spark, landing, kind, files_per_batch, landing_format, least_bytes=0) -> DataFrame:
+    return classify(line_stream(spark, landing, files_per_batch, landing_format, least_bytes), kind).where(
         F.col("status") == OK
     )
 
@@ -245,6 +245,20 @@ def start_business_upsert(
 # --- reconciliation against the stored business table ------------------------
 
 
+def with_winners(counts: DataFrame, base: DataFrame) -> DataFrame:
+    """Reconciliation rows of ``counts``, with the winning business row of each id
+    from ``base``.  Both sides are sorted and merged: a broadcast would send the
+    businesses through Spark's driver once for each batch."""
+    known = winning_businesses(base.select("business_id", "name", F.col("declared_reviews").alias("review_count")))
+    return counts.join(known.withColumn("_has_business", F.lit(True)).hint("merge"), "business_id", "left").select(
+        "business_id",
+        "name",
+        "declared_reviews",
+        "actual_reviews",
+        F.coalesce(F.col("_has_business"), F.lit(False)).alias("matched"),
+    )
+
+
 def start_reconciliation(
     spark: SparkSession, landing: str, out: str, business: DataFrame, files_per_batch: int | None = None,
     trigger: str = "available_now", interval: str = "1 minute", landing_format: str = "lines",
@@ -252,7 +266,10 @@ def start_reconciliation(
     """Maintain the reconciliation of ``business`` (read once) against the ok
     lines of arriving review files.  The first run publishes every business
     with 0 reviews; each batch then publishes the rows of the ids whose review
-    count it changed, joined with their winning business row."""
+    count it changed, joined with their winning business row.
+
+    Each batch reads all businesses, so it takes at least as many bytes of files
+    as they have, if they are there."""
     winners = winning_businesses(business.select("business_id", "name", "review_count"))
     base = f"{out}/base"
     # A base that an earlier run left half-written gets all rows again; repeated ones count once.
@@ -261,24 +278,15 @@ def start_reconciliation(
             "business_id", "name", "declared_reviews",
             F.lit(0).cast("long").alias("actual_reviews"), F.lit(True).alias("matched"),
         ).write.mode("append").parquet(base)
-    counts = _ok_records(spark, landing, REVIEW, files_per_batch, landing_format).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("actual_reviews")
-    )
+    reviews = _ok_records(spark, landing, REVIEW, files_per_batch, landing_format, folder_bytes(spark, base))
+    counts = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("actual_reviews"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The winners were written once as the base; join against that table
-        # instead of aggregating the business table again in every batch.
-        known = batch.sparkSession.read.schema(RECONCILIATION_SCHEMA).parquet(base).select(
-            "business_id", "name", "declared_reviews", F.lit(True).alias("_has_business")
-        ).distinct()
-        rows = batch.join(known, "business_id", "left").select(
-            "business_id",
-            "name",
-            "declared_reviews",
-            "actual_reviews",
-            F.coalesce(F.col("_has_business"), F.lit(False)).alias("matched"),
-        )
-        write_batch(rows, f"{out}/updates", batch_id)
+        # instead of aggregating the stored business table again in every batch.
+        businesses = batch.sparkSession.read.schema(RECONCILIATION_SCHEMA).parquet(base)
+        with saved_batch(batch, out) as changed:
+            write_batch(with_winners(changed, businesses), f"{out}/updates", batch_id)
 
     return _start(counts, out, "reconciliation", handle, "update", trigger, interval)
 

@@ -3,7 +3,7 @@
 import glob
 
 from reviewlake.functions.records import REVIEW
-from reviewlake.schemas import BUSINESS_SCHEMA
+from reviewlake.schemas import BUSINESS_SCHEMA, RECONCILIATION_SCHEMA
 from reviewlake.sources import tables
 from reviewlake.streaming import batches, jobs
 from reviewlake.streaming.batches import run_to_completion
@@ -96,6 +96,26 @@ def test_small_review_files_share_a_reconciliation(spark, out):
     assert _batches(f"{out}/o") == 1
 
 
+def test_reconciliation_takes_as_much_as_its_businesses_hold(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "PARTITION_BYTES", 1)
+    _land(spark, f"{out}/landing", [(f"f{i}", 1, _review(i, f"s{i}")) for i in range(6)])
+    # Made-up stored rows.
+    stored = spark.range(20_000).selectExpr("concat('s', id) business_id", "uuid() name", "3L review_count")
+    run_to_completion(jobs.start_reconciliation(spark, f"{out}/landing", f"{out}/o", stored))
+    result = jobs.reconciliation_result(spark, f"{out}/o")
+    assert result.count() == 20_000 and result.where("actual_reviews = 1 and matched").count() == 6
+    assert _batches(f"{out}/o") == 1
+
+
+def test_reconciliation_does_not_broadcast_businesses(spark, out):
+    # Files, since Spark broadcasts a small table of known size by itself.
+    spark.createDataFrame([("b1", "One", 3, 0, True)] * 2, RECONCILIATION_SCHEMA).write.parquet(f"{out}/base")
+    spark.createDataFrame([("b1", 4), ("b2", 1)], jobs.COUNT_SCHEMA).write.parquet(f"{out}/counts")
+    rows = jobs.with_winners(spark.read.parquet(f"{out}/counts"), spark.read.parquet(f"{out}/base"))
+    assert {tuple(r) for r in rows.collect()} == {("b1", "One", 3, 4, True), ("b2", None, None, 1, False)}
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_business_files_share_a_ranking(spark, out):
     # Made-up raw lines.
     line = (
