@@ -187,8 +187,9 @@ def start_ranking(
     versions = Versions(f"{out}/ranking")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = ranking.order_ranking(batch.where(F.col("total_reviews") > 0))
-        tables.replace_table(ranked, versions.next(batch.sparkSession), table)
+        # A sort reads its input twice, first to find the ranges.
+        with saved_batch(batch.where(F.col("total_reviews") > 0), out) as positive:
+            tables.replace_table(ranking.order_ranking(positive), versions.next(batch.sparkSession), table)
 
     return _start(totals, out, "ranking", handle, "complete", trigger, interval)
 

@@ -122,9 +122,12 @@ def test_small_business_files_share_a_ranking(spark, out):
         '{"business_id":"b%d","name":"n%d","full_address":"a","city":"c","state":"s","latitude":1,"longitude":2,"review_count":3}'
     )
     _land(spark, f"{out}/landing", [(f"f{i}", 1, line % (i, i % 5 // 4)) for i in range(6)])
-    run_to_completion(jobs.start_ranking(spark, f"{out}/landing", f"{out}/o", "small_files_test"))
+    query = jobs.start_ranking(spark, f"{out}/landing", f"{out}/o", "small_files_test")
+    run_to_completion(query)
     assert [tuple(r) for r in jobs.ranking_result(spark, "small_files_test").collect()] == [("n0", 15), ("n1", 3)]
     assert _batches(f"{out}/o") == 1
+    # Each of the two totals is brought up to date once.
+    assert [o.numRowsUpdated for p in query.recentProgress for o in p.stateOperators] == [2]
 
 
 def test_small_review_files_share_a_count(spark, out):
