@@ -16,7 +16,7 @@ from reviewlake.sources.workspace import path_exists, remove_run_folder, run_sta
 
 BATCH = "batch"
 #: Bytes of files that a batch takes for each shuffle partition.
-PARTITION_BYTES = 1 << 20
+PARTITION_BYTES = 4 << 20
 
 
 def line_stream(
@@ -24,7 +24,8 @@ def line_stream(
 ) -> DataFrame:
     """Stream of ``(file_name, line_no, value)`` lines of files arriving in ``landing``.
 
-    Every batch runs a task for each shuffle partition, however little it reads.
+    Every batch runs a task for each shuffle partition, however little it reads,
+    and each task of running totals reports on all partitions to Spark's driver.
     So it takes ``PARTITION_BYTES`` of files for each of them, ``least_bytes`` if
     that is more, and always one file at least; many small files make few
     batches.  ``files_per_batch`` sets a number of files instead.

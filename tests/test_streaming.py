@@ -1,6 +1,7 @@
 """Streaming jobs on small made-up landing files, in both trigger modes."""
 
 import glob
+import os
 
 from reviewlake.functions.records import REVIEW
 from reviewlake.schemas import BUSINESS_SCHEMA, RECONCILIATION_SCHEMA
@@ -137,9 +138,25 @@ def test_small_review_files_share_a_count(spark, out):
     assert _batches(f"{out}/o") == 1
 
 
-def test_raw_json_files_landing(spark, out):
-    import os
+def test_files_of_some_megabytes_share_a_count(spark, out):
+    # Made-up raw lines; each of the four files has more than half a megabyte.
+    lines = spark.range(24_000).selectExpr(
+        "id % 4 file_name", "id line_no",
+        f"replace('{_review(0, 'b')}', 'w0 w', concat(uuid(), uuid(), uuid(), uuid())) value")
+    lines.repartition(4, "file_name").write.partitionBy("file_name").parquet(f"{out}/landing")
+    files = glob.glob(f"{out}/landing/*/*.parquet")
+    assert len(files) == 4 and all(os.path.getsize(f) > 500_000 for f in files)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        run_to_completion(jobs.start_review_counts(spark, f"{out}/landing", f"{out}/o"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [tuple(r) for r in jobs.review_counts_result(spark, f"{out}/o").collect()] == [("b", 24_000)]
+    assert _batches(f"{out}/o") == 1
+
 
+def test_raw_json_files_landing(spark, out):
     # Made-up raw delivery: a JSON Lines file with one good and one bad line.
     os.makedirs(f"{out}/raw")
     with open(f"{out}/raw/reviews_001.json", "w", encoding="utf-8") as f:
